@@ -156,3 +156,17 @@ def quarantine_malformed(df: DataFrame, message: str = "message", keep: tuple[st
         F.when(is_null, F.lit("null_message")).otherwise(F.lit("unclosed_delimiter")).alias("reason"),
         F.when(~is_null, first_bad_header()).alias("header"),
     )
+
+
+def message_parse_error(message: Column) -> Column:
+    """``parse_error`` of a message column on its own (for use inside array functions)."""
+    bad = F.exists(
+        header_fields(message),
+        lambda h: h["lname"].isin(ADDRESS_HEADERS) & has_unclosed_delimiter(h["value"]),
+    )
+    return message.isNull() | bad
+
+
+def message_sent_at(message: Column) -> Column:
+    """Sent instant of a message column on its own (for use inside array functions)."""
+    return parse_date_header(first_value(header_fields(message), "date"))["sent_at"]

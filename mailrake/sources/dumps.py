@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # A record starts on a line beginning with a quote, a 'name-x' mailbox and a slash.
-RECORD_START = r'^"[a-z]+-[a-z]+/'
+RECORD_MARK = r'"[a-z]+-[a-z]+/'
+RECORD_START = "^" + RECORD_MARK
 # A good record is exactly one CSV row of two double-quoted fields with doubled inner quotes.
 TWO_FIELD_ROW = r'(?s)^"((?:[^"]++|"")*+)","((?:[^"]++|"")*+)"$'
 # Record text is trimmed of control characters and spaces, U+0000 to U+0020, at both ends.
@@ -82,18 +83,18 @@ def records_from_lines(
     )
 
 
-def records_from_text(content: Column, marker: str = RECORD_START) -> Column:
-    """Records of one whole dump file held in a row: ``ARRAY<STRING>`` in file order."""
-    lines = F.transform(F.split(content, "\n"), strip_cr)
-    n = F.size(lines)
-    starts = F.filter(F.sequence(F.lit(1), n), lambda i: F.element_at(lines, i).rlike(marker))
-    m = F.size(starts)
-
-    def record(s: Column, k: Column) -> Column:
-        end = F.when(k + 1 < m, F.element_at(starts, k + 2) - 1).otherwise(n)
-        return trim_record(F.array_join(F.slice(lines, s, end - s + 1), "\n"))
+def records_from_text(content: Column, mark: str = RECORD_MARK) -> Column:
+    """Records of one whole dump file held in a row: ``ARRAY<STRING>`` in file order.
 
-    return F.coalesce(F.transform(starts, record), F.array().cast("array<string>"))
+    The text (one trailing ``\\r`` per line removed) is split once, at every line break that
+    is followed by a record mark; the first piece is preamble unless the file starts with a
+    mark. One linear pass, no per-line array indexing.
+    """
+    text = F.regexp_replace(content, r"\r(?=\n)|\r\z", "")
+    pieces = F.split(text, r"\n(?=" + mark + ")")
+    first_is_record = text.rlike("^" + mark)
+    records = F.when(first_is_record, pieces).otherwise(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0))))
+    return F.coalesce(F.transform(records, trim_record), F.array().cast("array<string>"))
 
 
 def has_dump_header(content: Column) -> Column:
