@@ -22,6 +22,7 @@ from mailrake.functions.headers import first_value, header_values, message_body
 from mailrake.operators.extract import (
     author_items,
     author_source,
+    items_of,
     norm_address,
     parse_error_col,
     recipients_col,
@@ -48,6 +49,8 @@ FIELDS: dict[str, Callable[[], Column]] = {
     "sender_source": author_source,
     "sender_list": lambda: render_items(author_items()),
     "authors": author_items,
+    "from_items": lambda: items_of("from"),
+    "sender_items": lambda: items_of("sender"),
     "recipients": recipients_col,
     "sent_at": lambda: sent_col()["sent_at"],
     "offset_minutes": lambda: sent_col()["offset_minutes"],
