@@ -37,8 +37,14 @@ DATE_PATTERN = (
 # Printed form of a sent date, e.g. 'Mon Jan 01 23:39:00 UTC 2024', in the session zone.
 SENT_DATE_FORMAT = "EEE MMM dd HH:mm:ss zzz yyyy"
 
-_MONTH_NO = F.create_map(*chain.from_iterable((F.lit(m), F.lit(i + 1)) for i, m in enumerate(MONTHS)))
-_ZONE_MIN = F.create_map(*chain.from_iterable((F.lit(z), F.lit(m)) for z, m in ZONE_OFFSETS.items()))
+
+
+def _month_numbers() -> Column:
+    return F.create_map(*chain.from_iterable((F.lit(m), F.lit(i + 1)) for i, m in enumerate(MONTHS)))
+
+
+def _zone_minutes() -> Column:
+    return F.create_map(*chain.from_iterable((F.lit(z), F.lit(m)) for z, m in ZONE_OFFSETS.items()))
 
 
 def parse_date_header(value: Column) -> Column:
@@ -50,7 +56,7 @@ def parse_date_header(value: Column) -> Column:
         return F.regexp_extract(v, DATE_PATTERN, i)
 
     day = part(1).cast("int")
-    month = _MONTH_NO[F.lower(part(2))]
+    month = _month_numbers()[F.lower(part(2))]
     y = part(3).cast("int")
     year = (
         F.when(F.length(part(3)) == 4, y)
@@ -63,7 +69,7 @@ def parse_date_header(value: Column) -> Column:
     hh = F.substring(zone, 2, 2).cast("int")
     mm = F.substring(zone, 4, 2).cast("int")
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset = F.when(numeric & (mm < 60), sign * (hh * 60 + mm)).when(~numeric, _ZONE_MIN[F.upper(zone)])
+    offset = F.when(numeric & (mm < 60), sign * (hh * 60 + mm)).when(~numeric, _zone_minutes()[F.upper(zone)])
     local = F.try_to_timestamp(
         F.format_string("%04d-%02d-%02d %s:%s:%s +0000", year, month, day, part(4), part(5), sec),
         F.lit("yyyy-MM-dd HH:mm:ss Z"),
