@@ -31,9 +31,13 @@ def shingle_hashes(words: Column, k: int = 5) -> Column:
     return F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s)))
 
 
+def _seeded(seed: int):
+    return lambda h: F.xxhash64(h, F.lit(seed))
+
+
 def minhash_signature(hashes: Column, n_hashes: int) -> list[Column]:
     """``n_hashes`` MinHash values: the minimum of a re-seeded hash over the set."""
-    return [F.array_min(F.transform(hashes, lambda h, i=i: F.xxhash64(h, F.lit(i)))) for i in range(n_hashes)]
+    return [F.array_min(F.transform(hashes, _seeded(i))) for i in range(n_hashes)]
 
 
 def near_duplicates(
