@@ -21,20 +21,24 @@ def normalize_newlines(c: Column) -> Column:
     return F.regexp_replace(c, r"\r\n?", "\n")
 
 
-def header_block(c: Column) -> Column:
-    """Text before the first empty line, or the whole text if there is none.
+# One line end: CRLF, a lone CR or LF.
+_EOL = r"(?:\r\n|\r(?!\n)|\n)"
+# The head of a message: an empty first line, or the header block (group 1) and the line
+# end that closes it followed by the empty line. The lazy scan stops at the first empty
+# line, so the body is never scanned.
+HEAD = rf"(?s)^(?:{_EOL}|(.*?){_EOL}{_EOL})"
 
-    The message is prefixed with a newline so that an empty first line gives an empty block.
-    """
-    prefixed = F.concat(F.lit("\n"), normalize_newlines(c))
-    return F.regexp_replace(F.substring_index(prefixed, "\n\n", 1), r"^\n", "")
+
+def header_block(c: Column) -> Column:
+    """Text before the first empty line (line ends made ``\\n``), or the whole text if there is none."""
+    block = F.when(c.rlike(HEAD), F.regexp_extract(c, HEAD, 1)).otherwise(c)
+    return normalize_newlines(block)
 
 
 def message_body(c: Column) -> Column:
-    """Text after the first empty line, NULL when the message has no empty line."""
-    prefixed = F.concat(F.lit("\n"), normalize_newlines(c))
-    at = F.instr(prefixed, "\n\n")
-    return F.when(at > 0, F.substr(prefixed, at + 2))
+    """Text after the first empty line with line ends made ``\\n``; NULL when there is none."""
+    head_len = F.length(F.regexp_extract(c, HEAD, 0))
+    return F.when(c.rlike(HEAD), normalize_newlines(F.substr(c, head_len + 1)))
 
 
 def header_fields(c: Column) -> Column:

@@ -11,7 +11,7 @@ from mailrake.session import table, zone_session
 
 def _messages(spark: SparkSession, tables_dir: str, fields) -> DataFrame:
     s = zone_session(spark)
-    return messages(table(s, tables_dir, "mail_messages").select("file", "message"), fields)
+    return messages(table(s, tables_dir, "mail_messages", parallel=True).select("file", "message"), fields)
 
 
 def approx_distinct_senders(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -12,7 +12,7 @@ from mailrake.session import materialize, table, zone_session
 
 def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = zone_session(spark)
-    return materialize(edges(table(s, tables_dir, "mail_messages").select("file", "message")), "edges")
+    return materialize(edges(table(s, tables_dir, "mail_messages", parallel=True).select("file", "message")), "edges")
 
 
 def correspondent_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def dump_to_message_table(spark: SparkSession, tables_dir: str, out_dir: str | N
     """
     s = zone_session(spark)
     out = _out(s, out_dir, "message-table")
-    dump_records(table(s, tables_dir, "dump_lines")).write.partitionBy("status").parquet(out)
+    dump_records(table(s, tables_dir, "dump_lines", parallel=True)).write.partitionBy("status").parquet(out)
     good = s.read.parquet(out).filter(F.col("status") == "good")
     return good.select("dump_path", "record_no", "file", "message")
 
@@ -80,7 +80,7 @@ def parse_dump_job(
     """
     s = zone_session(spark, zone)
     out = _out(s, out_dir, "parse-dump")
-    recs = dump_records(table(s, tables_dir, "dump_lines"))
+    recs = dump_records(table(s, tables_dir, "dump_lines", parallel=True))
     parsed = X.extract_emails(recs, keep=("dump_path", "record_no", "status", "file", "record"))
     parsed.write.partitionBy("status").parquet(f"{out}/parsed")
     all_rows = s.read.parquet(f"{out}/parsed")
@@ -98,7 +98,7 @@ def clean_csv_job(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Clean concatenated CSV exports and write them as one CSV with a single header."""
     s = zone_session(spark)
     out = _out(s, out_dir, "clean-csv")
-    clean_export_lines(table(s, tables_dir, "export_lines")).write.parquet(f"{out}/rows")
+    clean_export_lines(table(s, tables_dir, "export_lines", parallel=True)).write.parquet(f"{out}/rows")
     rows = s.read.parquet(f"{out}/rows")
     write_csv_files(rows, f"{out}/csv", n_files=1)
     return rows
@@ -119,7 +119,7 @@ def merge_csv_export(
     """
     s = zone_session(spark)
     out = _out(s, out_dir, "merge-csv")
-    cleaned = clean_export_lines(table(s, tables_dir, "export_lines"))
+    cleaned = clean_export_lines(table(s, tables_dir, "export_lines", parallel=True))
     write_csv_append(cleaned, f"{out}/appended")
     return merge_csv(s, f"{out}/appended", f"{out}/merged", n_files=n_files, order_by=order_by)
 
@@ -128,7 +128,7 @@ def export_partitioned_by_month(spark: SparkSession, tables_dir: str, out_dir: s
     """The e-mail table with ``sent_at`` as Parquet partitioned by UTC month (``__none__`` when undated)."""
     s = zone_session(spark)
     out = _out(s, out_dir, "by-month")
-    mail = table(s, tables_dir, "mail_messages").select("file", "message")
+    mail = table(s, tables_dir, "mail_messages", parallel=True).select("file", "message")
     rows = X.extract_emails(mail, keep=("file", "message")).withColumn(
         "sent_at", X.message_sent_at(F.col("message"))
     )
@@ -162,7 +162,7 @@ def validate_dump_files(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """
     s = zone_session(spark)
     out = _out(s, out_dir, "validate")
-    landing = table(s, tables_dir, "landing_files")
+    landing = table(s, tables_dir, "landing_files", parallel=True)
     recs = _landing_records(F.col("content"))
     checked = landing.select(
         "path",
@@ -185,7 +185,7 @@ def validate_dump_files(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed files that arrived more than a week after the newest message they contain."""
     s = zone_session(spark)
-    landing = table(s, tables_dir, "landing_files")
+    landing = table(s, tables_dir, "landing_files", parallel=True)
     recs = _landing_records(F.col("content"))
     sent = F.transform(F.filter(recs, lambda r: r["ok"]), lambda r: X.message_sent_at(r["message"]))
     newest = F.array_max(F.filter(sent, lambda t: t.isNotNull()))

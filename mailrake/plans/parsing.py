@@ -12,7 +12,7 @@ from mailrake.session import table, zone_session
 
 
 def _mail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "mail_messages").select("file", "message")
+    return table(spark, tables_dir, "mail_messages", parallel=True).select("file", "message")
 
 
 def _digest() -> Column:

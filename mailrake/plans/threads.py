@@ -16,7 +16,7 @@ MESSAGE_ID = r"<[^<>]*>"
 
 def _messages(spark: SparkSession, tables_dir: str, fields) -> DataFrame:
     s = zone_session(spark)
-    return messages(table(s, tables_dir, "mail_messages").select("file", "message"), fields)
+    return messages(table(s, tables_dir, "mail_messages", parallel=True).select("file", "message"), fields)
 
 
 def _ids(values: str) -> F.Column:

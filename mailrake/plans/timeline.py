@@ -12,7 +12,7 @@ from mailrake.session import table, zone_session
 def _dated(spark: SparkSession, tables_dir: str, *fields: str, need_sender: bool = False) -> DataFrame:
     """Messages with a sent date (and, if asked, a sender), in a UTC session."""
     s = zone_session(spark)
-    mail = table(s, tables_dir, "mail_messages").select("file", "message")
+    mail = table(s, tables_dir, "mail_messages", parallel=True).select("file", "message")
     msgs = messages(mail, ["sender", "sent_at", *fields]).filter(F.col("sent_at").isNotNull())
     if need_sender:
         msgs = msgs.filter(F.col("sender").isNotNull())

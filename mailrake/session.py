@@ -61,6 +61,19 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``name`` from ``tables_dir``."""
-    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy stage at least one task per core.
+
+    A scan yields one task per file split or row group; a small input stored as one row
+    group would otherwise be parsed by a single task. Large inputs already have more splits
+    than cores and are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def table(spark: SparkSession, tables_dir: str, name: str, parallel: bool = False) -> DataFrame:
+    """Read one Parquet table ``name`` from ``tables_dir``; ``parallel`` spreads a scan that
+    has fewer splits than cores (see :func:`spread`) before heavy per-row parsing."""
+    df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    return spread(df) if parallel else df
