@@ -69,18 +69,40 @@ def monthly_top_senders(spark: SparkSession, tables_dir: str, k: int = 3) -> Dat
     return ranked.filter(F.col("rank") <= k).select("month", "rank", "sender", "n_messages")
 
 
-def sender_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
-    """Each sender's sending sessions, split where the silence exceeds ``gap_minutes``."""
-    msgs = _dated(spark, tables_dir, need_sender=True).select("sender", "sent_at")
-    w = Window.partitionBy("sender").orderBy("sent_at")
-    gap = F.unix_micros("sent_at") - F.unix_micros(F.lag("sent_at").over(w))
-    starts = msgs.withColumn("_new", F.when(gap.isNull() | (gap > gap_minutes * 60 * 1_000_000), 1).otherwise(0))
-    numbered = starts.withColumn("_s", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("sender", "_s").agg(
+def sessions(msgs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sending sessions of ``(sender, sent_at)`` rows: a message more than ``gap_minutes``
+    after the sender's previous one starts a new session; equal times stay together.
+
+    Windows over messages are partitioned by (sender, UTC day), so a very active sender
+    never lands in one task; only per-day summaries (one row per active day) are windowed
+    per sender, to link each day to the sender's previous active day.
+    """
+    gap = gap_minutes * 60 * 1_000_000
+    m = msgs.select("sender", "sent_at", F.to_date("sent_at").alias("day"), F.unix_micros("sent_at").alias("t"))
+    days = m.groupBy("sender", "day").agg(F.max("t").alias("day_max"))
+    by_day = Window.partitionBy("sender").orderBy("day")
+    days = days.withColumn("prev_max", F.lag("day_max").over(by_day))
+    within = Window.partitionBy("sender", "day").orderBy("t")
+    flagged = m.join(days.select("sender", "day", "prev_max"), ["sender", "day"]).withColumn("lag_t", F.lag("t").over(within))
+    prev = F.coalesce(F.col("lag_t"), F.col("prev_max"))
+    flagged = flagged.withColumn("start_t", F.when(prev.isNull() | (F.col("t") - prev > gap), F.col("t")))
+    running = within.rowsBetween(Window.unboundedPreceding, 0)
+    flagged = flagged.withColumn("start_in_day", F.max("start_t").over(running))
+    last_start = flagged.groupBy("sender", "day").agg(F.max("start_in_day").alias("last_start"))
+    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    carried = last_start.withColumn("carried", F.last("last_start", ignorenulls=True).over(before))
+    joined = flagged.join(carried.select("sender", "day", "carried"), ["sender", "day"])
+    session = joined.select("sender", "sent_at", F.coalesce("start_in_day", "carried").alias("_s"))
+    return session.groupBy("sender", "_s").agg(
         F.min("sent_at").alias("session_start"), F.max("sent_at").alias("session_end"), F.count(F.lit(1)).alias("n_messages")
     ).drop("_s")
 
 
+def sender_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each sender's sending sessions, split where the silence exceeds ``gap_minutes``."""
+    return sessions(_dated(spark, tables_dir, need_sender=True).select("sender", "sent_at"), gap_minutes)
+
+
 def sender_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sender's first and last sending time, active days and messages."""
     msgs = _dated(spark, tables_dir, need_sender=True)
