@@ -22,9 +22,11 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_i
     adds isolated nodes. Returns ``(id, component)`` where ``component`` is the smallest id
     in the node's component.
 
-    Min-label propagation with pointer jumping: each round a node takes the smallest label
-    among itself and its neighbours, then the label of its label. Labels only decrease, and
-    the loop stops when a round changes none.
+    Min-label propagation with root hooking and pointer jumping: each round every edge
+    offers the label of one end both to the other end and to the node that end's label
+    names (so whole trees merge at their roots), every node keeps the smallest offer, and
+    then takes the label of its label twice. Labels only decrease, and the loop stops when a
+    round changes none.
     """
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.filter(F.col("src") != F.col("dst")).distinct()
@@ -32,22 +34,30 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_i
     ids = both.select(F.col("src").alias("id"))
     if nodes is not None:
         ids = ids.union(nodes.select("id"))
-    labels = materialize(ids.distinct().select("id", F.col("id").alias("label")), "cc")
+    first = both.groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("offer"))
+    labels = materialize(
+        ids.distinct().join(first, "id", "left").select("id", F.least("id", F.coalesce("offer", "id")).alias("label")),
+        "cc",
+    )
     for _ in range(max_iter):
-        offered = both.join(labels.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
-            F.min("label").alias("offer")
+        ends = both.join(labels.select(F.col("id").alias("src"), F.col("label").alias("ls")), "src").join(
+            labels.select(F.col("id").alias("dst"), F.col("label").alias("ld")), "dst"
         )
-        hooked = labels.join(offered, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label")
+        offers = ends.select(F.col("dst").alias("id"), F.col("ls").alias("offer")).union(
+            ends.select(F.col("ld").alias("id"), F.col("ls").alias("offer"))
         )
-        parent = hooked.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = hooked.join(parent, "label", "left").select(
-            "id", F.least("label", F.coalesce("grand", "label")).alias("label")
+        offered = offers.groupBy("id").agg(F.min("offer").alias("offer"))
+        state = labels.join(offered, "id", "left").select(
+            "id", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")
         )
-        new = materialize(jumped, "cc")
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
+        for _jump in range(2):
+            parent = state.select(F.col("id").alias("label"), F.col("label").alias("grand"))
+            state = state.join(parent, "label", "left").select(
+                "id", F.least("label", F.coalesce("grand", "label")).alias("label"), "old"
+            )
+        new = materialize(state.withColumn("changed", F.col("label") != F.col("old")), "cc")
+        labels = new.select("id", "label")
+        if new.filter("changed").limit(1).count() == 0:
             break
     both.unpersist()
     return labels.select("id", F.col("label").alias("component"))

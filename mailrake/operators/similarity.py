@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailrake.functions.text import body_words
+from mailrake.session import materialize
 
 
 def shingle_hashes(words: Column, k: int = 5) -> Column:
@@ -31,13 +32,18 @@ def shingle_hashes(words: Column, k: int = 5) -> Column:
     return F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s)))
 
 
-def _seeded(seed: int):
-    return lambda h: F.xxhash64(h, F.lit(seed))
+def minhash_bands(sets: DataFrame, n_bands: int, rows: int) -> DataFrame:
+    """``(cls, band, bh)``: the hash of each band of ``rows`` MinHash values of each set.
 
-
-def minhash_signature(hashes: Column, n_hashes: int) -> list[Column]:
-    """``n_hashes`` MinHash values: the minimum of a re-seeded hash over the set."""
-    return [F.array_min(F.transform(hashes, _seeded(i))) for i in range(n_hashes)]
+    The signature is a grouped aggregation over the exploded set (one ``min`` per hash
+    function), which runs as generated code and combines map-side, instead of a lambda per
+    hash function over each array.
+    """
+    exploded = sets.select("cls", F.explode("sh").alias("h"))
+    mins = [F.min(F.xxhash64("h", F.lit(i))).alias(f"m{i}") for i in range(n_bands * rows)]
+    sig = exploded.groupBy("cls").agg(*mins)
+    bands = F.array(*[F.xxhash64(*[F.col(f"m{b * rows + j}") for j in range(rows)]) for b in range(n_bands)])
+    return sig.select("cls", F.posexplode(bands).alias("band", "bh"))
 
 
 def near_duplicates(
@@ -50,15 +56,20 @@ def near_duplicates(
     rows: int = 5,
 ) -> DataFrame:
     """Pairs ``(a, b)`` with ``a < b`` of documents whose shingle sets have Jaccard index at
-    least ``threshold``, with that index as ``jaccard``. Documents without words are left out."""
+    least ``threshold``, with that index as ``jaccard``. Documents without words are left out.
+
+    Shingle sets are computed once and written to the shared checkpoint folder, since the
+    candidate search, the scoring and the expansion to documents all read them.
+    """
     sets = docs.select(F.col(id_col).alias("id"), shingle_hashes(body_words(F.col(text_col)), k).alias("sh"))
-    sets = sets.filter(F.size("sh") > 0).withColumn("cls", F.sha2(F.concat_ws(",", F.array_sort("sh").cast("array<string>")), 256))
+    sets = sets.filter(F.size("sh") > 0).withColumn(
+        "cls", F.sha2(F.concat_ws(",", F.array_sort("sh").cast("array<string>")), 256)
+    )
+    sets = materialize(sets, "shingles")
     members = sets.select("cls", "id")
-    classes = sets.groupBy("cls").agg(F.first("sh").alias("sh"))
+    classes = materialize(sets.groupBy("cls").agg(F.first("sh").alias("sh")), "classes")
 
-    sig = minhash_signature(F.col("sh"), bands * rows)
-    band_hashes = F.array(*[F.xxhash64(*sig[b * rows : (b + 1) * rows]) for b in range(bands)])
-    bucketed = classes.select("cls", F.posexplode(band_hashes).alias("band", "bh"))
+    bucketed = minhash_bands(classes, bands, rows)
     left = bucketed.withColumnRenamed("cls", "c1")
     right = bucketed.withColumnRenamed("cls", "c2")
     cand = left.join(right, ["band", "bh"]).filter(F.col("c1") < F.col("c2")).select("c1", "c2").distinct()
