@@ -2,7 +2,7 @@
 
 Models are fitted by Spark ML on the executors. What reaches the driver is bounded by
 parameters, not by the data: the vocabulary (``vocab_size`` words) and ``k`` cluster
-centres, or the classifier's per-class weights over ``num_features`` hashed features.
+centres, or the classifier's per-folder weights over ``num_features`` hashed features.
 """
 
 from __future__ import annotations
@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailrake.functions.text import body_words
-from mailrake.operators.messages import messages
+from mailrake.operators.joins import broadcast_if_small
+from mailrake.operators.messages import mailbox_of, messages
+from mailrake.operators.owners import owner_addresses
 from mailrake.session import materialize, table, zone_session
 
 
@@ -62,35 +64,59 @@ def folder_of(file: Column) -> Column:
     return F.when(F.size(parts) > 2, parts[1]).otherwise(F.lit(""))
 
 
+def train_folder_classifier(
+    data: DataFrame, num_features: int = 1 << 18, smoothing: float = 1.0
+) -> DataFrame:
+    """Fit a folder model on rows ``(message_key, folder, tokens, split)`` and score all rows.
+
+    Multinomial naive Bayes over hashed token counts: one aggregation pass over the training
+    rows, with per-folder term weights (``num_features`` per folder) as the only model state.
+    Returns ``(message_key, folder, predicted_folder, split)``.
+    """
+    indexer = StringIndexer(inputCol="folder", outputCol="label", handleInvalid="keep").fit(data)
+    featurize = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features)
+    train = featurize.transform(indexer.transform(data.filter(F.col("split") == "train")))
+    model = NaiveBayes(smoothing=smoothing, modelType="multinomial").fit(train)
+    scored = model.transform(featurize.transform(indexer.transform(data)))
+    named = IndexToString(inputCol="prediction", outputCol="predicted_folder", labels=indexer.labels).transform(scored)
+    return named.select("message_key", "folder", "predicted_folder", "split")
+
+
+def holdout_split(key: Column, holdout_percent: int) -> Column:
+    """``test`` for a fixed share of rows chosen by a hash of ``key``, else ``train``."""
+    bucket = F.pmod(F.xxhash64(key), F.lit(100))
+    return F.when(bucket < holdout_percent, F.lit("test")).otherwise(F.lit("train"))
+
+
 def folder_classifier(
     spark: SparkSession, tables_dir: str, num_features: int = 1 << 18, holdout_percent: int = 20
 ) -> DataFrame:
-    """Learn to file messages into folders from subject, sender and body words.
+    """Learn to file messages into folders from subject, senders and body words.
 
-    Multinomial naive Bayes over hashed term counts, trained on the folders messages sit in.
+    Tokens are subject words, the sender address, whether the sender owns the message's
+    mailbox (mail one sent oneself is filed differently from mail received) and body words.
     A fixed share of messages, chosen by a hash of the message key so the split is
     reproducible, is held out; every message gets a prediction and its ``split``.
     """
-    msgs = _messages(spark, tables_dir, ["subject", "sender", "body"])
+    s = zone_session(spark)
+    mail = table(s, tables_dir, "mail_messages", parallel=True).select("file", "message")
+    msgs = messages(mail, ["subject", "sender", "body"])
+    owners = table(s, tables_dir, "mailbox_owners")
+    owned = owner_addresses(owners).join(owners.select("owner_id", "mailbox"), "owner_id")
+    owned = broadcast_if_small(owned.select(F.col("address").alias("sender"), "mailbox", F.lit(True).alias("_own")).distinct())
+    msgs = msgs.withColumn("mailbox", mailbox_of(F.col("file"))).join(owned, ["sender", "mailbox"], "left")
     tokens = F.concat(
         F.transform(body_words(F.col("subject")), lambda w: F.concat(F.lit("subject:"), w)),
         F.when(F.col("sender").isNotNull(), F.array(F.concat(F.lit("from:"), F.col("sender")))).otherwise(
             F.array().cast("array<string>")
         ),
+        F.array(F.when(F.col("_own").isNotNull(), F.lit("owner:yes")).otherwise(F.lit("owner:no"))),
         body_words(F.col("body")),
     )
-    bucket = F.pmod(F.xxhash64("message_key"), F.lit(100))
     data = msgs.select(
         "message_key",
         folder_of(F.col("file")).alias("folder"),
         tokens.alias("tokens"),
-        F.when(bucket < holdout_percent, F.lit("test")).otherwise(F.lit("train")).alias("split"),
+        holdout_split(F.col("message_key"), holdout_percent).alias("split"),
     )
-    data = materialize(data, "folders")
-    indexer = StringIndexer(inputCol="folder", outputCol="label", handleInvalid="keep").fit(data)
-    featurize = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features)
-    train = featurize.transform(indexer.transform(data.filter(F.col("split") == "train")))
-    model = NaiveBayes(smoothing=1.0, modelType="multinomial").fit(train)
-    scored = model.transform(featurize.transform(indexer.transform(data)))
-    named = IndexToString(inputCol="prediction", outputCol="predicted_folder", labels=indexer.labels).transform(scored)
-    return named.select("message_key", "folder", "predicted_folder", "split")
+    return train_folder_classifier(materialize(data, "folders"), num_features)
