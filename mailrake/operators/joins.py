@@ -12,6 +12,10 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
 
+    Meant for stored dimension tables, whose count is a cheap scan. Tables derived by an
+    aggregation are left to adaptive execution, which measures them after their shuffle
+    instead of computing them twice.
+
     The check counts at most ``max_rows + 1`` rows; a larger table is returned unmarked, so
     the join falls back to a shuffle join planned by Spark (and adaptive execution).
     """

@@ -54,6 +54,9 @@ def records_from_lines(
     in its file and ``record`` the trimmed text, lines joined with ``\\n``. ``order`` sorts lines
     within a file; ``chunk`` groups lines into bounded, ordered slices of a file (default:
     ``order`` divided by ``chunk_lines``), so no task ever holds more than one slice.
+
+    The chunk table (one row per slice) is joined back without a forced broadcast: adaptive
+    execution sees its real size after the aggregation and broadcasts it when small.
     """
     chunk = chunk if chunk is not None else F.floor(F.col(order) / F.lit(chunk_lines))
     base = lines.select(

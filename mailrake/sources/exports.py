@@ -46,7 +46,9 @@ def clean_export_lines(
     """Cleaned rows of concatenated exports: ``(path, order, six columns, short)``.
 
     The header of a file is its first line; it is found with one small aggregation per file
-    and joined back, so no file is ever gathered into one task.
+    (one row per file) and joined back, so no file is ever gathered into one task. Adaptive
+    execution measures that table once its shuffle is written and broadcasts it when small;
+    otherwise its skew-join handling splits the rows of a very large file.
     """
     base = lines.select(F.col(path).alias("_p"), F.col(order).alias("_o"), strip_cr(F.col(line)).alias("_l"))
     headers = base.groupBy("_p").agg(F.min_by("_l", "_o").alias("_header"))
