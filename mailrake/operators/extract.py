@@ -15,6 +15,7 @@ from mailrake.functions.addresses import address_items, has_unclosed_delimiter,
 from mailrake.functions.dates import format_sent_date, parse_date_header
 from mailrake.functions.headers import first_value, header_fields, header_values
 from mailrake.functions.subjects import decode_encoded_words
+from mailrake.operators.filters import keep_rows
 
 ADDRESS_HEADERS = ["from", "sender", "to", "cc", "bcc"]
 RECIPIENT_KINDS = [("To", "to"), ("CC", "cc"), ("BCC", "bcc")]
@@ -120,9 +121,9 @@ def extract_headers(df: DataFrame, message: str = "message", keep: tuple[str, ..
 
 def extract_recipients(df: DataFrame, message: str = "message", keep: tuple[str, ...] = ("file",)) -> DataFrame:
     """One row per recipient: kind (To/CC/BCC), pos within kind, name, address, rendered."""
-    h = with_headers(df, message)
-    good = h.filter(~parse_error_col(message))
-    return good.select(*keep, F.inline(recipients_col()))
+    h = with_headers(df, message).withColumn("_err", parse_error_col(message))
+    rec = F.when(F.col("_err"), F.array().cast(RECIPIENT_TYPE)).otherwise(recipients_col())
+    return h.select(*keep, F.inline(rec))
 
 
 def extract_sender(df: DataFrame, message: str = "message", keep: tuple[str, ...] = ("file",)) -> DataFrame:
@@ -149,7 +150,7 @@ def parse_sent_date(df: DataFrame, message: str = "message", keep: tuple[str, ..
 
 def quarantine_malformed(df: DataFrame, message: str = "message", keep: tuple[str, ...] = ("file",)) -> DataFrame:
     """Rows that fail parsing, with ``reason`` and the first offending ``header``."""
-    h = with_headers(df, message).filter(parse_error_col(message))
+    h = keep_rows(with_headers(df, message), parse_error_col(message))
     is_null = F.col(message).isNull()
     return h.select(
         *keep,

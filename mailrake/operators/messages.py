@@ -23,6 +23,7 @@ from mailrake.operators.extract import (
     author_items,
     author_source,
     items_of,
+    keep_rows,
     norm_address,
     parse_error_col,
     recipients_col,
@@ -85,7 +86,7 @@ def messages(mail: DataFrame, fields: Iterable[str] = (), with_counts: bool = Fa
     ``with_counts`` adds ``n_rows`` (input rows, repeats included) and ``n_mailboxes``.
     """
     fields = list(fields)
-    rows = parsed_rows(mail).filter(~F.col("parse_error"))
+    rows = keep_rows(parsed_rows(mail), ~F.col("parse_error"))
     rows = rows.select("message_key", "file", "mailbox", *[FIELDS[f]().alias(f) for f in fields])
     payload = F.struct(*[F.col(c) for c in ["file", *fields]])
     aggs = [F.min_by(payload, F.col("file")).alias("_rep")]

@@ -92,7 +92,7 @@ def header_name_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def date_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per mailbox: messages without a Date header, with an unparsable one, and parsed."""
     mail = _mail(zone_session(spark), tables_dir)
-    rows = parsed_rows(mail).filter(~F.col("parse_error"))
+    rows = X.keep_rows(parsed_rows(mail), ~F.col("parse_error"))
     has_date = F.exists(F.col("_h"), lambda h: h["lname"] == "date")
     sent = X.sent_col()["sent_at"]
     flags = rows.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailrake.operators.extract import norm_address
+from mailrake.operators.extract import keep_rows, norm_address
 from mailrake.operators.messages import mailbox_of, messages, parsed_rows, recipient_rows
 from mailrake.operators.owners import address_owner, owner_addresses
 from mailrake.operators.traffic import edges, unordered_pairs
@@ -231,7 +231,7 @@ def mailbox_message_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     Messages are first reduced to the set of mailboxes holding them, and identical sets
     are counted once; mailbox pairs are then expanded per distinct set, not per message.
     """
-    rows = parsed_rows(_mail(zone_session(spark), tables_dir)).filter(~F.col("parse_error"))
+    rows = keep_rows(parsed_rows(_mail(zone_session(spark), tables_dir)), ~F.col("parse_error"))
     holders = (
         rows.select("message_key", "mailbox")
         .distinct()

@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mailrake.operators.filters import keep_rows
+
 # A record starts on a line beginning with a quote, a 'name-x' mailbox and a slash.
 RECORD_MARK = r'"[a-z]+-[a-z]+/'
 RECORD_START = "^" + RECORD_MARK
@@ -119,12 +121,12 @@ def unwrap(records: DataFrame, record: str = "record") -> DataFrame:
     """
     ok = is_two_field_row(F.col(record))
     others = [c for c in records.columns if c != record]
-    good = records.filter(ok).select(
+    good = keep_rows(records, ok).select(
         *others,
         F.replace(F.regexp_extract(record, TWO_FIELD_ROW, 1), F.lit('""'), F.lit('"')).alias("file"),
         F.replace(F.regexp_extract(record, TWO_FIELD_ROW, 2), F.lit('""'), F.lit('"')).alias("message"),
     )
-    bad = records.filter(~ok)
+    bad = keep_rows(records, ~ok)
     return good, bad
 
 

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailrake.operators.extract import SIX, message_sent_at, norm_address
+from mailrake.operators.extract import SIX, keep_rows, message_sent_at, norm_address
 from mailrake.session import scratch_path, zone_session
 from mailrake.sources.dumps import records_from_text
 from mailrake.streaming.landing import (
@@ -61,7 +61,7 @@ def incremental_ingest(
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = _ingest_new(batch, out, batch_id)
         recs = delivery_records(new)
-        write_batch(recs.filter(~F.col("ok")).select("path", "arrived_at", "record_no", "record"), f"{out}/quarantine", batch_id)
+        write_batch(keep_rows(recs, ~F.col("ok")).select("path", "arrived_at", "record_no", "record"), f"{out}/quarantine", batch_id)
         rows = parsed_records(new).select("path", "record_no", "file", *SIX, "parse_error")
         write_batch(rows, f"{out}/records", batch_id)
         new.unpersist()
@@ -83,7 +83,7 @@ def stream_sender_counts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = _ingest_new(batch, out, batch_id)
-        counted = parsed_records(new).filter(~F.col("parse_error") & F.col("sender").isNotNull())
+        counted = keep_rows(parsed_records(new), ~F.col("parse_error") & F.col("sender").isNotNull())
         delta = counted.groupBy("sender").agg(F.count(F.lit(1)).alias("n"), F.max("arrived_at").alias("last"))
         write_batch(delta, f"{out}/deltas", batch_id)
         new.unpersist()
@@ -108,7 +108,7 @@ def stream_new_correspondents(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = _ingest_new(batch, out, batch_id)
-        counted = parsed_records(new).filter(~F.col("parse_error") & F.col("sender").isNotNull())
+        counted = keep_rows(parsed_records(new), ~F.col("parse_error") & F.col("sender").isNotNull())
         pairs = counted.select(
             "sender",
             "arrived_at",
@@ -170,7 +170,7 @@ def stream_dedup_messages(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = _ingest_new(batch, out, batch_id)
-        counted = parsed_records(new).filter(~F.col("parse_error"))
+        counted = keep_rows(parsed_records(new), ~F.col("parse_error"))
         key = F.coalesce(F.col("message_id"), F.concat(F.col("path"), F.lit(":"), F.col("record_no").cast("string")))
         keyed = counted.select(key.alias("message_key"), "arrived_at", "path", "record_no")
         delta = keyed.groupBy("message_key").agg(
@@ -238,7 +238,7 @@ def stream_late_mail_windows(
     dropped. Windows are appended to a Parquet file sink, exactly once via the checkpoint.
     """
     s, out, stream, ck = _setup(spark, tables_dir, out_dir, landing, "late-windows", max_files_per_trigger)
-    recs = delivery_records(stream).filter("ok")
+    recs = keep_rows(delivery_records(stream), F.col("ok"))
     dated = recs.select(message_sent_at(F.col("message")).alias("sent_at")).filter(F.col("sent_at").isNotNull())
     counts = (
         dated.withWatermark("sent_at", watermark)
@@ -278,7 +278,7 @@ def upsert_message_table(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         deliveries = batch.groupBy("path", "arrived_at").agg(F.min("content").alias("content"))
-        good = parsed_records(deliveries).filter(~F.col("parse_error") & F.col("message_id").isNotNull())
+        good = keep_rows(parsed_records(deliveries), ~F.col("parse_error") & F.col("message_id").isNotNull())
         changes = good.groupBy("message_id").agg(F.max_by(row, order).alias("r")).select("r.*")
         write_batch(changes, f"{out}/changes", batch_id)
 

@@ -81,7 +81,7 @@ def delivery_records(deliveries: DataFrame) -> DataFrame:
 def parsed_records(deliveries: DataFrame) -> DataFrame:
     """Good records of deliveries with the six columns, ``parse_error`` and the fields the
     streaming reports use (``sender``, ``recipients``, ``message_id``, ``sent_at``)."""
-    good = delivery_records(deliveries).filter("ok").drop("ok", "record")
+    good = X.keep_rows(delivery_records(deliveries), F.col("ok")).drop("ok", "record")
     rows = X.extract_emails(good, keep=("path", "arrived_at", "record_no", "file", "message"))
     h = X.with_headers(rows)
     return h.select(
