@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailrake.session import materialize
+from mailrake.session import materialize, materialize_observed
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_iter: int = 100) -> DataFrame:
@@ -55,9 +55,11 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_i
             state = state.join(parent, "label", "left").select(
                 "id", F.least("label", F.coalesce("grand", "label")).alias("label"), "old"
             )
-        new = materialize(state.withColumn("changed", F.col("label") != F.col("old")), "cc")
+        new, stats = materialize_observed(
+            state, "cc", F.sum((F.col("label") != F.col("old")).cast("long")).alias("changed")
+        )
         labels = new.select("id", "label")
-        if new.filter("changed").limit(1).count() == 0:
+        if not stats["changed"]:
             break
     both.unpersist()
     return labels.select("id", F.col("label").alias("component"))
@@ -79,7 +81,8 @@ def pagerank(
     Edges are normalised once and kept hash-partitioned by ``src`` in memory, so each
     iteration shuffles only the rank vector and the per-destination contributions. Each
     rank vector is written to the shared checkpoint folder; one aggregate over it returns
-    the two scalars the next round needs (dangling mass and the largest change).
+    the two scalars the next round needs (dangling mass and the largest change), observed
+    while the vector is written.
     """
     node_ids = materialize(nodes.select("id").distinct(), "pr-nodes")
     n = node_ids.count()
@@ -107,11 +110,12 @@ def pagerank(
             (F.lit(teleport) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("_prev"),
         )
-        written = materialize(new, "pr")
-        stats = written.agg(
+        written, stats = materialize_observed(
+            new,
+            "pr",
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dang"),
             F.max(F.abs(F.col("rank") - F.col("_prev"))).alias("delta"),
-        ).first()
+        )
         ranks = written.drop("_prev")
         dangling = stats["dang"]
         if stats["delta"] is None or stats["delta"] < tol:
@@ -156,8 +160,8 @@ def tree_depth(parents: DataFrame, max_iter: int = 64) -> DataFrame:
             .alias("dist"),
             (F.col("done") | F.coalesce(F.col("_done2"), F.lit(False))).alias("done"),
         )
-        state = materialize(moved, "depth")
-        now = state.filter("done").count()
+        state, stats = materialize_observed(moved, "depth", F.sum(F.col("done").cast("long")).alias("done"))
+        now = stats["done"] or 0
         if now == resolved:
             break
         resolved = now

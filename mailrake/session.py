@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 TZ_KEY = "spark.sql.session.timeZone"
 
@@ -72,6 +72,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+def materialize_observed(df: DataFrame, name: str, *metrics: Column) -> tuple[DataFrame, Row]:
+    """:func:`materialize` that also returns aggregate ``metrics`` over the written rows,
+    gathered during the write itself (Spark's ``Observation``) rather than by a second job."""
+    spark = df.sparkSession
+    observation = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
+    path = scratch_path(spark, name)
+    df.observe(observation, *metrics).write.parquet(path)
+    values = observation.get
+    return spark.read.parquet(path), Row(**values)
+
+
 def table(spark: SparkSession, tables_dir: str, name: str, parallel: bool = False) -> DataFrame:
     """Read one Parquet table ``name`` from ``tables_dir``; ``parallel`` spreads a scan that
     has fewer splits than cores (see :func:`spread`) before heavy per-row parsing."""
