@@ -224,3 +224,189 @@ SELECT export_path, line_no,
        n < 6 AS short
 FROM f
 """
+
+# Address items of every address header: group syntax removed, split at top-level commas,
+# then address, display name and rendering per item.
+ADDRESS_PART_SQL = r"""
+, addr_values AS (
+  SELECT e.rid, h.lname, string_agg(h.value, ',' ORDER BY h.pos) AS joined
+  FROM headers h JOIN errors e USING (rid)
+  WHERE NOT e.parse_error AND h.lname IN ('from', 'sender', 'to', 'cc', 'bcc')
+  GROUP BY e.rid, h.lname
+), addr_flat AS (
+  SELECT rid, lname,
+         regexp_replace(joined, '("(?:[^"\\]|\\.)*"|\([^)]*\)|<[^>]*>)|[^,"(<>:;@]*:|;', '\1', 'g') AS flat
+  FROM addr_values
+), addr_raw AS (
+  SELECT rid, lname,
+         regexp_extract_all(flat, '(?:"(?:[^"\\]|\\.)*"|\([^)]*\)|<[^>]*>|[^,"(<])+') AS items
+  FROM addr_flat
+), addr_items AS (
+  SELECT rid, lname, item, row_number() OVER (PARTITION BY rid, lname ORDER BY idx) AS pos
+  FROM (
+    SELECT rid, lname, regexp_replace(unnest(items), '^\s+|\s+$', '', 'g') AS item, generate_subscripts(items, 1) AS idx
+    FROM addr_raw
+  ) WHERE item <> ''
+), addr_parts AS (
+  SELECT rid, lname, pos, item,
+         regexp_matches(item, '^(?:"(?:[^"\\]|\\.)*"|\([^)]*\)|[^"(<])*<[^>]*>') AS has_angle,
+         regexp_extract(item, '^(?:"(?:[^"\\]|\\.)*"|\([^)]*\)|[^"(<])*<([^>]*)>', 1) AS angle,
+         regexp_extract(item, '^((?:"(?:[^"\\]|\\.)*"|\([^)]*\)|[^"(<])*)<', 1) AS display,
+         regexp_replace(regexp_extract(item, '^(?:"(?:[^"\\]|\\.)*"|<[^>]*>|[^"(<])*\(([^)]*)\)', 1), '^\s+|\s+$', '', 'g') AS comment
+  FROM addr_items
+), addr_named AS (
+  SELECT rid, lname, pos,
+         CASE WHEN has_angle THEN regexp_replace(angle, '^\s+|\s+$', '', 'g')
+              ELSE regexp_replace(regexp_replace(item, '\([^)]*\)', '', 'g'), '^\s+|\s+$', '', 'g') END AS address,
+         coalesce(nullif(regexp_replace(
+                    CASE WHEN regexp_matches(trim_d, '^".*"$')
+                         THEN regexp_replace(regexp_extract(trim_d, '^"(.*)"$', 1), '\\(.)', '\1', 'g')
+                         ELSE trim_d END, '^\s+|\s+$', '', 'g'), ''),
+                  nullif(comment, '')) AS name
+  FROM (SELECT *, regexp_replace(CASE WHEN has_angle THEN display ELSE '' END, '^\s+|\s+$', '', 'g') AS trim_d FROM addr_parts)
+), addresses AS (
+  SELECT rid, lname, pos, name, address,
+         CASE WHEN name IS NULL THEN address
+              WHEN regexp_matches(name, '[()<>@,;:\\".\[\]]')
+                THEN '"' || regexp_replace(name, '(["\\])', '\\\1', 'g') || '" <' || address || '>'
+              ELSE name || ' <' || address || '>' END AS rendered
+  FROM addr_named
+)
+"""
+ADDRESSES_CTE_SQL = HEADERS_CTE_SQL + ADDRESS_PART_SQL
+
+EXTRACT_RECIPIENTS_SQL = "WITH " + ADDRESSES_CTE_SQL + """
+SELECT s.file, CASE a.lname WHEN 'to' THEN 'To' WHEN 'cc' THEN 'CC' ELSE 'BCC' END AS kind,
+       CAST(a.pos AS INTEGER) AS pos, a.name, a.address, a.rendered
+FROM addresses a JOIN src s USING (rid)
+WHERE a.lname IN ('to', 'cc', 'bcc')
+"""
+
+EXTRACT_SENDER_SQL = "WITH " + ADDRESSES_CTE_SQL + """
+, lists AS (
+  SELECT rid, lname, string_agg(rendered, '; ' ORDER BY pos) AS rendered,
+         lower(trim(arg_min(address, pos), ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))) AS first_address
+  FROM addresses WHERE lname IN ('from', 'sender') GROUP BY rid, lname
+)
+SELECT s.file,
+       CASE WHEN e.parse_error THEN '' ELSE coalesce(f.rendered, x.rendered, '') END AS sender,
+       CASE WHEN NOT e.parse_error THEN CASE WHEN f.rid IS NOT NULL THEN 'From' WHEN x.rid IS NOT NULL THEN 'Sender' END END AS source,
+       CASE WHEN NOT e.parse_error THEN coalesce(f.first_address, x.first_address) END AS sender_address
+FROM src s JOIN errors e USING (rid)
+LEFT JOIN lists f ON f.rid = s.rid AND f.lname = 'from'
+LEFT JOIN lists x ON x.rid = s.rid AND x.lname = 'sender'
+"""
+
+
+# One row per message with its sender address and sent instant, and its recipient rows.
+FACTS_CTE_SQL = MESSAGES_CTE_SQL + ADDRESS_PART_SQL + """
+, facts AS (
+  SELECT r.message_key, r.rid,
+         (SELECT lower(trim(arg_min(a.address, a.pos), ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)))
+          FROM addresses a WHERE a.rid = r.rid
+            AND a.lname = CASE WHEN EXISTS (SELECT 1 FROM addresses b WHERE b.rid = r.rid AND b.lname = 'from')
+                               THEN 'from' ELSE 'sender' END) AS sender,
+         t.sent_at
+  FROM rep_rows r JOIN sent t USING (rid)
+), recips AS (
+  SELECT f.message_key, f.sender,
+         CASE a.lname WHEN 'to' THEN 'To' WHEN 'cc' THEN 'CC' ELSE 'BCC' END AS kind,
+         lower(trim(a.address, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))) AS address
+  FROM facts f JOIN addresses a ON a.rid = f.rid AND a.lname IN ('to', 'cc', 'bcc')
+)
+"""
+
+SENDER_VOLUME_SQL = "WITH " + FACTS_CTE_SQL + """
+SELECT f.sender, count(*) AS n_messages,
+       sum((SELECT count(*) FROM recips x WHERE x.message_key = f.message_key)) AS n_recipients,
+       count(f.sent_at) AS n_dated
+FROM facts f WHERE f.sender IS NOT NULL GROUP BY f.sender
+"""
+
+RECIPIENT_VOLUME_SQL = "WITH " + FACTS_CTE_SQL + """
+SELECT address, kind, count(DISTINCT message_key) AS n_messages FROM recips GROUP BY address, kind
+"""
+
+COMMUNICATION_EDGES_SQL = "WITH " + FACTS_CTE_SQL + """
+, per AS (
+  SELECT message_key, sender, address AS recipient,
+         max(CASE WHEN kind = 'To' THEN 1 ELSE 0 END) AS t,
+         max(CASE WHEN kind = 'CC' THEN 1 ELSE 0 END) AS c,
+         max(CASE WHEN kind = 'BCC' THEN 1 ELSE 0 END) AS b
+  FROM recips WHERE sender IS NOT NULL GROUP BY ALL
+)
+SELECT sender, recipient, count(*) AS n_messages, sum(t) AS n_to, sum(c) AS n_cc, sum(b) AS n_bcc
+FROM per GROUP BY sender, recipient
+"""
+
+TOP_SENDERS_SQL = "SELECT CAST(row_number() OVER (ORDER BY n_messages DESC, sender) AS INTEGER) AS rank, sender, n_messages FROM (" + SENDER_VOLUME_SQL + ") v ORDER BY rank LIMIT 20"
+
+_PAIRS_SQL = """
+SELECT least(sender, recipient) AS a, greatest(sender, recipient) AS b,
+       sum(CASE WHEN sender < recipient THEN n_messages ELSE 0 END) AS a_to_b,
+       sum(CASE WHEN sender > recipient THEN n_messages ELSE 0 END) AS b_to_a
+FROM (""" + COMMUNICATION_EDGES_SQL + """) e WHERE sender <> recipient GROUP BY ALL
+"""
+
+RECIPROCAL_PAIRS_SQL = "SELECT a, b, a_to_b, b_to_a FROM (" + _PAIRS_SQL + ") p WHERE a_to_b > 0 AND b_to_a > 0"
+
+TOP_CORRESPONDENT_PAIRS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY a_to_b + b_to_a DESC, a, b) AS INTEGER) AS rank, a, b, "
+    "a_to_b + b_to_a AS n_messages, a_to_b, b_to_a FROM (" + _PAIRS_SQL + ") p ORDER BY rank LIMIT 20"
+)
+
+SELF_SENT_MESSAGES_SQL = "WITH " + FACTS_CTE_SQL + """
+SELECT message_key, sender, count(*) AS n_self FROM recips
+WHERE sender IS NOT NULL AND address = sender GROUP BY message_key, sender
+"""
+
+SENDER_DOMAIN_VOLUME_SQL = "WITH " + FACTS_CTE_SQL + """
+SELECT CASE WHEN strpos(sender, '@') > 0 THEN regexp_extract(sender, '@([^@]*)$', 1) ELSE '' END AS domain,
+       count(*) AS n_messages, count(DISTINCT sender) AS n_senders
+FROM facts WHERE sender IS NOT NULL GROUP BY 1
+"""
+
+RECIPIENT_DOMAIN_VOLUME_SQL = "WITH " + FACTS_CTE_SQL + """
+SELECT CASE WHEN strpos(address, '@') > 0 THEN regexp_extract(address, '@([^@]*)$', 1) ELSE '' END AS domain,
+       count(DISTINCT message_key) AS n_messages, count(DISTINCT address) AS n_addresses
+FROM recips GROUP BY 1
+"""
+
+DAILY_VOLUME_SQL = "WITH " + FACTS_CTE_SQL + """
+SELECT CAST(sent_at AS DATE) AS day, count(*) AS n_messages, count(DISTINCT sender) AS n_senders
+FROM facts WHERE sent_at IS NOT NULL GROUP BY 1
+"""
+
+SENDER_FIRST_LAST_SEEN_SQL = "WITH " + FACTS_CTE_SQL + """
+SELECT sender, min(sent_at) AS first_sent, max(sent_at) AS last_sent,
+       count(DISTINCT CAST(sent_at AS DATE)) AS n_days, count(*) AS n_messages
+FROM facts WHERE sent_at IS NOT NULL AND sender IS NOT NULL GROUP BY sender
+"""
+
+MONTHLY_ACTIVE_SENDERS_SQL = "WITH " + FACTS_CTE_SQL + """
+, m AS (SELECT sender, strftime(sent_at, '%Y-%m') AS month FROM facts WHERE sent_at IS NOT NULL AND sender IS NOT NULL),
+first AS (SELECT sender, min(month) AS first_month FROM m GROUP BY sender)
+SELECT m.month, count(DISTINCT m.sender) AS n_active,
+       count(DISTINCT CASE WHEN f.first_month = m.month THEN m.sender END) AS n_new, count(*) AS n_messages
+FROM m JOIN first f USING (sender) GROUP BY m.month
+"""
+
+MONTHLY_TOP_SENDERS_SQL = "WITH " + FACTS_CTE_SQL + """
+, c AS (
+  SELECT strftime(sent_at, '%Y-%m') AS month, sender, count(*) AS n_messages
+  FROM facts WHERE sent_at IS NOT NULL AND sender IS NOT NULL GROUP BY ALL
+), r AS (
+  SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY n_messages DESC, sender) AS INTEGER) AS rank, sender, n_messages FROM c
+)
+SELECT month, rank, sender, n_messages FROM r WHERE rank <= 3
+"""
+
+ROLLING_SENDER_COUNTS_SQL = "WITH " + FACTS_CTE_SQL + """
+, d AS (
+  SELECT sender, CAST(sent_at AS DATE) AS day, count(*) AS n_day
+  FROM facts WHERE sent_at IS NOT NULL AND sender IS NOT NULL GROUP BY ALL
+)
+SELECT a.sender, a.day, a.n_day, sum(b.n_day) AS n_7d
+FROM d a JOIN d b ON a.sender = b.sender AND b.day BETWEEN a.day - 6 AND a.day
+GROUP BY a.sender, a.day, a.n_day
+"""

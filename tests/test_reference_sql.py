@@ -5,9 +5,9 @@ import os
 import duckdb
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import DateType, TimestampType
 
-from mailrake.plans import jobs, parsing, timeline
+from mailrake.plans import jobs, parsing, timeline, traffic
 from mailrake.plans import reference_sql as R
 
 PAIRS = {
@@ -25,6 +25,22 @@ PAIRS = {
     "encoded_subject_charsets": (parsing.encoded_subject_charsets, R.ENCODED_SUBJECT_CHARSETS_SQL),
     "zone_offset_distribution": (timeline.zone_offset_distribution, R.ZONE_OFFSET_DISTRIBUTION_SQL),
     "clean_csv_job": (jobs.clean_csv_job, R.CLEAN_CSV_JOB_SQL),
+    "extract_recipients": (parsing.extract_recipients, R.EXTRACT_RECIPIENTS_SQL),
+    "extract_sender": (parsing.extract_sender, R.EXTRACT_SENDER_SQL),
+    "sender_volume": (traffic.sender_volume, R.SENDER_VOLUME_SQL),
+    "recipient_volume": (traffic.recipient_volume, R.RECIPIENT_VOLUME_SQL),
+    "communication_edges": (traffic.communication_edges, R.COMMUNICATION_EDGES_SQL),
+    "top_senders": (traffic.top_senders, R.TOP_SENDERS_SQL),
+    "reciprocal_pairs": (traffic.reciprocal_pairs, R.RECIPROCAL_PAIRS_SQL),
+    "top_correspondent_pairs": (traffic.top_correspondent_pairs, R.TOP_CORRESPONDENT_PAIRS_SQL),
+    "self_sent_messages": (traffic.self_sent_messages, R.SELF_SENT_MESSAGES_SQL),
+    "sender_domain_volume": (traffic.sender_domain_volume, R.SENDER_DOMAIN_VOLUME_SQL),
+    "recipient_domain_volume": (traffic.recipient_domain_volume, R.RECIPIENT_DOMAIN_VOLUME_SQL),
+    "daily_volume": (timeline.daily_volume, R.DAILY_VOLUME_SQL),
+    "sender_first_last_seen": (timeline.sender_first_last_seen, R.SENDER_FIRST_LAST_SEEN_SQL),
+    "monthly_active_senders": (timeline.monthly_active_senders, R.MONTHLY_ACTIVE_SENDERS_SQL),
+    "monthly_top_senders": (timeline.monthly_top_senders, R.MONTHLY_TOP_SENDERS_SQL),
+    "rolling_sender_counts": (timeline.rolling_sender_counts, R.ROLLING_SENDER_COUNTS_SQL),
 }
 
 
@@ -35,7 +51,7 @@ def norm(v):
 
 
 def spark_rows(df):
-    cols = [F.col(f.name).cast("string").alias(f.name) if isinstance(f.dataType, TimestampType) else F.col(f.name) for f in df.schema]
+    cols = [F.col(f.name).cast("string").alias(f.name) if isinstance(f.dataType, (DateType, TimestampType)) else F.col(f.name) for f in df.schema]
     return sorted((tuple(norm(x) for x in r) for r in df.select(*cols).collect()), key=repr)
 
 
