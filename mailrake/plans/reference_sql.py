@@ -410,3 +410,152 @@ SELECT a.sender, a.day, a.n_day, sum(b.n_day) AS n_7d
 FROM d a JOIN d b ON a.sender = b.sender AND b.day BETWEEN a.day - 6 AND a.day
 GROUP BY a.sender, a.day, a.n_day
 """
+
+# Bodies of the messages: text after the first empty line of the representative row.
+BODIES_CTE_SQL = FACTS_CTE_SQL + """
+, bodies AS (
+  SELECT f.message_key,
+         CASE WHEN strpos(chr(10) || n.t, chr(10) || chr(10)) > 0
+              THEN substr(n.t, strpos(chr(10) || n.t, chr(10) || chr(10)) + 1) END AS body
+  FROM facts f JOIN norm n USING (rid)
+)
+"""
+
+BODY_WORD_COUNTS_SQL = "WITH " + BODIES_CTE_SQL + r"""
+, w AS (SELECT message_key, unnest(regexp_extract_all(lower(body), '[\p{L}\p{Nd}]+')) AS word FROM bodies)
+SELECT word, count(*) AS n_occurrences, count(DISTINCT message_key) AS n_messages FROM w GROUP BY word
+"""
+
+BODY_ADDRESSES_SQL = "WITH " + BODIES_CTE_SQL + r"""
+, m AS (
+  SELECT message_key, lower(unnest(regexp_extract_all(body, '[A-Za-z0-9._%+\-]+@(?:[A-Za-z0-9\-]+\.)+[A-Za-z]{2,}'))) AS address
+  FROM bodies
+)
+SELECT message_key, address, count(*) AS n_mentions FROM m GROUP BY ALL
+"""
+
+WEEKDAY_HOUR_HEATMAP_SQL = "WITH " + FACTS_CTE_SQL + """
+SELECT CAST(isodow(sent_at) AS INTEGER) AS weekday, CAST(hour(sent_at) AS INTEGER) AS hour, count(*) AS n_messages
+FROM facts WHERE sent_at IS NOT NULL GROUP BY ALL
+"""
+
+REPLY_LATENCY_SQL = "WITH " + FACTS_CTE_SQL + """
+, irt AS (
+  SELECT f.message_key, f.sender, f.sent_at,
+         trim((SELECT arg_min(h.value, h.pos) FROM headers h WHERE h.rid = f.rid AND h.lname = 'in-reply-to')) AS parent_key
+  FROM facts f WHERE f.sent_at IS NOT NULL
+)
+SELECT r.message_key, r.parent_key, CAST(epoch(r.sent_at) - epoch(p.sent_at) AS BIGINT) AS latency_seconds,
+       r.sender, p.sender AS parent_sender
+FROM irt r JOIN facts p ON p.message_key = r.parent_key AND p.sent_at IS NOT NULL
+WHERE r.parent_key <> r.message_key
+"""
+
+MAILBOX_MESSAGE_OVERLAP_SQL = "WITH " + HEADERS_CTE_SQL + """
+, held AS (SELECT DISTINCT message_key, mailbox FROM keyed WHERE NOT parse_error)
+SELECT x.mailbox AS a, y.mailbox AS b, count(*) AS n_shared
+FROM held x JOIN held y ON x.message_key = y.message_key AND x.mailbox < y.mailbox
+GROUP BY ALL
+"""
+
+# Owner of each address: primary addresses and aliases, lower-cased and trimmed.
+OWNERS_CTE_SQL = """
+, owner_pairs AS (
+  SELECT DISTINCT lower(trim(a, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))) AS address,
+         owner_id, department, left_at
+  FROM (SELECT owner_id, department, timezone('UTC', left_at) AS left_at,
+               unnest(list_concat([address], coalesce(aliases, []))) AS a FROM mailbox_owners)
+), owner_of AS (
+  SELECT address, min(owner_id) AS owner_id, arg_min(department, owner_id) AS department FROM owner_pairs GROUP BY address
+)
+"""
+
+OWNER_MAIL_AFTER_LEAVING_SQL = "WITH " + FACTS_CTE_SQL + OWNERS_CTE_SQL + """
+SELECT DISTINCT f.message_key, o.owner_id, f.sender, f.sent_at, o.left_at
+FROM facts f JOIN owner_pairs o ON o.address = f.sender
+WHERE f.sent_at IS NOT NULL AND o.left_at IS NOT NULL AND f.sent_at > o.left_at
+"""
+
+INTERNAL_EXTERNAL_SPLIT_SQL = "WITH " + FACTS_CTE_SQL + OWNERS_CTE_SQL + """
+, kinds AS (
+  SELECT f.message_key,
+         CASE WHEN f.sender IS NULL THEN 'none'
+              WHEN f.sender IN (SELECT address FROM owner_of) THEN 'internal' ELSE 'external' END AS sender_kind,
+         (SELECT count(*) FROM recips r WHERE r.message_key = f.message_key AND r.address IN (SELECT address FROM owner_of)) AS n_in,
+         (SELECT count(*) FROM recips r WHERE r.message_key = f.message_key AND r.address NOT IN (SELECT address FROM owner_of)) AS n_out
+  FROM facts f
+)
+SELECT sender_kind,
+       CASE WHEN n_in > 0 AND n_out > 0 THEN 'mixed' WHEN n_in > 0 THEN 'internal_only'
+            WHEN n_out > 0 THEN 'external_only' ELSE 'none' END AS recipient_kind,
+       count(*) AS n_messages
+FROM kinds GROUP BY ALL
+"""
+
+DEPARTMENT_TRAFFIC_SQL = "WITH " + FACTS_CTE_SQL + OWNERS_CTE_SQL + """
+, pairs AS (
+  SELECT DISTINCT r.message_key, s.department AS from_department, d.department AS to_department
+  FROM recips r JOIN owner_of s ON s.address = r.sender JOIN owner_of d ON d.address = r.address
+)
+SELECT from_department, to_department, count(*) AS n_messages FROM pairs GROUP BY ALL
+"""
+
+ADDRESS_DIRECTORY_SQL = "WITH " + FACTS_CTE_SQL + OWNERS_CTE_SQL + """
+, sent_n AS (SELECT sender AS address, count(*) AS n_sent FROM facts WHERE sender IS NOT NULL GROUP BY 1)
+, recv_n AS (SELECT address, count(DISTINCT message_key) AS n_received FROM recips GROUP BY 1)
+, seen AS (SELECT address FROM sent_n UNION SELECT address FROM recv_n)
+, named AS (
+  SELECT lower(trim(a.address, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))) AS address, trim(a.name) AS name
+  FROM facts f JOIN addresses a ON a.rid = f.rid WHERE a.name IS NOT NULL
+)
+, names AS (SELECT address, list_sort(list(DISTINCT name)) AS names FROM named GROUP BY address)
+SELECT s.address, coalesce(x.n_sent, 0) AS n_sent, coalesce(y.n_received, 0) AS n_received,
+       coalesce(n.names, []) AS names, o.owner_id
+FROM seen s LEFT JOIN sent_n x USING (address) LEFT JOIN recv_n y USING (address)
+LEFT JOIN names n USING (address) LEFT JOIN owner_of o USING (address)
+"""
+
+DISPLAY_NAME_RESOLUTION_SQL = "WITH " + FACTS_CTE_SQL + r"""
+, uses AS (
+  SELECT regexp_replace(regexp_replace(lower(trim(a.name)), '\s+', ' ', 'g'), '^"(.*)"$', '\1') AS name_key,
+         lower(trim(a.address, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))) AS address
+  FROM facts f JOIN addresses a ON a.rid = f.rid WHERE a.name IS NOT NULL
+), per AS (SELECT name_key, address, count(*) AS n_uses FROM uses GROUP BY ALL)
+SELECT name_key, arg_min(address, (-n_uses, address)) AS address, max(n_uses) AS n_uses, count(*) AS n_addresses
+FROM per GROUP BY name_key
+"""
+
+SENDER_SESSIONS_SQL = "WITH " + FACTS_CTE_SQL + """
+, m AS (SELECT sender, sent_at FROM facts WHERE sent_at IS NOT NULL AND sender IS NOT NULL)
+, flagged AS (
+  SELECT sender, sent_at,
+         CASE WHEN lag(sent_at) OVER (PARTITION BY sender ORDER BY sent_at) IS NULL
+                OR sent_at - lag(sent_at) OVER (PARTITION BY sender ORDER BY sent_at) > INTERVAL 30 MINUTE
+              THEN 1 ELSE 0 END AS new_session
+  FROM m
+), numbered AS (
+  SELECT sender, sent_at, sum(new_session) OVER (PARTITION BY sender ORDER BY sent_at ROWS UNBOUNDED PRECEDING) AS s
+  FROM flagged
+)
+SELECT sender, min(sent_at) AS session_start, max(sent_at) AS session_end, count(*) AS n_messages
+FROM numbered GROUP BY sender, s
+"""
+
+SENDER_REPLY_RATE_SQL = "WITH " + FACTS_CTE_SQL + r"""
+, refs AS (
+  SELECT f.message_key, h.lname, h.pos, unnest(regexp_extract_all(h.value, '<[^<>]*>')) AS ref,
+         generate_subscripts(regexp_extract_all(h.value, '<[^<>]*>'), 1) AS k
+  FROM facts f JOIN headers h ON h.rid = f.rid AND h.lname IN ('in-reply-to', 'references')
+), cands AS (
+  SELECT r.* FROM refs r WHERE r.ref <> r.message_key AND r.ref IN (SELECT message_key FROM facts)
+), parents AS (
+  SELECT message_key,
+         coalesce(arg_min(ref, (pos, k)) FILTER (WHERE lname = 'in-reply-to'),
+                  arg_max(ref, (pos, k)) FILTER (WHERE lname = 'references')) AS parent_key
+  FROM cands GROUP BY message_key
+)
+SELECT f.sender, count(*) AS n_messages,
+       count(*) FILTER (WHERE f.message_key IN (SELECT parent_key FROM parents)) AS n_answered,
+       count(*) FILTER (WHERE f.message_key IN (SELECT parent_key FROM parents)) / count(*) AS reply_rate
+FROM facts f WHERE f.sender IS NOT NULL GROUP BY f.sender
+"""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampType
 
-from mailrake.plans import jobs, parsing, timeline, traffic
+from mailrake.plans import content, jobs, parsing, threads, timeline, traffic
 from mailrake.plans import reference_sql as R
 
 PAIRS = {
@@ -41,6 +41,18 @@ PAIRS = {
     "monthly_active_senders": (timeline.monthly_active_senders, R.MONTHLY_ACTIVE_SENDERS_SQL),
     "monthly_top_senders": (timeline.monthly_top_senders, R.MONTHLY_TOP_SENDERS_SQL),
     "rolling_sender_counts": (timeline.rolling_sender_counts, R.ROLLING_SENDER_COUNTS_SQL),
+    "body_word_counts": (content.body_word_counts, R.BODY_WORD_COUNTS_SQL),
+    "body_addresses": (content.body_addresses, R.BODY_ADDRESSES_SQL),
+    "weekday_hour_heatmap": (timeline.weekday_hour_heatmap, R.WEEKDAY_HOUR_HEATMAP_SQL),
+    "reply_latency": (timeline.reply_latency, R.REPLY_LATENCY_SQL),
+    "mailbox_message_overlap": (traffic.mailbox_message_overlap, R.MAILBOX_MESSAGE_OVERLAP_SQL),
+    "owner_mail_after_leaving": (traffic.owner_mail_after_leaving, R.OWNER_MAIL_AFTER_LEAVING_SQL),
+    "internal_external_split": (traffic.internal_external_split, R.INTERNAL_EXTERNAL_SPLIT_SQL),
+    "department_traffic": (traffic.department_traffic, R.DEPARTMENT_TRAFFIC_SQL),
+    "address_directory": (traffic.address_directory, R.ADDRESS_DIRECTORY_SQL),
+    "display_name_resolution": (traffic.display_name_resolution, R.DISPLAY_NAME_RESOLUTION_SQL),
+    "sender_sessions": (timeline.sender_sessions, R.SENDER_SESSIONS_SQL),
+    "sender_reply_rate": (threads.sender_reply_rate, R.SENDER_REPLY_RATE_SQL),
 }
 
 
