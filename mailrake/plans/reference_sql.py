@@ -541,7 +541,7 @@ SELECT sender, min(sent_at) AS session_start, max(sent_at) AS session_end, count
 FROM numbered GROUP BY sender, s
 """
 
-SENDER_REPLY_RATE_SQL = "WITH " + FACTS_CTE_SQL + r"""
+PARENTS_PART_SQL = r"""
 , refs AS (
   SELECT f.message_key, h.lname, h.pos, unnest(regexp_extract_all(h.value, '<[^<>]*>')) AS ref,
          generate_subscripts(regexp_extract_all(h.value, '<[^<>]*>'), 1) AS k
@@ -554,8 +554,68 @@ SENDER_REPLY_RATE_SQL = "WITH " + FACTS_CTE_SQL + r"""
                   arg_max(ref, (pos, k)) FILTER (WHERE lname = 'references')) AS parent_key
   FROM cands GROUP BY message_key
 )
+"""
+
+SENDER_REPLY_RATE_SQL = "WITH " + FACTS_CTE_SQL + PARENTS_PART_SQL + """
 SELECT f.sender, count(*) AS n_messages,
        count(*) FILTER (WHERE f.message_key IN (SELECT parent_key FROM parents)) AS n_answered,
        count(*) FILTER (WHERE f.message_key IN (SELECT parent_key FROM parents)) / count(*) AS reply_rate
 FROM facts f WHERE f.sender IS NOT NULL GROUP BY f.sender
 """
+
+
+DUMP_TO_MESSAGE_TABLE_SQL = r"""
+WITH l AS (
+  SELECT dump_path, line_no, regexp_replace(line, chr(13) || '$', '') AS line FROM dump_lines
+), m AS (
+  SELECT *, sum(CASE WHEN regexp_matches(line, '^"[a-z]+-[a-z]+/') THEN 1 ELSE 0 END)
+              OVER (PARTITION BY dump_path ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS record_no
+  FROM l
+), r AS (
+  SELECT dump_path, record_no,
+         regexp_replace(string_agg(line, chr(10) ORDER BY line_no), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS record
+  FROM m WHERE record_no > 0 GROUP BY dump_path, record_no
+)
+SELECT dump_path, CAST(record_no AS INTEGER) AS record_no,
+       replace(regexp_extract(record, '^"((?:[^"]|"")*)","((?:[^"]|"")*)"$', 1), '""', '"') AS file,
+       replace(regexp_extract(record, '^"((?:[^"]|"")*)","((?:[^"]|"")*)"$', 2), '""', '"') AS message
+FROM r WHERE regexp_full_match(record, '"(?:[^"]|"")*","(?:[^"]|"")*"')
+"""
+
+THREAD_RECONSTRUCTION_SQL = "WITH RECURSIVE " + MESSAGES_CTE_SQL + r"""
+, links AS (
+  SELECT DISTINCT r.message_key AS a, unnest(regexp_extract_all(h.value, '<[^<>]*>')) AS b
+  FROM rep_rows r JOIN headers h ON h.rid = r.rid AND h.lname IN ('in-reply-to', 'references')
+), edges AS (
+  SELECT a, b FROM links WHERE a <> b AND b IN (SELECT message_key FROM reps)
+  UNION SELECT b, a FROM links WHERE a <> b AND b IN (SELECT message_key FROM reps)
+), reach(node, other) AS (
+  SELECT message_key, message_key FROM reps
+  UNION SELECT e.b, r.other FROM reach r JOIN edges e ON e.a = r.node
+), comp AS (SELECT node, min(other) AS thread_id FROM reach GROUP BY node)
+SELECT node AS message_key, thread_id, count(*) OVER (PARTITION BY thread_id) AS thread_size FROM comp
+"""
+
+THREAD_DEPTH_SQL = "WITH RECURSIVE " + FACTS_CTE_SQL + PARENTS_PART_SQL + """
+, all_parents AS (
+  SELECT f.message_key, p.parent_key FROM facts f LEFT JOIN parents p USING (message_key)
+), tree(id, depth, root) AS (
+  SELECT message_key, 0, message_key FROM all_parents WHERE parent_key IS NULL
+  UNION ALL
+  SELECT a.message_key, t.depth + 1, t.root FROM all_parents a JOIN tree t ON a.parent_key = t.id
+)
+SELECT a.message_key, a.parent_key, CAST(t.depth AS INTEGER) AS depth, t.root AS root_key
+FROM all_parents a LEFT JOIN tree t ON t.id = a.message_key
+"""
+
+CORRESPONDENT_COMPONENTS_SQL = "WITH RECURSIVE " + FACTS_CTE_SQL + """
+, edges AS (
+  SELECT DISTINCT sender AS a, address AS b FROM recips WHERE sender IS NOT NULL AND sender <> address
+  UNION SELECT DISTINCT address, sender FROM recips WHERE sender IS NOT NULL AND sender <> address
+), nodes AS (SELECT DISTINCT a AS node FROM edges)
+, reach(node, other) AS (
+  SELECT node, node FROM nodes
+  UNION SELECT e.b, r.other FROM reach r JOIN edges e ON e.a = r.node
+), comp AS (SELECT node, min(other) AS component FROM reach GROUP BY node)
+SELECT node AS address, component, count(*) OVER (PARTITION BY component) AS size FROM comp
+"""

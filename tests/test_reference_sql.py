@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampType
 
-from mailrake.plans import content, jobs, parsing, threads, timeline, traffic
+from mailrake.plans import content, graphs, jobs, parsing, threads, timeline, traffic
 from mailrake.plans import reference_sql as R
 
 PAIRS = {
@@ -53,6 +53,10 @@ PAIRS = {
     "display_name_resolution": (traffic.display_name_resolution, R.DISPLAY_NAME_RESOLUTION_SQL),
     "sender_sessions": (timeline.sender_sessions, R.SENDER_SESSIONS_SQL),
     "sender_reply_rate": (threads.sender_reply_rate, R.SENDER_REPLY_RATE_SQL),
+    "dump_to_message_table": (jobs.dump_to_message_table, R.DUMP_TO_MESSAGE_TABLE_SQL),
+    "thread_reconstruction": (threads.thread_reconstruction, R.THREAD_RECONSTRUCTION_SQL),
+    "thread_depth": (threads.thread_depth, R.THREAD_DEPTH_SQL),
+    "correspondent_components": (graphs.correspondent_components, R.CORRESPONDENT_COMPONENTS_SQL),
 }
 
 
@@ -69,7 +73,7 @@ def spark_rows(df):
 
 def duck_rows(tables, sql):
     con = duckdb.connect()
-    for t in ["mail_messages", "export_lines", "mailbox_owners"]:
+    for t in ["mail_messages", "export_lines", "mailbox_owners", "dump_lines"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables}/{t}.parquet'")
     rel = con.execute(sql)
     names = [d[0] for d in rel.description]
