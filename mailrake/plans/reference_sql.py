@@ -564,8 +564,8 @@ FROM facts f WHERE f.sender IS NOT NULL GROUP BY f.sender
 """
 
 
-DUMP_TO_MESSAGE_TABLE_SQL = r"""
-WITH l AS (
+DUMP_RECORDS_CTE_SQL = r"""
+l AS (
   SELECT dump_path, line_no, regexp_replace(line, chr(13) || '$', '') AS line FROM dump_lines
 ), m AS (
   SELECT *, sum(CASE WHEN regexp_matches(line, '^"[a-z]+-[a-z]+/') THEN 1 ELSE 0 END)
@@ -576,6 +576,9 @@ WITH l AS (
          regexp_replace(string_agg(line, chr(10) ORDER BY line_no), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS record
   FROM m WHERE record_no > 0 GROUP BY dump_path, record_no
 )
+"""
+
+DUMP_TO_MESSAGE_TABLE_SQL = "WITH " + DUMP_RECORDS_CTE_SQL + r"""
 SELECT dump_path, CAST(record_no AS INTEGER) AS record_no,
        replace(regexp_extract(record, '^"((?:[^"]|"")*)","((?:[^"]|"")*)"$', 1), '""', '"') AS file,
        replace(regexp_extract(record, '^"((?:[^"]|"")*)","((?:[^"]|"")*)"$', 2), '""', '"') AS message
@@ -619,3 +622,37 @@ CORRESPONDENT_COMPONENTS_SQL = "WITH RECURSIVE " + FACTS_CTE_SQL + """
 ), comp AS (SELECT node, min(other) AS component FROM reach GROUP BY node)
 SELECT node AS address, component, count(*) OVER (PARTITION BY component) AS size FROM comp
 """
+
+
+ASSEMBLE_RECORDS_SQL = "WITH " + DUMP_RECORDS_CTE_SQL + """
+SELECT dump_path, CAST(record_no AS INTEGER) AS record_no, record FROM r
+"""
+
+TRIM_RECORDS_SQL = "WITH " + DUMP_RECORDS_CTE_SQL + """
+SELECT dump_path, CAST(record_no AS INTEGER) AS record_no, length(record) AS length, record FROM r
+"""
+
+UNWRAP_DUMP_SQL = DUMP_TO_MESSAGE_TABLE_SQL
+
+DROP_PREAMBLE_SQL = """
+WITH l AS (SELECT dump_path, line_no, regexp_replace(line, chr(13) || '$', '') AS line FROM dump_lines),
+f AS (SELECT dump_path, min(line_no) AS first_line FROM l WHERE regexp_matches(line, '^"[a-z]+-[a-z]+/') GROUP BY dump_path)
+SELECT l.dump_path, l.line_no, l.line FROM l JOIN f USING (dump_path) WHERE l.line_no >= f.first_line
+"""
+
+FIRST_LINE_HEADER_SQL = """
+SELECT export_path, regexp_replace(arg_min(line, line_no), chr(13) || '$', '') AS header FROM export_lines GROUP BY export_path
+"""
+
+DROP_REPEATED_HEADERS_SQL = """
+WITH l AS (SELECT export_path, line_no, regexp_replace(line, chr(13) || '$', '') AS line FROM export_lines),
+h AS (SELECT export_path, arg_min(line, line_no) AS header FROM l GROUP BY export_path)
+SELECT l.export_path, l.line_no, l.line FROM l JOIN h USING (export_path) WHERE l.line <> h.header AND l.line <> ''
+"""
+
+NORMALIZE_EMPTY_FIELDS_SQL = CLEAN_CSV_JOB_SQL
+
+WRITE_CSV_APPEND_SQL = (
+    "SELECT from_list, to_list, cc_list, bcc_list, subject, sent_date FROM (" + CLEAN_CSV_JOB_SQL + ") c "
+    "UNION ALL SELECT from_list, to_list, cc_list, bcc_list, subject, sent_date FROM (" + CLEAN_CSV_JOB_SQL + ") d"
+)

@@ -130,15 +130,18 @@ def unwrap(records: DataFrame, record: str = "record") -> DataFrame:
     return good, bad
 
 
-def read_dump_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_dump_lines(spark: SparkSession, paths: str | list[str], path_column: str = "dump_path") -> DataFrame:
     """Read dump text files as lines with an order key, ready for :func:`records_from_lines`.
 
     Each split of a file is one chunk (``_metadata.file_block_start``); within a split, the
     scan keeps file order, which ``monotonically_increasing_id`` records right at the scan.
+    A file is named by the partition column ``path_column`` when the folder is partitioned
+    by it, else by its storage path.
     """
     df = spark.read.text(paths)
+    name = F.col(path_column) if path_column in df.columns else F.col("_metadata.file_path")
     return df.select(
-        F.col("_metadata.file_path").alias("dump_path"),
+        name.alias("dump_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("seq"),
         F.col("value").alias("line"),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampType
 
-from mailrake.plans import content, graphs, jobs, parsing, threads, timeline, traffic
+from mailrake.plans import content, graphs, jobs, parsing, steps, threads, timeline, traffic
 from mailrake.plans import reference_sql as R
 
 PAIRS = {
@@ -57,6 +57,14 @@ PAIRS = {
     "thread_reconstruction": (threads.thread_reconstruction, R.THREAD_RECONSTRUCTION_SQL),
     "thread_depth": (threads.thread_depth, R.THREAD_DEPTH_SQL),
     "correspondent_components": (graphs.correspondent_components, R.CORRESPONDENT_COMPONENTS_SQL),
+    "assemble_records": (steps.assemble_records, R.ASSEMBLE_RECORDS_SQL),
+    "trim_records": (steps.trim_records, R.TRIM_RECORDS_SQL),
+    "unwrap_dump": (steps.unwrap_dump, R.UNWRAP_DUMP_SQL),
+    "drop_preamble": (steps.drop_preamble, R.DROP_PREAMBLE_SQL),
+    "first_line_header": (steps.first_line_header, R.FIRST_LINE_HEADER_SQL),
+    "drop_repeated_headers": (steps.drop_repeated_headers, R.DROP_REPEATED_HEADERS_SQL),
+    "normalize_empty_fields": (steps.normalize_empty_fields, R.NORMALIZE_EMPTY_FIELDS_SQL),
+    "write_csv_append": (steps.write_csv_append, R.WRITE_CSV_APPEND_SQL),
 }
 
 
