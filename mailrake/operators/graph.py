@@ -9,7 +9,7 @@ convergence statistics per check.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailrake.session import materialize, materialize_observed
@@ -84,34 +84,43 @@ def pagerank(
     the two scalars the next round needs (dangling mass and the largest change), observed
     while the vector is written.
     """
-    node_ids = materialize(nodes.select("id").distinct(), "pr-nodes")
-    n = node_ids.count()
-    if n == 0:
-        return node_ids.select("id", F.lit(0.0).alias("rank"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
+    has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("_has_out"))
+    base = nodes.select("id").distinct().join(has_out, "id", "left").select(
+        "id", F.col("_has_out").isNotNull().alias("has_out")
+    )
+    base, counts = materialize_observed(
+        base, "pr-base", F.count(F.lit(1)).alias("n"), F.sum((~F.col("has_out")).cast("long")).alias("n_dangling")
+    )
+    n = counts["n"]
+    if not n:
+        return base.select("id", F.lit(0.0).alias("rank"))
     norm = (
         edges.join(out_w, "src")
         .select("src", "dst", (F.col("weight") / F.col("_out")).alias("w"))
         .repartition("src")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("_has_out"))
-    base = node_ids.join(has_out, "id", "left").select("id", F.col("_has_out").isNotNull().alias("has_out"))
-    ranks = materialize(base.select("id", "has_out", F.lit(1.0 / n).alias("rank")), "pr")
-    dangling = ranks.filter(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for _ in range(max_iter):
-        contrib = norm.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy(F.col("dst").alias("id")).agg(
+    ranks = base.select("id", "has_out", F.lit(1.0 / n).alias("rank"))
+    dangling = (counts["n_dangling"] or 0) / n
+
+    def step(vec: DataFrame, dang: Column) -> DataFrame:
+        contrib = norm.join(vec.select(F.col("id").alias("src"), "rank"), "src").groupBy(F.col("dst").alias("id")).agg(
             F.sum(F.col("rank") * F.col("w")).alias("_in")
         )
-        teleport = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(contrib, "id", "left").select(
-            "id",
-            "has_out",
-            (F.lit(teleport) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("_prev"),
+        teleport = F.lit((1.0 - damping) / n) + F.lit(damping / n) * dang
+        return vec.join(contrib, "id", "left").select(
+            "id", "has_out", (teleport + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"), "_prev"
         )
+
+    for _ in range(0, max_iter, 2):
+        # Two power iterations per written vector: the dangling mass of the intermediate
+        # vector is a one-row aggregate joined into the plan.
+        first = step(ranks.withColumn("_prev", F.col("rank")), F.lit(dangling))
+        mid_dang = first.agg(F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("_d"))
+        second = step(first.drop("_prev").withColumn("_prev", F.col("rank")).crossJoin(F.broadcast(mid_dang)), F.col("_d"))
         written, stats = materialize_observed(
-            new,
+            second.select("id", "has_out", "rank", "_prev"),
             "pr",
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dang"),
             F.max(F.abs(F.col("rank") - F.col("_prev"))).alias("delta"),
