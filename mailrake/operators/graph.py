@@ -2,7 +2,7 @@
 
 Each iteration is a few joins and aggregations; every few iterations the state is written
 to the shared checkpoint folder (``spark.checkpoint.dir``) and read back, which cuts the
-lineage and lets a job survive lost executors. The driver only ever sees one small row of
+lineage and lets a job survive lost executors. Spark's driver only ever sees one small row of
 convergence statistics per check.
 """
 
