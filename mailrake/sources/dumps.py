@@ -57,8 +57,12 @@ def records_from_lines(
     within a file; ``chunk`` groups lines into bounded, ordered slices of a file (default:
     ``order`` divided by ``chunk_lines``), so no task ever holds more than one slice.
 
-    The chunk table (one row per slice) is joined back without a forced broadcast: adaptive
-    execution sees its real size after the aggregation and broadcasts it when small.
+    Lines are shuffled once, by slice. Record numbers are a running count of start lines
+    inside the slice plus the number of starts in earlier slices (a prefix sum over the small
+    one-row-per-slice table, which adaptive execution broadcasts). Records that start and
+    end inside a slice are assembled where they are; only the pieces that may cross a slice
+    boundary (the last record of each slice, and lines before a slice's first start) are
+    shuffled again to be joined with their other pieces.
     """
     chunk = chunk if chunk is not None else F.floor(F.col(order) / F.lit(chunk_lines))
     base = lines.select(
@@ -70,21 +74,38 @@ def records_from_lines(
 
     per_chunk = base.groupBy("_path", "_chunk").agg(F.sum("_start").alias("_n"))
     before = Window.partitionBy("_path").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_chunk.select("_path", "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    offsets = per_chunk.select(
+        "_path", "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"), "_n"
+    )
 
     running = Window.partitionBy("_path", "_chunk").orderBy("_order").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = base.join(offsets, ["_path", "_chunk"]).withColumn(
-        "_rec", F.col("_offset") + F.sum("_start").over(running)
+    numbered = (
+        base.repartition("_path", "_chunk")
+        .join(offsets, ["_path", "_chunk"])
+        .withColumn("_rec", F.col("_offset") + F.sum("_start").over(running))
     )
-    grouped = (
+    pieces = (
         numbered.filter(F.col("_rec") > 0)
+        .groupBy("_path", "_chunk", "_rec")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("_order", "_line"))).alias("_lines"),
+            F.max("_start").alias("_has_start"),
+            F.max(F.col("_offset") + F.col("_n")).alias("_last_in_chunk"),
+        )
+        .withColumn("_text", F.array_join(F.transform("_lines", lambda x: x["_line"]), "\n"))
+    )
+    whole = (F.col("_has_start") == 1) & (F.col("_rec") < F.col("_last_in_chunk"))
+    complete = pieces.filter(whole).select("_path", "_rec", "_text")
+    joined = (
+        pieces.filter(~whole)
         .groupBy("_path", "_rec")
-        .agg(F.sort_array(F.collect_list(F.struct("_chunk", "_order", "_line"))).alias("_lines"))
+        .agg(F.sort_array(F.collect_list(F.struct("_chunk", "_text"))).alias("_parts"))
+        .select("_path", "_rec", F.array_join(F.transform("_parts", lambda x: x["_text"]), "\n").alias("_text"))
     )
-    return grouped.select(
+    return complete.union(joined).select(
         F.col("_path").alias(path),
         F.col("_rec").cast("int").alias("record_no"),
-        trim_record(F.array_join(F.transform("_lines", lambda x: x["_line"]), "\n")).alias("record"),
+        trim_record(F.col("_text")).alias("record"),
     )
 
 
