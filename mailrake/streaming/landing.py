@@ -30,12 +30,15 @@ def single_file_glob(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
+# Files per micro-batch unless the caller chooses: keeps each batch bounded on a busy folder.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
+
 def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing folder (or glob) as a stream of deliveries."""
-    reader = spark.readStream.schema(LANDING_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing)
+    """The landing folder (or glob) as a stream of deliveries, at most ``max_files_per_trigger``
+    files per micro-batch."""
+    files = max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER
+    return spark.readStream.schema(LANDING_SCHEMA).option("maxFilesPerTrigger", files).parquet(landing)
 
 
 def batch_path(root: str, batch_id: int) -> str:
