@@ -656,3 +656,65 @@ WRITE_CSV_APPEND_SQL = (
     "SELECT from_list, to_list, cc_list, bcc_list, subject, sent_date FROM (" + CLEAN_CSV_JOB_SQL + ") c "
     "UNION ALL SELECT from_list, to_list, cc_list, bcc_list, subject, sent_date FROM (" + CLEAN_CSV_JOB_SQL + ") d"
 )
+
+# Records of each landed file: lines split at \n without a trailing \r, then grouped as in dumps.
+_LANDING_RECORDS_SQL = r"""
+deliveries AS (
+  SELECT row_number() OVER () AS did, path, arrived_at, content
+  FROM (SELECT DISTINCT path, arrived_at, content FROM landing_files)
+), dl AS (
+  SELECT did, unnest(string_split(content, chr(10))) AS line, generate_subscripts(string_split(content, chr(10)), 1) AS idx
+  FROM deliveries
+), dl2 AS (
+  SELECT did, idx, regexp_replace(line, chr(13) || '$', '') AS line FROM dl
+), dm AS (
+  SELECT *, sum(CASE WHEN regexp_matches(line, '^"[a-z]+-[a-z]+/') THEN 1 ELSE 0 END)
+              OVER (PARTITION BY did ORDER BY idx ROWS UNBOUNDED PRECEDING) AS record_no
+  FROM dl2
+), drec AS (
+  SELECT did, record_no,
+         regexp_replace(string_agg(line, chr(10) ORDER BY idx), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS record
+  FROM dm WHERE record_no > 0 GROUP BY did, record_no
+), landing_good AS (
+  SELECT row_number() OVER () AS rid, did, record_no,
+         replace(regexp_extract(record, '^"((?:[^"]|"")*)","((?:[^"]|"")*)"$', 1), '""', '"') AS file,
+         replace(regexp_extract(record, '^"((?:[^"]|"")*)","((?:[^"]|"")*)"$', 2), '""', '"') AS message
+  FROM drec WHERE regexp_full_match(record, '"(?:[^"]|"")*","(?:[^"]|"")*"')
+),
+"""
+
+LANDING_CTE_SQL = _LANDING_RECORDS_SQL + HEADERS_CTE_SQL.replace(
+    "SELECT row_number() OVER () AS rid, file, message FROM mail_messages",
+    "SELECT rid, file, message FROM landing_good",
+)
+
+VALIDATE_DUMP_FILES_SQL = "WITH " + LANDING_CTE_SQL + """
+, per_file AS (
+  SELECT d.path, d.content,
+         (SELECT count(*) FROM drec r WHERE r.did = d.did) AS n_records,
+         (SELECT count(*) FROM landing_good g WHERE g.did = d.did) AS n_good,
+         (SELECT count(*) FROM landing_good g JOIN errors e USING (rid) WHERE g.did = d.did AND e.parse_error) AS n_errors,
+         coalesce((SELECT arg_min(l.line, l.idx) FROM dl2 l WHERE l.did = d.did AND l.line <> '' AND NOT starts_with(l.line, '#'))
+                  = '"file","message"', false) AS has_header,
+         strpos(d.content, chr(13) || chr(10)) > 0 AS crlf
+  FROM deliveries d
+), distinct_files AS (
+  SELECT DISTINCT path, content, has_header, n_records, n_records - n_good AS n_bad, n_errors, crlf FROM per_file
+)
+SELECT path, has_header, n_records, n_bad, n_errors, crlf,
+       has_header AND n_records > 0 AND n_bad = 0 AS valid
+FROM distinct_files
+"""
+
+LATE_FILE_REPORT_SQL = "WITH " + LANDING_CTE_SQL + """
+, newest AS (
+  SELECT g.did, max(t.sent_at) AS newest_sent FROM landing_good g JOIN sent t USING (rid) GROUP BY g.did
+), per_delivery AS (
+  SELECT DISTINCT d.path, timezone('UTC', d.arrived_at) AS arrived_at, n.newest_sent
+  FROM deliveries d JOIN newest n USING (did)
+)
+SELECT path, arrived_at, newest_sent,
+       CAST(floor((epoch_us(arrived_at) - epoch_us(newest_sent)) / 3600000000) AS BIGINT) AS delay_hours
+FROM per_delivery
+WHERE newest_sent IS NOT NULL AND epoch_us(arrived_at) - epoch_us(newest_sent) > CAST(604800000000 AS BIGINT)
+"""

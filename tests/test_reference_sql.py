@@ -1,5 +1,6 @@
 """Spark reports against their DuckDB reference SQL over the sample tables."""
 
+import datetime
 import os
 
 import duckdb
@@ -65,6 +66,8 @@ PAIRS = {
     "drop_repeated_headers": (steps.drop_repeated_headers, R.DROP_REPEATED_HEADERS_SQL),
     "normalize_empty_fields": (steps.normalize_empty_fields, R.NORMALIZE_EMPTY_FIELDS_SQL),
     "write_csv_append": (steps.write_csv_append, R.WRITE_CSV_APPEND_SQL),
+    "validate_dump_files": (jobs.validate_dump_files, R.VALIDATE_DUMP_FILES_SQL),
+    "late_file_report": (jobs.late_file_report, R.LATE_FILE_REPORT_SQL),
 }
 
 
@@ -74,21 +77,37 @@ def norm(v):
     return v
 
 
+def spark_col(f):
+    if isinstance(f.dataType, TimestampType):
+        return F.date_format(F.col(f.name), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias(f.name)
+    if isinstance(f.dataType, DateType):
+        return F.col(f.name).cast("string").alias(f.name)
+    return F.col(f.name)
+
+
+def duck_value(x):
+    if isinstance(x, datetime.datetime):
+        return x.replace(tzinfo=None).strftime("%Y-%m-%d %H:%M:%S.%f")
+    if isinstance(x, datetime.date):
+        return x.isoformat()
+    return x
+
+
 def spark_rows(df):
-    cols = [F.col(f.name).cast("string").alias(f.name) if isinstance(f.dataType, (DateType, TimestampType)) else F.col(f.name) for f in df.schema]
+    cols = [spark_col(f) for f in df.schema]
     return sorted((tuple(norm(x) for x in r) for r in df.select(*cols).collect()), key=repr)
 
 
 def duck_rows(tables, sql):
     con = duckdb.connect()
-    for t in ["mail_messages", "export_lines", "mailbox_owners", "dump_lines"]:
+    for t in ["mail_messages", "export_lines", "mailbox_owners", "dump_lines", "landing_files"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables}/{t}.parquet'")
     rel = con.execute(sql)
     names = [d[0] for d in rel.description]
     rows = rel.fetchall()
     out = []
     for r in rows:
-        out.append(tuple(norm(str(x) if hasattr(x, "isoformat") and not isinstance(x, str) else x) for x in r))
+        out.append(tuple(norm(duck_value(x)) for x in r))
     return names, sorted(out, key=repr)
 
 
