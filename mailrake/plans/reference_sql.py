@@ -718,3 +718,109 @@ SELECT path, arrived_at, newest_sent,
 FROM per_delivery
 WHERE newest_sent IS NOT NULL AND epoch_us(arrived_at) - epoch_us(newest_sent) > CAST(604800000000 AS BIGINT)
 """
+
+MERGE_CSV_EXPORT_SQL = (
+    "SELECT from_list, to_list, cc_list, bcc_list, subject, sent_date FROM (" + CLEAN_CSV_JOB_SQL + ") c"
+)
+
+BLANK_ON_ERROR_SQL = "WITH " + HEADERS_CTE_SQL + """
+SELECT file, '' AS from_list, '' AS to_list, '' AS cc_list, '' AS bcc_list, '' AS subject, '' AS sent_date,
+       true AS parse_error
+FROM keyed WHERE parse_error
+"""
+
+# Rendered lists without error blanking: address items of every row, parse errors included.
+FORMAT_ADDRESS_LIST_SQL = "WITH " + ADDRESSES_CTE_SQL.replace(
+    "FROM headers h JOIN errors e USING (rid)\n  WHERE NOT e.parse_error AND h.lname",
+    "FROM headers h JOIN errors e USING (rid)\n  WHERE h.lname",
+) + """
+, lists AS (SELECT rid, lname, string_agg(rendered, '; ' ORDER BY pos) AS l FROM addresses GROUP BY rid, lname)
+SELECT s.file,
+       coalesce(max(l) FILTER (WHERE lname = 'from'), '') AS from_rendered,
+       coalesce(max(l) FILTER (WHERE lname = 'sender'), '') AS sender_rendered,
+       coalesce(max(l) FILTER (WHERE lname = 'to'), '') AS to_rendered,
+       coalesce(max(l) FILTER (WHERE lname = 'cc'), '') AS cc_rendered,
+       coalesce(max(l) FILTER (WHERE lname = 'bcc'), '') AS bcc_rendered
+FROM src s LEFT JOIN lists USING (rid) GROUP BY s.rid, s.file
+"""
+
+FORMAT_SENT_DATE_SQL = "WITH " + HEADERS_CTE_SQL + """
+SELECT s.file, t.sent_at, coalesce(strftime(t.sent_at, '%a %b %d %H:%M:%S UTC %Y'), '') AS sent_date
+FROM src s JOIN sent t USING (rid)
+"""
+
+SPLIT_CSV_FIELDS_SQL = r"""
+WITH l AS (
+  SELECT export_path, line_no, regexp_replace(line, chr(13) || '$', '') AS line FROM export_lines
+), h AS (
+  SELECT export_path, arg_min(line, line_no) AS header FROM l GROUP BY export_path
+), d AS (
+  SELECT l.export_path, l.line_no,
+         regexp_extract_all(l.line, '(?:^|,)("(?:[^"\\]|\\.)*(?:"[^,]*)?|[^,]*)', 1) AS raw
+  FROM l JOIN h USING (export_path) WHERE l.line <> h.header AND l.line <> ''
+)
+SELECT export_path, line_no,
+       list_transform(raw, lambda x: CASE WHEN starts_with(x, '"')
+           THEN regexp_replace(regexp_extract(x, '^"((?:[^"\\]|\\.)*)', 1), '\\(["\\])', '\1', 'g')
+           ELSE x END) AS fields,
+       len(raw) AS n_fields
+FROM d
+"""
+
+STREAM_DEDUP_REDELIVERIES_SQL = """
+SELECT path, timezone('UTC', min(arrived_at)) AS first_arrival, count(*) AS n_deliveries,
+       count(DISTINCT content) > 1 AS changed
+FROM landing_files GROUP BY path
+"""
+
+# The landing CTE restricted to the earliest delivery of each path (ties: smallest content).
+FIRST_DELIVERY_CTE_SQL = LANDING_CTE_SQL.replace(
+    "FROM (SELECT DISTINCT path, arrived_at, content FROM landing_files)",
+    "FROM (SELECT DISTINCT ON (path) path, arrived_at, content FROM landing_files ORDER BY path, arrived_at, content)",
+) + ADDRESS_PART_SQL + """
+, counted AS (
+  SELECT g.rid, g.did, g.record_no, d.path, timezone('UTC', d.arrived_at) AS arrived_at,
+         (SELECT lower(trim(arg_min(a.address, a.pos), ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)))
+          FROM addresses a WHERE a.rid = g.rid
+            AND a.lname = CASE WHEN EXISTS (SELECT 1 FROM addresses b WHERE b.rid = g.rid AND b.lname = 'from')
+                               THEN 'from' ELSE 'sender' END) AS sender
+  FROM landing_good g JOIN deliveries d USING (did) JOIN errors e USING (rid)
+  WHERE NOT e.parse_error
+)
+"""
+
+STREAM_SENDER_COUNTS_SQL = "WITH " + FIRST_DELIVERY_CTE_SQL + """
+SELECT sender, count(*) AS n_records, max(arrived_at) AS last_arrival FROM counted WHERE sender IS NOT NULL GROUP BY sender
+"""
+
+STREAM_NEW_CORRESPONDENTS_SQL = "WITH " + FIRST_DELIVERY_CTE_SQL + """
+, pairs AS (
+  SELECT c.sender, lower(trim(a.address, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))) AS recipient,
+         c.arrived_at, c.path
+  FROM counted c JOIN addresses a ON a.rid = c.rid AND a.lname IN ('to', 'cc', 'bcc')
+  WHERE c.sender IS NOT NULL
+)
+SELECT sender, recipient, min(arrived_at) AS first_arrival, arg_min(path, (arrived_at, path)) AS first_path
+FROM pairs GROUP BY sender, recipient
+"""
+
+STREAM_DEDUP_MESSAGES_SQL = "WITH " + FIRST_DELIVERY_CTE_SQL + """
+, keyed_records AS (
+  SELECT coalesce(trim((SELECT arg_min(h.value, h.pos) FROM headers h WHERE h.rid = c.rid AND h.lname = 'message-id'),
+                       ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)),
+                  c.path || ':' || CAST(c.record_no AS VARCHAR)) AS message_key,
+         c.arrived_at, c.path, CAST(c.record_no AS INTEGER) AS record_no
+  FROM counted c
+)
+SELECT message_key, min(arrived_at) AS first_arrival,
+       arg_min(path, (arrived_at, path, record_no)) AS first_path,
+       arg_min(record_no, (arrived_at, path, record_no)) AS first_record_no,
+       count(*) AS n_seen
+FROM keyed_records GROUP BY message_key
+"""
+
+STREAM_MAILBOX_ARRIVALS_SQL = "WITH " + FIRST_DELIVERY_CTE_SQL + """
+SELECT split_part(d.path, '/', 2) AS mailbox, date_trunc('hour', timezone('UTC', d.arrived_at)) AS window_start,
+       count(*) AS n_files, sum((SELECT count(*) FROM drec r WHERE r.did = d.did)) AS n_records
+FROM deliveries d GROUP BY ALL
+"""

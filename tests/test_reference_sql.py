@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampType
 
 from mailrake.plans import content, graphs, jobs, parsing, steps, threads, timeline, traffic
+from mailrake.streaming import jobs as streaming
 from mailrake.plans import reference_sql as R
 
 PAIRS = {
@@ -68,12 +69,24 @@ PAIRS = {
     "write_csv_append": (steps.write_csv_append, R.WRITE_CSV_APPEND_SQL),
     "validate_dump_files": (jobs.validate_dump_files, R.VALIDATE_DUMP_FILES_SQL),
     "late_file_report": (jobs.late_file_report, R.LATE_FILE_REPORT_SQL),
+    "merge_csv_export": (jobs.merge_csv_export, R.MERGE_CSV_EXPORT_SQL),
+    "blank_on_error": (steps.blank_on_error, R.BLANK_ON_ERROR_SQL),
+    "format_address_list": (steps.format_address_list, R.FORMAT_ADDRESS_LIST_SQL),
+    "format_sent_date": (steps.format_sent_date, R.FORMAT_SENT_DATE_SQL),
+    "split_csv_fields": (steps.split_csv_fields_step, R.SPLIT_CSV_FIELDS_SQL),
+    "stream_dedup_redeliveries": (streaming.stream_dedup_redeliveries, R.STREAM_DEDUP_REDELIVERIES_SQL),
+    "stream_sender_counts": (streaming.stream_sender_counts, R.STREAM_SENDER_COUNTS_SQL),
+    "stream_new_correspondents": (streaming.stream_new_correspondents, R.STREAM_NEW_CORRESPONDENTS_SQL),
+    "stream_dedup_messages": (streaming.stream_dedup_messages, R.STREAM_DEDUP_MESSAGES_SQL),
+    "stream_mailbox_arrivals": (streaming.stream_mailbox_arrivals, R.STREAM_MAILBOX_ARRIVALS_SQL),
 }
 
 
 def norm(v):
     if isinstance(v, float):
         return round(v, 9)
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 
