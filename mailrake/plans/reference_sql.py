@@ -824,3 +824,215 @@ SELECT split_part(d.path, '/', 2) AS mailbox, date_trunc('hour', timezone('UTC',
        count(*) AS n_files, sum((SELECT count(*) FROM drec r WHERE r.did = d.did)) AS n_records
 FROM deliveries d GROUP BY ALL
 """
+
+# Decoded first Subject of each raw row. Encoded words in UTF-8, ISO-8859-1 or US-ASCII are
+# decoded; other charsets, bad base64 and bad bytes keep the word as written. White space
+# between two adjacent encoded words is dropped.
+SUBJECTS_PART_SQL = r"""
+, subj_raw AS (
+  SELECT s.rid, (SELECT arg_min(h.value, h.pos) FROM headers h WHERE h.rid = s.rid AND h.lname = 'subject') AS raw
+  FROM src s
+), subj_tok AS (
+  SELECT rid, raw, regexp_extract_all(raw, '=\?[^?\s]+\?[BbQq]\?[^?\s]*\?=|\s+|[^=\s]+|=') AS toks
+  FROM subj_raw WHERE raw IS NOT NULL
+), subj_words AS (
+  SELECT rid, raw, toks,
+         list_transform(toks, lambda t: regexp_full_match(t, '=\?[^?\s]+\?[BbQq]\?[^?\s]*\?=')) AS is_word
+  FROM subj_tok
+), subj_hex AS (
+  SELECT rid, raw, toks, is_word,
+         list_transform(toks, lambda t:
+           CASE WHEN NOT regexp_full_match(t, '=\?[^?\s]+\?[BbQq]\?[^?\s]*\?=') THEN NULL
+                WHEN upper(regexp_extract(t, '\?([BbQq])\?[^?\s]*\?=$', 1)) = 'B'
+                  THEN try(hex(from_base64(regexp_extract(t, '\?[BbQq]\?([^?\s]*)\?=$', 1))))
+                WHEN strpos(regexp_replace(regexp_extract(t, '\?[BbQq]\?([^?\s]*)\?=$', 1), '=[0-9A-Fa-f]{2}', '', 'g'), '=') > 0
+                  OR regexp_matches(regexp_extract(t, '\?[BbQq]\?([^?\s]*)\?=$', 1), '[^\x00-\x7F]') THEN NULL
+                ELSE array_to_string(list_transform(regexp_extract_all(regexp_extract(t, '\?[BbQq]\?([^?\s]*)\?=$', 1), '=[0-9A-Fa-f]{2}|.'),
+                       lambda x: CASE WHEN length(x) = 3 THEN upper(substr(x, 2)) WHEN x = '_' THEN '20' ELSE hex(x) END), '')
+           END) AS hexes
+  FROM subj_words
+), subj_dec AS (
+  SELECT rid, raw, toks, is_word,
+         list_transform(list_zip(toks, hexes), lambda p:
+           CASE WHEN p[2] IS NULL THEN NULL
+                WHEN lower(regexp_extract(p[1], '^=\?([^?\s]+)\?', 1)) IN ('utf-8', 'utf8', 'utf_8')
+                  THEN try(decode(unhex(p[2])))
+                WHEN lower(regexp_extract(p[1], '^=\?([^?\s]+)\?', 1)) IN ('iso-8859-1', 'iso8859-1', 'iso_8859-1', 'latin-1', 'latin1', 'l1')
+                  OR (lower(regexp_extract(p[1], '^=\?([^?\s]+)\?', 1)) IN ('us-ascii', 'ascii')
+                      AND NOT regexp_matches(p[2], '(?:^(?:..)*)[89A-F].'))
+                  THEN array_to_string(list_transform(regexp_extract_all(p[2], '..'),
+                         lambda b: chr(CAST((strpos('0123456789ABCDEF', b[1]) - 1) * 16 + strpos('0123456789ABCDEF', b[2]) - 1 AS INTEGER))), '')
+           END) AS decoded
+  FROM subj_hex
+), subjects AS (
+  SELECT rid,
+         array_to_string(list_transform(list_zip(toks, decoded, is_word, generate_series(1, len(toks))), lambda z:
+           CASE WHEN z[3] THEN coalesce(z[2], z[1])
+                WHEN regexp_full_match(z[1], '\s+') AND z[4] > 1 AND z[4] < len(toks)
+                     AND is_word[z[4] - 1] AND is_word[z[4] + 1] THEN ''
+                ELSE z[1] END), '') AS subject
+  FROM subj_dec
+)
+"""
+
+EXTRACT_SUBJECT_SQL = "WITH " + HEADERS_CTE_SQL + SUBJECTS_PART_SQL + """
+SELECT s.file, j.subject FROM src s LEFT JOIN subjects j USING (rid)
+"""
+
+# The fixed e-mail row of every raw row.
+EMAILS_PART_SQL = SUBJECTS_PART_SQL + """
+, lists AS (SELECT rid, lname, string_agg(rendered, '; ' ORDER BY pos) AS l FROM addresses GROUP BY rid, lname)
+, emails AS (
+  SELECT s.rid, s.file, e.parse_error,
+         CASE WHEN e.parse_error THEN '' ELSE coalesce(
+              (SELECT l FROM lists x WHERE x.rid = s.rid AND x.lname = 'from'),
+              (SELECT l FROM lists x WHERE x.rid = s.rid AND x.lname = 'sender'), '') END AS from_list,
+         CASE WHEN e.parse_error THEN '' ELSE coalesce((SELECT l FROM lists x WHERE x.rid = s.rid AND x.lname = 'to'), '') END AS to_list,
+         CASE WHEN e.parse_error THEN '' ELSE coalesce((SELECT l FROM lists x WHERE x.rid = s.rid AND x.lname = 'cc'), '') END AS cc_list,
+         CASE WHEN e.parse_error THEN '' ELSE coalesce((SELECT l FROM lists x WHERE x.rid = s.rid AND x.lname = 'bcc'), '') END AS bcc_list,
+         CASE WHEN e.parse_error THEN '' ELSE coalesce(j.subject, '') END AS subject,
+         CASE WHEN e.parse_error THEN '' ELSE coalesce(strftime(t.sent_at, '%a %b %d %H:%M:%S UTC %Y'), '') END AS sent_date,
+         t.sent_at
+  FROM src s JOIN errors e USING (rid) JOIN sent t USING (rid) LEFT JOIN subjects j USING (rid)
+)
+"""
+
+EXTRACT_EMAILS_SQL = "WITH " + ADDRESSES_CTE_SQL + EMAILS_PART_SQL + """
+SELECT file, from_list, to_list, cc_list, bcc_list, subject, sent_date, parse_error FROM emails
+"""
+
+EXPORT_PARTITIONED_BY_MONTH_SQL = "WITH " + ADDRESSES_CTE_SQL + EMAILS_PART_SQL + """
+SELECT file, from_list, to_list, cc_list, bcc_list, subject, sent_date, parse_error, sent_at,
+       coalesce(strftime(sent_at, '%Y-%m'), '__none__') AS month
+FROM emails
+"""
+
+# Messages with decoded subjects and the normalised subject key and prefix profile.
+SUBJECT_FACTS_CTE_SQL = FACTS_CTE_SQL + SUBJECTS_PART_SQL + r"""
+, msubj AS (
+  SELECT f.message_key, f.rid, f.sender, f.sent_at, j.subject,
+         regexp_extract(j.subject, '(?i)^(?:\s*(?:re|fwd|fw) *:\s*)+', 0) AS run
+  FROM facts f LEFT JOIN subjects j USING (rid)
+), mkeys AS (
+  SELECT *, lower(regexp_replace(regexp_replace(substr(subject, length(run) + 1), '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) AS subject_key,
+         len(regexp_extract_all(run, '(?i)(?:re|fwd|fw) *:')) AS depth,
+         lower(regexp_extract(run, '(?i)^\s*(re|fwd|fw) *:', 1)) AS first_prefix
+  FROM msubj
+)
+"""
+
+SUBJECT_PREFIX_STATS_SQL = "WITH " + SUBJECT_FACTS_CTE_SQL + """
+SELECT CASE WHEN subject IS NULL THEN 'missing' WHEN depth = 0 THEN 'none' ELSE first_prefix END AS kind,
+       CAST(CASE WHEN subject IS NULL THEN 0 ELSE depth END AS INTEGER) AS depth, count(*) AS n_messages
+FROM mkeys GROUP BY ALL
+"""
+
+SUBJECT_THREADS_SQL = "WITH " + SUBJECT_FACTS_CTE_SQL + """
+SELECT subject_key, count(*) AS n_messages, count(DISTINCT sender) AS n_senders,
+       min(sent_at) AS first_sent, max(sent_at) AS last_sent
+FROM mkeys WHERE subject_key IS NOT NULL AND subject_key <> '' GROUP BY subject_key
+"""
+
+SUBJECT_SEARCH_SQL = "WITH " + SUBJECT_FACTS_CTE_SQL + r"""
+, b AS (
+  SELECT m.message_key, m.subject,
+         CASE WHEN strpos(chr(10) || n.t, chr(10) || chr(10)) > 0
+              THEN substr(n.t, strpos(chr(10) || n.t, chr(10) || chr(10)) + 1) END AS body
+  FROM mkeys m JOIN norm n USING (rid)
+), s AS (
+  SELECT message_key,
+         coalesce(list_contains(regexp_extract_all(lower(subject), '[\p{L}\p{Nd}]+'), 'contract'), false) AS in_subject,
+         coalesce(len(list_filter(regexp_extract_all(lower(body), '[\p{L}\p{Nd}]+'), lambda w: w = 'contract')), 0) AS n_body
+  FROM b
+)
+SELECT message_key, in_subject, n_body > 0 AS in_body, n_body FROM s WHERE in_subject OR n_body > 0
+"""
+
+BROADCAST_MESSAGES_SQL = "WITH " + SUBJECT_FACTS_CTE_SQL + """
+, n AS (SELECT message_key, count(DISTINCT address) AS n_recipients FROM recips GROUP BY message_key)
+SELECT m.message_key, m.sender, n.n_recipients, m.subject
+FROM mkeys m JOIN n USING (message_key) WHERE n.n_recipients >= 10
+"""
+
+PARSE_DUMP_JOB_SQL = "WITH " + DUMP_RECORDS_CTE_SQL + r""",
+dump_good AS (
+  SELECT row_number() OVER () AS rid, dump_path, CAST(record_no AS INTEGER) AS record_no,
+         replace(regexp_extract(record, '^"((?:[^"]|"")*)","((?:[^"]|"")*)"$', 1), '""', '"') AS file,
+         replace(regexp_extract(record, '^"((?:[^"]|"")*)","((?:[^"]|"")*)"$', 2), '""', '"') AS message
+  FROM r WHERE regexp_full_match(record, '"(?:[^"]|"")*","(?:[^"]|"")*"')
+),
+""" + HEADERS_CTE_SQL.replace(
+    "SELECT row_number() OVER () AS rid, file, message FROM mail_messages",
+    "SELECT rid, file, message FROM dump_good",
+) + ADDRESS_PART_SQL + EMAILS_PART_SQL + """
+SELECT g.dump_path, g.record_no, g.file, e.from_list, e.to_list, e.cc_list, e.bcc_list, e.subject, e.sent_date, e.parse_error
+FROM emails e JOIN dump_good g USING (rid)
+"""
+
+INCREMENTAL_INGEST_SQL = "WITH " + FIRST_DELIVERY_CTE_SQL + EMAILS_PART_SQL + """
+SELECT d.path, CAST(g.record_no AS INTEGER) AS record_no, g.file, e.from_list, e.to_list, e.cc_list, e.bcc_list,
+       e.subject, e.sent_date, e.parse_error
+FROM emails e JOIN landing_good g USING (rid) JOIN deliveries d USING (did)
+"""
+
+UPSERT_MESSAGE_TABLE_SQL = "WITH " + LANDING_CTE_SQL + ADDRESS_PART_SQL + EMAILS_PART_SQL + """
+, candidates AS (
+  SELECT trim((SELECT arg_min(h.value, h.pos) FROM headers h WHERE h.rid = e.rid AND h.lname = 'message-id'),
+              ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS message_id,
+         g.file, e.from_list, e.to_list, e.cc_list, e.bcc_list, e.subject, e.sent_date,
+         timezone('UTC', d.arrived_at) AS arrived_at, d.path, g.record_no
+  FROM emails e JOIN landing_good g USING (rid) JOIN deliveries d USING (did)
+  WHERE NOT e.parse_error
+)
+SELECT message_id,
+       arg_max(file, (arrived_at, path, record_no)) AS file,
+       arg_max(from_list, (arrived_at, path, record_no)) AS from_list,
+       arg_max(to_list, (arrived_at, path, record_no)) AS to_list,
+       arg_max(cc_list, (arrived_at, path, record_no)) AS cc_list,
+       arg_max(bcc_list, (arrived_at, path, record_no)) AS bcc_list,
+       arg_max(subject, (arrived_at, path, record_no)) AS subject,
+       arg_max(sent_date, (arrived_at, path, record_no)) AS sent_date,
+       max(arrived_at) AS arrived_at
+FROM candidates WHERE message_id IS NOT NULL GROUP BY message_id
+"""
+
+APPROX_TOP_RECIPIENTS_SQL = "WITH " + FACTS_CTE_SQL + """
+SELECT address, CAST(count(DISTINCT message_key) AS DOUBLE) AS n_est
+FROM recips GROUP BY address ORDER BY n_est DESC, address LIMIT 20
+"""
+
+# Phones are three digits, '-', four digits not touching other digits. RE2 has no
+# look-around, so the digit boundary is matched as a character and kept; a second pass
+# catches phones whose leading boundary the first pass consumed.
+REDACT_BODIES_SQL = "WITH " + BODIES_CTE_SQL + r"""
+, e AS (
+  SELECT message_key, body,
+         regexp_replace(body, '[A-Za-z0-9._%+\-]+@(?:[A-Za-z0-9\-]+\.)+[A-Za-z]{2,}', '[email]', 'g') AS b1,
+         len(regexp_extract_all(body, '[A-Za-z0-9._%+\-]+@(?:[A-Za-z0-9\-]+\.)+[A-Za-z]{2,}')) AS n1
+  FROM bodies WHERE body IS NOT NULL
+), p AS (
+  SELECT message_key, b1, n1,
+         regexp_replace(regexp_replace(b1, '(^|[^0-9])[0-9]{3}-[0-9]{4}($|[^0-9])', '\1[phone]\2', 'g'),
+                        '(^|[^0-9])[0-9]{3}-[0-9]{4}($|[^0-9])', '\1[phone]\2', 'g') AS b2
+  FROM e
+)
+SELECT message_key, b2 AS body, n1 + (length(b1) - length(b2)) AS n_redacted FROM p
+"""
+
+NEAR_DUPLICATE_BODIES_SQL = "WITH " + BODIES_CTE_SQL + r"""
+, w AS (SELECT message_key, regexp_extract_all(lower(body), '[\p{L}\p{Nd}]+') AS words FROM bodies)
+, sh AS (
+  SELECT message_key,
+         list_distinct(CASE WHEN len(words) >= 5
+              THEN list_transform(generate_series(1, len(words) - 4), lambda i: array_to_string(words[i:i + 4], ' '))
+              ELSE [array_to_string(words, ' ')] END) AS s
+  FROM w WHERE len(words) > 0
+), flat AS (SELECT message_key, unnest(s) AS g FROM sh)
+, cand AS (
+  SELECT DISTINCT x.message_key AS a, y.message_key AS b FROM flat x JOIN flat y ON x.g = y.g AND x.message_key < y.message_key
+)
+SELECT c.a, c.b,
+       len(list_intersect(p.s, q.s)) / (len(p.s) + len(q.s) - len(list_intersect(p.s, q.s))) AS jaccard
+FROM cand c JOIN sh p ON p.message_key = c.a JOIN sh q ON q.message_key = c.b
+WHERE len(list_intersect(p.s, q.s)) / (len(p.s) + len(q.s) - len(list_intersect(p.s, q.s))) >= 0.7
+"""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampType
 
-from mailrake.plans import content, graphs, jobs, parsing, steps, threads, timeline, traffic
+from mailrake.plans import approx, content, graphs, jobs, parsing, steps, threads, timeline, traffic
 from mailrake.streaming import jobs as streaming
 from mailrake.plans import reference_sql as R
 
@@ -79,6 +79,19 @@ PAIRS = {
     "stream_new_correspondents": (streaming.stream_new_correspondents, R.STREAM_NEW_CORRESPONDENTS_SQL),
     "stream_dedup_messages": (streaming.stream_dedup_messages, R.STREAM_DEDUP_MESSAGES_SQL),
     "stream_mailbox_arrivals": (streaming.stream_mailbox_arrivals, R.STREAM_MAILBOX_ARRIVALS_SQL),
+    "extract_subject": (parsing.extract_subject, R.EXTRACT_SUBJECT_SQL),
+    "extract_emails": (parsing.extract_emails, R.EXTRACT_EMAILS_SQL),
+    "export_partitioned_by_month": (jobs.export_partitioned_by_month, R.EXPORT_PARTITIONED_BY_MONTH_SQL),
+    "subject_prefix_stats": (threads.subject_prefix_stats, R.SUBJECT_PREFIX_STATS_SQL),
+    "subject_threads": (threads.subject_threads, R.SUBJECT_THREADS_SQL),
+    "subject_search": (content.subject_search, R.SUBJECT_SEARCH_SQL),
+    "broadcast_messages": (traffic.broadcast_messages, R.BROADCAST_MESSAGES_SQL),
+    "parse_dump_job": (jobs.parse_dump_job, R.PARSE_DUMP_JOB_SQL),
+    "incremental_ingest": (streaming.incremental_ingest, R.INCREMENTAL_INGEST_SQL),
+    "upsert_message_table": (streaming.upsert_message_table, R.UPSERT_MESSAGE_TABLE_SQL),
+    "approx_top_recipients": (approx.approx_top_recipients, R.APPROX_TOP_RECIPIENTS_SQL),
+    "redact_bodies": (content.redact_bodies, R.REDACT_BODIES_SQL),
+    "near_duplicate_bodies": (content.near_duplicate_bodies, R.NEAR_DUPLICATE_BODIES_SQL),
 }
 
 
