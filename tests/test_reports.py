@@ -170,3 +170,24 @@ def test_topic_clusters_assign_every_message_once(spark, data_root):
     assert t.message_key.is_unique
     assert t.groupby("topic").size().to_dict() == t.groupby("topic").topic_size.first().to_dict()
     assert all(len(w) > 0 for w in t.top_words)
+
+
+def test_body_length_quantiles_within_rank_bounds(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    from mailrake.operators.messages import messages
+
+    mail = spark.read.parquet(os.path.join(tables, "mail_messages.parquet"))
+    m = messages(mail, ["body"]).select(
+        F.substring_index("file", "/", 1).alias("mailbox"), F.coalesce(F.length("body"), F.lit(0)).alias("n")
+    ).toPandas()
+    got = approx.approx_body_length_quantiles(spark, tables).toPandas().set_index("mailbox")
+    for mailbox, g in m.groupby("mailbox"):
+        lengths = sorted(g.n)
+        n = len(lengths)
+        row = got.loc[mailbox]
+        assert row.n_messages == n
+        for q, col in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
+            value = row[col]
+            ranks = [i + 1 for i, v in enumerate(lengths) if v == value]
+            assert ranks, (mailbox, col)
+            assert any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks), (mailbox, col, value)
