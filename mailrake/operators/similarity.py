@@ -7,8 +7,10 @@ produced directly, with similarity 1. For the distinct sets, ``bands * rows`` Mi
 values are computed inside each row (no shuffle), each band is hashed, and sets sharing a
 band hash become candidates. Candidates are then scored with their exact Jaccard index.
 
-With ``rows=5`` and ``bands=20`` a pair of similarity 0.8 becomes a candidate with
-probability ``1 - (1 - 0.8^5)^20 > 0.999``, and one of similarity 0.7 with about 0.975.
+With ``rows=4`` and ``bands=12`` (48 hash functions) a pair of similarity 0.8 becomes a
+candidate with probability ``1 - (1 - 0.8^4)^12 > 0.998``, and one of similarity 0.7 with
+about 0.96; candidates are always scored exactly, so extra candidates cost time, not
+correctness.
 """
 
 from __future__ import annotations
@@ -52,8 +54,8 @@ def near_duplicates(
     text_col: str,
     threshold: float = 0.7,
     k: int = 5,
-    bands: int = 20,
-    rows: int = 5,
+    bands: int = 12,
+    rows: int = 4,
 ) -> DataFrame:
     """Pairs ``(a, b)`` with ``a < b`` of documents whose shingle sets have Jaccard index at
     least ``threshold``, with that index as ``jaccard``. Documents without words are left out.
