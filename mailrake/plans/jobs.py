@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mailrake.operators import extract as X
 from mailrake.session import scratch_path, table, zone_session
 from mailrake.sinks.csv import merge_csv_export as merge_csv
-from mailrake.sinks.csv import read_csv_export, write_csv_append, write_csv_files
+from mailrake.sinks.csv import write_csv_append, write_csv_files
 from mailrake.sinks.parquet import write_partitioned
 from mailrake.sources.dumps import (
     TWO_FIELD_ROW,

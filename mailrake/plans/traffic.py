@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailrake.operators.extract import keep_rows, norm_address
-from mailrake.operators.messages import mailbox_of, messages, parsed_rows, recipient_rows
+from mailrake.operators.messages import messages, parsed_rows, recipient_rows
 from mailrake.operators.owners import address_owner, owner_addresses
 from mailrake.operators.traffic import edges, unordered_pairs
 from mailrake.session import table, zone_session
