@@ -191,3 +191,18 @@ def test_body_length_quantiles_within_rank_bounds(spark, data_root):
             ranks = [i + 1 for i, v in enumerate(lengths) if v == value]
             assert ranks, (mailbox, col)
             assert any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks), (mailbox, col, value)
+
+
+def test_message_table_round_trip(spark, data_root, scratch):
+    from mailrake.plans import tables
+
+    sf = os.path.join(data_root, "sf0.01")
+    t = tables.message_table(spark, sf, out_dir=os.path.join(scratch, "messages"))
+    dedupe = dedupe_by_message_id(spark, sf)
+    got = sorted((r.message_key, r.file, r.n_rows, r.n_mailboxes) for r in t.collect())
+    want = sorted(tuple(r) for r in dedupe.collect())
+    assert got == want
+    months = {r.month for r in t.select("month").distinct().collect()}
+    dated = t.filter(F.col("sent_at").isNotNull()).select(F.date_format("sent_at", "yyyy-MM").alias("m"), "month").collect()
+    assert all(r.m == r.month for r in dated)
+    assert "__none__" in months or t.filter(F.col("sent_at").isNull()).count() == 0
