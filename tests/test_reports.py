@@ -100,9 +100,8 @@ def test_time_reports(spark, base):
     m = msgs.dropna(subset=["sent_at"])
     daily = m.groupby(m.sent_at.dt.date).agg(n_messages=("message_key", "size"), n_senders=("sender_address", "nunique"))
     daily = daily.reset_index().rename(columns={"sent_at": "day"})
-    got = traffic_day = timeline.daily_volume(spark, tables).toPandas()
+    got = timeline.daily_volume(spark, tables).toPandas()
     same(got, daily, ["day", "n_messages", "n_senders"])
-    del traffic_day
     s = m.dropna(subset=["sender_address"]).assign(month=lambda x: x.sent_at.dt.strftime("%Y-%m"))
     first = s.groupby("sender_address").month.min()
     act = s.groupby("month").agg(n_active=("sender_address", "nunique"), n_messages=("message_key", "size"))
