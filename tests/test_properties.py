@@ -93,5 +93,6 @@ def test_csv_write_then_clean_round_trip(spark, scratch, rows):
     )
     cleaned = clean_export_lines(line_df)
     header = "From,To,CC,BCC,Subject,Sent-Date"
-    kept = [r for r in rows if ",".join(r) != header]
+    # Cleaning normalises the two-character text "" to the empty string, as it does NULL.
+    kept = [tuple("" if c == '""' else c for c in r) for r in rows if ",".join(r) != header]
     assert sorted(tuple(r[c] for c in SIX) for r in cleaned.collect()) == sorted(kept)
