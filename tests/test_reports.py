@@ -205,3 +205,12 @@ def test_message_table_round_trip(spark, data_root, scratch):
     dated = t.filter(F.col("sent_at").isNotNull()).select(F.date_format("sent_at", "yyyy-MM").alias("m"), "month").collect()
     assert all(r.m == r.month for r in dated)
     assert "__none__" in months or t.filter(F.col("sent_at").isNull()).count() == 0
+
+
+def test_heatmap_in_another_zone(spark, base):
+    tables, msgs, rec = base
+    local = msgs.dropna(subset=["sent_at"]).sent_at.dt.tz_localize("UTC").dt.tz_convert("Asia/Kolkata")
+    want = pd.DataFrame({"weekday": local.dt.dayofweek + 1, "hour": local.dt.hour}).groupby(["weekday", "hour"]).size()
+    want = want.rename("n_messages").reset_index()
+    got = timeline.weekday_hour_heatmap(spark, tables, zone="Asia/Kolkata").toPandas()
+    same(got, want, ["weekday", "hour", "n_messages"])
