@@ -36,7 +36,10 @@ def thread_links(msgs: DataFrame) -> DataFrame:
 def thread_reconstruction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Threads as connected components of reply links; id is the smallest message key."""
     msgs = materialize(_messages(spark, tables_dir, ["in_reply_to", "references"]), "threads")
-    comp = connected_components(thread_links(msgs), msgs.select(F.col("message_key").alias("id")))
+    # Only linked messages take part in the iterations; every other message is a thread of one.
+    linked = connected_components(thread_links(msgs))
+    alone = msgs.select(F.col("message_key").alias("id")).join(linked.select("id"), "id", "left_anti")
+    comp = linked.union(alone.select("id", F.col("id").alias("component")))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("thread_size"))
     return comp.join(sizes, "component").select(
         F.col("id").alias("message_key"), F.col("component").alias("thread_id"), "thread_size"
