@@ -23,7 +23,7 @@ from mailrake.llm.linear import Ftrl
 BITS = 18
 WORD = re.compile(r"\w+")
 SAMPLE = 10_000
-EPOCHS = 5
+EPOCHS = 15
 
 
 def shape(text: str, words: list[str]) -> list[str]:
@@ -65,7 +65,7 @@ class GradeModel:
 
 def fit_grades(rated: pd.DataFrame, grades: int) -> GradeModel:
     """Learn from ``text`` and ``grade`` (0 to ``grades`` - 1)."""
-    model = Ftrl(1 << BITS, 1, rate=0.1, l1=1.0)
+    model = Ftrl(1 << BITS, 1, rate=1.0, l1=10.0)
     thresholds = np.linspace(-1.0, 1.0, grades - 1)
     found = [features(text) for text in rated["text"]]
     truth = rated["grade"].to_numpy(int)

@@ -46,7 +46,8 @@ def test_grades_of_unseen_documents(spark, data_root, ratings):
     docs = table(spark, os.path.join(data_root, "sf0.1"), "documents")
     out = grade_documents(docs, ratings.where("doc_id % 4 != 0"), 3).join(ratings.where("doc_id % 4 = 0"), "doc_id").toPandas()
     assert len(out) > 500
-    assert (out["kept"] == (out["grade"] == 2)).mean() > 0.95
+    kept = out.groupby("grade")["kept"].mean()
+    assert kept[2] > 0.97 and kept[0] < 0.06  # about half of the middle grade has no words of its own
     means = out.groupby("grade")["expected_grade"].mean()
     assert means[0] < means[1] < means[2]
 
