@@ -1,8 +1,9 @@
 """Token ids of whole texts, by the ``tokenizers`` library.
 
 Most words of a corpus occur again and again, so each Python worker keeps the ids of the words it
-has met, up to ``WORDS_KEPT`` of them. A text is cut before each single space that a visible
-character follows; byte-level tokenizers never join characters across such a place.
+has met, up to ``WORDS_KEPT`` of them. A text is cut at single line ends between visible characters and
+before each space that a visible character follows; byte-level tokenizers never join characters
+across such a place.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-WORDS_KEPT = 400_000
+WORDS_KEPT = 1_000_000
 ID = np.dtype("<u4")
 
 # A space before a visible character of the Latin to Ethiopic blocks, none of which is white space.
 WORD_START = re.compile(" (?=[!-~¡-ᙿ])")
-# A word of Latin letters with at most one mark behind it.
-PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ʯ]+)([.,;:!?]?)")
+LINE_END = re.compile("\n(?<=[!-~¡-ᙿ]\n)(?=[!-~¡-ᙿ])")
+# Latin letters, then ASCII marks but the apostrophe.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ʯ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def tokenizer_json(tokenizer_dir: str | None = None, name: str = TOKENIZER_FILE) -> str:
@@ -34,7 +36,10 @@ def tokenizer_json(tokenizer_dir: str | None = None, name: str = TOKENIZER_FILE)
 
 
 class WordIds(dict):
-    """Ids, as bytes, of words with a space in front; computed when first asked for."""
+    """Ids, as bytes, of words after a space, computed when first asked for.
+
+    A word that begins a line has the line end, which is not part of its ids, as its first character.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -44,36 +49,32 @@ class WordIds(dict):
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.model = self.tokenizer.model
         self.symbols = functools.cache(lambda char: self.tokenizer.pre_tokenizer.pre_tokenize_str(char)[0][0])
+        self.marks = functools.lru_cache(10_000)(self.encode)
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes()
 
     def __missing__(self, word: str) -> bytes:
+        text = word[1:] if word[0] == "\n" else " " + word
+        plain = PLAIN_WORD.fullmatch(text.removeprefix(" "))
+        if plain and plain[2]:  # not kept, as its parts are
+            return self[word.removesuffix(plain[2])] + self.marks(plain[2])
         if len(self) >= WORDS_KEPT:
             self.clear()
-        plain = PLAIN_WORD.fullmatch(word)
-        if not plain:
-            ids = self.encode(" " + word)
-        elif plain[2]:
-            ids = self[plain[1]] + self.mark(plain[2])
+        if plain:
+            ids = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize("".join(map(self.symbols, text)))])
         else:
-            spelled = "".join(map(self.symbols, " " + word))
-            ids = b"".join(token.id.to_bytes(4, "little") for token in self.model.tokenize(spelled))
+            ids = self.encode(text)
         self[word] = ids
         return ids
 
-    @functools.cache
-    def mark(self, char: str) -> bytes:
-        return self.encode(char)
-
-    __hash__ = object.__hash__
+    def line_ids(self, line: str) -> bytes:
+        first, *rest = WORD_START.split(line)
+        return (self["\n" + first] if first else b"") + b"".join(map(self.__getitem__, rest))
 
     def text_ids(self, text: str | None) -> bytes:
         """Little-endian 32-bit ids of a whole text; none for NULL."""
-        if not text:
-            return b""
-        first, *rest = WORD_START.split(text)
-        return self.encode(first) + b"".join(map(self.__getitem__, rest))
+        return self.marks("\n").join(map(self.line_ids, LINE_END.split(text))) if text else b""
 
 
 @functools.lru_cache(maxsize=1)

@@ -26,7 +26,7 @@ def ids_of(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-PARTS = st.sampled_from([" ", "  ", "\n", "\t", "it's", "'s", "don't", "ÄÖ", "é", "word", "Word,", "...", "12", "²", "ª", "\xa0", " ", "語", "😀", "é", "<|endoftext|>", "'", "ǅ"])
+PARTS = st.sampled_from([" ", "  ", "\n", "\t", "it's", "'s", "don't", "ÄÖ", "é", "\nword", "Word,###", "the.\nEnd", "a b.\n\nc", "x.\ny!\nz", "word", "Word,", "...", "12", "²", "ª", "\xa0", " ", "語", "😀", "é", "<|endoftext|>", "'", "ǅ"])
 
 
 @settings(max_examples=300, deadline=None)
