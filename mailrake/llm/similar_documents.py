@@ -31,6 +31,7 @@ from mailrake.llm.text import ascii_lower, indices, let, words
 from mailrake.session import materialize
 
 CELLS = 1 << 17
+ID_BITS = 1 << 22
 
 
 def shingles(text: Column, k: int) -> Column:
@@ -77,10 +78,28 @@ def may_link(n: Column, before: Column, other_n: Column, other_before: Column, p
     return most * (100 + percent) >= (n + other_n) * percent
 
 
+def probably_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose ``doc_id`` is not in ``ids``, by a broadcast bitmap of hashed ids.
+
+    No wanted row is lost. Texts that a join would discard are so not shuffled for it.
+    """
+    cell = lambda c: F.pmod(F.xxhash64(c), F.lit(ID_BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("cell") % 64).cast("int"))
+    bits = ids.select(cell("doc_id").alias("cell")).groupBy(F.floor(F.col("cell") / 64).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    rows = bits.toPandas()  # at most ID_BITS / 64 rows
+    bitmap = np.zeros(ID_BITS // 64, np.int64)
+    bitmap[rows["word"]] = rows["bits"]
+    flags = F.broadcast(docs.sparkSession.createDataFrame([(bitmap.tolist(),)], "bitmap array<long>"))
+    at = cell("doc_id")
+    word = F.get("bitmap", F.floor(at / 64).cast("int"))
+    wanted = F.call_function("shiftrightunsigned", word, (at % 64).cast("int")).bitwiseAND(F.lit(1)) == 1
+    return docs.crossJoin(flags).where(wanted).drop("bitmap")
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose whole sets are similar enough."""
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = probably_in(docs, needed).join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = materialize(texts.select("doc_id", shingles(F.col("text"), k).alias("set")), "sets")
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     counted = both.select("a", "b", F.size("x").alias("n"), F.size("y").alias("m"), F.size(F.array_intersect("x", "y")).alias("shared"))
@@ -90,9 +109,10 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> Da
 def links_between_classes(classes: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all similar ``classes``: their members' components are exact."""
     entries = classes.select("id", "n", "common", F.posexplode("prefix").alias("before", "token"))
+    repeated = entries.groupBy("token").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1").select("token")
+    entries = materialize(entries.join(repeated, "token", "left_semi"), "shared-tokens")
     centre = F.max(F.struct("common", -F.col("id"), "id", "n", "before")).alias("centre")
-    tokens = entries.groupBy("token").agg(F.count(F.lit(1)).alias("classes"), centre).where("classes > 1")
-    shared = materialize(entries.join(tokens, "token").select("token", "id", "n", "before", "centre"), "shared-tokens")
+    shared = entries.join(entries.groupBy("token").agg(centre), "token")
 
     near = may_link(F.col("n"), F.col("before"), F.col("centre.n"), F.col("centre.before"), percent)
     spokes = shared.where(near & (F.col("id") != F.col("centre.id"))).select(F.col("id").alias("a"), F.col("centre.id").alias("b"))
@@ -100,7 +120,7 @@ def links_between_classes(classes: DataFrame, docs: DataFrame, k: int, percent:
     links = materialize(similar_pairs(spokes, docs, k, percent), "spoke-links")
 
     groups = connected_components(links).toDF("id", "group")
-    grouped = shared.drop("centre").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    grouped = entries.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     members = materialize(grouped, "members")
     matrix = members.groupBy("token", "group").agg(F.min("before").alias("least_before"), F.min("n").alias("least"), F.max("n").alias("most"))
     several = matrix.groupBy("token").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1").select("token")
