@@ -14,8 +14,12 @@ PHONE = r"(?<!\d)\d{3}-\d{4}(?!\d)"
 
 
 def body_words(body: Column) -> Column:
-    """Lower-cased words of a text, in order; NULL text gives an empty array."""
-    return F.coalesce(F.regexp_extract_all(F.lower(body), F.lit(WORD), 0), F.array().cast("array<string>"))
+    """Lower-cased words of a text, in order; NULL text gives an empty array.
+
+    Words are found before lower-casing, which can add characters that are no letters.
+    """
+    found = F.array_join(F.regexp_extract_all(F.coalesce(body, F.lit("")), F.lit(WORD), 0), " ")
+    return F.array_remove(F.split(F.lower(found), " "), "")
 
 
 def mention_regex() -> str:

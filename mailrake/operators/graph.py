@@ -8,6 +8,8 @@ convergence statistics per check.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,16 @@ from pyspark.sql import functions as F
 from mailrake.session import materialize, materialize_observed
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_iter: int = 100) -> DataFrame:
+def rounds(limit: int | None) -> Iterator[int]:
+    """Numbers of the rounds of a loop that ends by itself; fails if it is not done after ``limit``."""
+    turn = 0
+    while limit is None or turn < limit:
+        yield turn
+        turn += 1
+    raise RuntimeError(f"not converged after {limit} rounds")
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_iter: int | None = None) -> DataFrame:
     """Connected components of an undirected graph.
 
     ``edges`` has columns ``src`` and ``dst`` (any comparable type); ``nodes`` (column ``id``)
@@ -39,7 +50,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_i
         ids.distinct().join(first, "id", "left").select("id", F.least("id", F.coalesce("offer", "id")).alias("label")),
         "cc",
     )
-    for _ in range(max_iter):
+    for _ in rounds(max_iter):
         ends = both.join(labels.select(F.col("id").alias("src"), F.col("label").alias("ls")), "src").join(
             labels.select(F.col("id").alias("dst"), F.col("label").alias("ld")), "dst"
         )
@@ -70,7 +81,7 @@ def pagerank(
     nodes: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 500,
+    max_iter: int | None = None,
 ) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly.
 
@@ -113,7 +124,7 @@ def pagerank(
             "id", "has_out", (teleport + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"), "_prev"
         )
 
-    for _ in range(0, max_iter, 2):
+    for _ in rounds(max_iter):
         # Two power iterations per written vector: the dangling mass of the intermediate
         # vector is a one-row aggregate joined into the plan.
         first = step(ranks.withColumn("_prev", F.col("rank")), F.lit(dangling))
@@ -133,7 +144,7 @@ def pagerank(
     return ranks.select("id", "rank")
 
 
-def tree_depth(parents: DataFrame, max_iter: int = 64) -> DataFrame:
+def tree_depth(parents: DataFrame, max_iter: int | None = None) -> DataFrame:
     """Depth and root of every node of a forest given as ``(id, parent)``.
 
     Pointer jumping: each round a node jumps to its ancestor's ancestor and adds up the
@@ -150,7 +161,7 @@ def tree_depth(parents: DataFrame, max_iter: int = 64) -> DataFrame:
     )
     state = materialize(state, "depth")
     resolved = state.filter("done").count()
-    for _ in range(max_iter):
+    for _ in rounds(max_iter):
         up = state.select(
             F.col("id").alias("anc"),
             F.col("anc").alias("_anc2"),

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailrake.operators.extract import norm_address
-from mailrake.operators.joins import broadcast_if_small
 
 
 def owner_addresses(owners: DataFrame) -> DataFrame:
@@ -22,8 +21,8 @@ def owner_addresses(owners: DataFrame) -> DataFrame:
 
 
 def address_owner(owners: DataFrame) -> DataFrame:
-    """One owner per address (the smallest ``owner_id`` when several claim it), size-checked
-    for broadcasting: ``(address, owner_id, department)``."""
+    """One owner per address (the smallest ``owner_id`` when several claim it):
+    ``(address, owner_id, department)``."""
     pairs = owner_addresses(owners)
     best = pairs.groupBy("address").agg(F.min_by(F.struct("owner_id", "department"), "owner_id").alias("o"))
-    return broadcast_if_small(best.select("address", "o.owner_id", "o.department"))
+    return best.select("address", "o.owner_id", "o.department")

@@ -1,8 +1,8 @@
 """Learned jobs on message text with Spark ML: topic clusters and a folder classifier.
 
 Models are fitted by Spark ML on the executors. What reaches the driver is bounded by
-parameters, not by the data: the vocabulary (``vocab_size`` words) and ``k`` cluster
-centres, or the classifier's per-folder weights over ``num_features`` hashed features.
+parameters, not by the data: ``k`` cluster centres or the classifier's per-folder weights,
+each over a fixed number of hashed features.
 """
 
 from __future__ import annotations
@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, IndexToString, Normalizer, StopWordsRemover, StringIndexer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import HashingTF, IDF, IndexToString, Normalizer, StopWordsRemover, StringIndexer
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailrake.functions.text import body_words
-from mailrake.operators.joins import broadcast_if_small
 from mailrake.operators.messages import mailbox_of, messages
 from mailrake.operators.owners import owner_addresses
 from mailrake.session import materialize, table, zone_session
@@ -27,12 +26,13 @@ def _messages(spark: SparkSession, tables_dir: str, fields) -> DataFrame:
 
 
 def topic_clusters(
-    spark: SparkSession, tables_dir: str, k: int = 8, vocab_size: int = 5000, n_top: int = 10, seed: int = 7
+    spark: SparkSession, tables_dir: str, k: int = 8, n_top: int = 10, seed: int = 7
 ) -> DataFrame:
     """Cluster message bodies into ``k`` topics (k-means on normalised TF-IDF vectors).
 
     One row per message with words: ``message_key``, ``topic`` and the topic's ``top_words``
-    (highest-weighted terms of its centre) and ``topic_size``.
+    (frequent in its messages, rare in others) and ``topic_size``. All words count: they are hashed
+    into features, and top words are counted per topic.
     """
     msgs = _messages(spark, tables_dir, ["body"])
     docs = msgs.select("message_key", body_words(F.col("body")).alias("words")).filter(F.size("words") > 0)
@@ -40,22 +40,23 @@ def topic_clusters(
     pipeline = Pipeline(
         stages=[
             StopWordsRemover(inputCol="words", outputCol="terms"),
-            CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=vocab_size, minDF=2.0),
+            HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 14),
             IDF(inputCol="tf", outputCol="tfidf"),
             Normalizer(inputCol="tfidf", outputCol="features"),
             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="topic"),
         ]
     )
-    model = pipeline.fit(docs)
-    vocab = model.stages[1].vocabulary
-    centers = model.stages[-1].clusterCenters()
-    tops = [(i, [vocab[j] for j in c.argsort()[::-1][:n_top] if c[j] > 0]) for i, c in enumerate(centers)]
-    topic_words = docs.sparkSession.createDataFrame(tops, "topic INT, top_words ARRAY<STRING>")
-    assigned = model.transform(docs).select("message_key", F.col("topic").cast("int").alias("topic"))
-    sizes = assigned.groupBy("topic").agg(F.count(F.lit(1)).alias("topic_size"))
-    return assigned.join(F.broadcast(topic_words), "topic").join(F.broadcast(sizes), "topic").select(
-        "message_key", "topic", "top_words", "topic_size"
-    )
+    assigned = pipeline.fit(docs).transform(docs).select("message_key", F.col("topic").cast("int").alias("topic"), "terms")
+    assigned = materialize(assigned, "assigned")
+    uses = assigned.select("topic", F.explode(F.array_distinct("terms")).alias("word")).groupBy("topic", "word").agg(F.count(F.lit(1)).alias("n"))
+    everywhere = uses.groupBy("word").agg(F.sum("n").alias("total"))
+    score = F.col("n") * F.col("n") / F.col("total")
+    best = Window.partitionBy("topic").orderBy(score.desc(), "word")
+    ranked = uses.join(everywhere, "word").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n_top)
+    top_words = ranked.groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("rank", "word")))["word"].alias("top_words"))
+    sizes = assigned.groupBy("topic").agg(F.count(F.lit(1)).alias("topic_size")).join(top_words, "topic", "left")
+    words_of = F.coalesce("top_words", F.array().cast("array<string>")).alias("top_words")
+    return assigned.join(sizes, "topic").select("message_key", "topic", words_of, "topic_size")
 
 
 def folder_of(file: Column) -> Column:
@@ -103,7 +104,7 @@ def folder_classifier(
     msgs = messages(mail, ["subject", "sender", "body"])
     owners = table(s, tables_dir, "mailbox_owners")
     owned = owner_addresses(owners).join(owners.select("owner_id", "mailbox"), "owner_id")
-    owned = broadcast_if_small(owned.select(F.col("address").alias("sender"), "mailbox", F.lit(True).alias("_own")).distinct())
+    owned = owned.select(F.col("address").alias("sender"), "mailbox", F.lit(True).alias("_own")).distinct()
     msgs = msgs.withColumn("mailbox", mailbox_of(F.col("file"))).join(owned, ["sender", "mailbox"], "left")
     tokens = F.concat(
         F.transform(body_words(F.col("subject")), lambda w: F.concat(F.lit("subject:"), w)),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mailrake.functions.subjects import ENCODED_WORD
 from mailrake.operators import extract as X
 from mailrake.operators.messages import mailbox_of, messages, parsed_rows
-from mailrake.session import table, zone_session
+from mailrake.session import scratch_path, table, zone_session
 
 
 def _mail(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,9 +55,17 @@ def parse_sent_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.parse_sent_date(_mail(zone_session(spark), tables_dir))
 
 
-def quarantine_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages that cannot be parsed, with the reason and the offending header."""
-    return X.quarantine_malformed(_mail(zone_session(spark), tables_dir))
+def quarantine_malformed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Messages that cannot be parsed, with the reason and the offending header.
+
+    They are written to ``out_dir/quarantine`` and the e-mail rows of all others to
+    ``out_dir/emails``, both as Parquet.
+    """
+    out = out_dir or scratch_path(spark, "quarantine")
+    mail = _mail(zone_session(spark), tables_dir)
+    X.quarantine_malformed(mail).write.parquet(f"{out}/quarantine")
+    X.extract_emails(mail).where("not parse_error").write.parquet(f"{out}/emails")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def dedupe_by_message_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,7 +138,7 @@ def mailbox_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct(F.when(F.col("parse_error"), F.col("file"))).alias("n_errors"),
     )
     owners = table(s, tables_dir, "mailbox_owners").select("mailbox", "owner_id")
-    return stats.join(F.broadcast(owners), "mailbox", "left")
+    return stats.join(owners, "mailbox", "left")
 
 
 def folder_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:

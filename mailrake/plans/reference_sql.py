@@ -422,7 +422,7 @@ BODIES_CTE_SQL = FACTS_CTE_SQL + """
 """
 
 BODY_WORD_COUNTS_SQL = "WITH " + BODIES_CTE_SQL + r"""
-, w AS (SELECT message_key, unnest(regexp_extract_all(lower(body), '[\p{L}\p{Nd}]+')) AS word FROM bodies)
+, w AS (SELECT message_key, lower(unnest(regexp_extract_all(body, '[\p{L}\p{Nd}]+'))) AS word FROM bodies)
 SELECT word, count(*) AS n_occurrences, count(DISTINCT message_key) AS n_messages FROM w GROUP BY word
 """
 

@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 TZ_KEY = "spark.sql.session.timeZone"
+SPREAD_KEY = "spark.mailrake.spreadScans"
 
 
 def zone_session(spark: SparkSession, zone: str = "UTC") -> SparkSession:
@@ -62,12 +63,15 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy stage at least one task per core.
+    """Deal the rows of a scan out to all cores, if the session asks for it.
 
-    A scan yields one task per file split or row group; a small input stored as one row
-    group would otherwise be parsed by a single task. Large inputs already have more splits
-    than cores and are returned unchanged, without a shuffle.
+    A scan yields one task per file split or row group, so an input stored as one row group is
+    parsed by a single task. Setting ``spark.mailrake.spreadScans`` to ``true`` shuffles scans
+    that have fewer splits than there are cores. It is off by default, as on a large cluster
+    that would move whole tables before they are parsed.
     """
+    if df.sparkSession.conf.get(SPREAD_KEY, "false") != "true":
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
@@ -84,7 +88,7 @@ def materialize_observed(df: DataFrame, name: str, *metrics: Column) -> tuple[Da
 
 
 def table(spark: SparkSession, tables_dir: str, name: str, parallel: bool = False) -> DataFrame:
-    """Read one Parquet table ``name`` from ``tables_dir``; ``parallel`` spreads a scan that
-    has fewer splits than cores (see :func:`spread`) before heavy per-row parsing."""
+    """Read one Parquet table ``name`` from ``tables_dir``; ``parallel`` marks a
+    scan that heavy parsing follows, which the session may spread (see :func:`spread`)."""
     df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
     return spread(df) if parallel else df

@@ -52,7 +52,7 @@ def write_csv_files(df: DataFrame, path: str, n_files: int = 1, order_by: Sequen
             .drop("_tie")
         )
     else:
-        out = out.repartition(n_files)
+        out = out.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(n_files, "_tie").drop("_tie")
     out.write.mode("error").options(**_WRITE_OPTIONS).csv(path)
 
 

@@ -38,7 +38,7 @@ def trim_record(c: Column) -> Column:
 
 
 def strip_cr(c: Column) -> Column:
-    return F.regexp_replace(c, r"\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def records_from_lines(
@@ -159,7 +159,7 @@ def read_dump_lines(spark: SparkSession, paths: str | list[str], path_column: st
     A file is named by the partition column ``path_column`` when the folder is partitioned
     by it, else by its storage path.
     """
-    df = spark.read.text(paths)
+    df = spark.read.text(paths, lineSep="\n")
     name = F.col(path_column) if path_column in df.columns else F.col("_metadata.file_path")
     return df.select(
         name.alias("dump_path"),

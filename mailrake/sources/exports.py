@@ -21,8 +21,8 @@ SIX = ["from_list", "to_list", "cc_list", "bcc_list", "subject", "sent_date"]
 CSV_HEADER = ["From", "To", "CC", "BCC", "Subject", "Sent-Date"]
 
 _QUOTED_BODY = r'"((?:[^"\\]++|\\.)*+)'
-# One field: at the start of the line or after a comma; quoted (with ignored tail) or plain.
-CSV_FIELD = r'(?s)(?:^|,)("(?:[^"\\]++|\\.)*+(?:"[^,]*+)?|[^,]*+)'
+# One field after its comma (the line gets one in front): quoted (with ignored tail) or plain.
+CSV_FIELD = r'(?s),("(?:[^"\\]++|\\.)*+(?:"[^,]*+)?|[^,]*+)'
 
 
 def normalize_empty(c: Column) -> Column:
@@ -37,7 +37,7 @@ def _field_value(f: Column) -> Column:
 
 def split_csv_fields(line: Column) -> Column:
     """Fields of one CSV line as ``ARRAY<STRING>`` with quotes and escapes removed."""
-    return F.transform(F.regexp_extract_all(line, F.lit(CSV_FIELD), 1), _field_value)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1), _field_value)
 
 
 def clean_export_lines(
