@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
     labels = ends.withColumn("label", F.col("node"))
     turn = 0
-    while not edges.isEmpty():
+    while not edges.isEmpty():  # labels follow the moves of all rounds when they are read
 
         def drawn(node: str) -> Column:
             return F.struct(F.xxhash64(F.lit(turn), node).alias("order"), F.col(node).alias("node"))
@@ -28,9 +28,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = edges.select("a", drawn("b").alias("other")).union(edges.select("b", drawn("a")))
         nearest = both.groupBy("a").agg(F.min("other").alias("other")).select("a", F.least("other", drawn("a"))["node"].alias("to"))
         moves = materialize(nearest.select(F.col("a").alias("label"), "to"), "moves")
-        labels = materialize(labels.join(moves, "label", "left").select("node", F.coalesce("to", "label").alias("label")), "labels")
+        labels = labels.join(moves, "label", "left").select("node", F.coalesce("to", "label").alias("label"))
         first = edges.join(moves.toDF("a", "x"), "a").join(moves.toDF("b", "y"), "b")
         edges = materialize(first.where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "links")
         turn += 1
+    labels = materialize(labels, "labels")
     smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
     return labels.join(smallest, "label").select("node", "component")

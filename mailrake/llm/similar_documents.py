@@ -83,17 +83,11 @@ def probably_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
     No wanted row is lost. Texts that a join would discard are so not shuffled for it.
     """
-    cell = lambda c: F.pmod(F.xxhash64(c), F.lit(ID_BITS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("cell") % 64).cast("int"))
-    bits = ids.select(cell("doc_id").alias("cell")).groupBy(F.floor(F.col("cell") / 64).alias("word")).agg(F.bit_or(bit).alias("bits"))
-    rows = bits.toPandas()  # at most ID_BITS / 64 rows
-    bitmap = np.zeros(ID_BITS // 64, np.int64)
-    bitmap[rows["word"]] = rows["bits"]
-    flags = F.broadcast(docs.sparkSession.createDataFrame([(bitmap.tolist(),)], "bitmap array<long>"))
-    at = cell("doc_id")
-    word = F.get("bitmap", F.floor(at / 64).cast("int"))
-    wanted = F.call_function("shiftrightunsigned", word, (at % 64).cast("int")).bitwiseAND(F.lit(1)) == 1
-    return docs.crossJoin(flags).where(wanted).drop("bitmap")
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
+    word, bit = F.floor(cell / 64), F.call_function("shiftleft", F.lit(1).cast("long"), (cell % 64).cast("int"))
+    bitmap = F.broadcast(ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))  # at most ID_BITS / 64 rows
+    placed = docs.select("doc_id", "text", word.alias("word"), bit.alias("bit"))
+    return placed.join(bitmap, "word").where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select("doc_id", "text")
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
