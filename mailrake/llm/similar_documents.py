@@ -13,7 +13,7 @@ inside groups of thousands of near copies:
 4. The token-group matrix has a row for each prefix shingle of each group, the union over its members,
    with their smallest and largest sizes. A class's rows bound its overlap with any member of another
    group; only groups that can reach the threshold are opened and compared member by member.
-5. Links found in steps 3 and 4 are joined to components.
+5. Links found in step 4 join groups to components.
 """
 
 from __future__ import annotations
@@ -25,31 +25,44 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from mailrake.llm.components import connected_components
-from mailrake.llm.text import ascii_lower, indices, let, words
 from mailrake.session import materialize
 
 CELLS = 1 << 17
 ID_BITS = 1 << 22
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingles(text: Column, k: int) -> Column:
-    """Hashes of the distinct runs of ``k`` words; fewer words are one run, none give an empty set."""
-
-    def runs(w: Column) -> Column:
-        n = F.greatest(F.size(w) - (k - 1), F.least(F.size(w), F.lit(1)))
-        return F.array_distinct(F.transform(indices(n), lambda i: F.xxhash64(F.slice(w, i + 1, k))))
-
-    return let(words(ascii_lower(text)), runs)
+def shingle_set(text: str | None, k: int) -> np.ndarray:
+    """Sorted hashes of the distinct runs of ``k`` words; fewer words are one run, none give an empty set."""
+    found = (text or "").encode("utf-8", "surrogatepass").lower().split()  # of bytes: ASCII letters and white space only
+    if not found:
+        return np.zeros(0, np.int64)
+    hashed = np.fromiter(map(xxh64_intdigest, found), np.uint64, len(found))
+    k = min(k, len(found))
+    n = len(found) - k + 1
+    runs = hashed[:n]
+    for i in range(1, k):
+        runs = (runs ^ runs >> np.uint64(31)) * MULTIPLIER + hashed[i : i + n]
+    return np.unique(runs.view(np.int64))
 
 
 def cell_counts(docs: DataFrame, k: int) -> np.ndarray:
     """How many shingles of all documents fall into each cell."""
-    cells = docs.select(F.explode(shingles(F.col("text"), k)).alias("s")).select(F.col("s").bitwiseAND(F.lit(CELLS - 1)).alias("cell"))
-    rows = cells.groupBy("cell").count().toPandas()
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(total, shingle_set(text, k) & (CELLS - 1), 1)
+        found = np.flatnonzero(total)
+        yield pd.DataFrame({"cell": found, "n": total[found]})
+
+    rows = docs.select("text").mapInPandas(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(CELLS, np.int64)
-    counts[rows["cell"]] = rows["count"]
+    counts[rows["cell"]] = rows["n"]
     return counts
 
 
@@ -60,16 +73,15 @@ def shingle_sets(docs: DataFrame, k: int, percent: int) -> DataFrame:
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, found in zip(batch["doc_id"], batch["shingles"]):
-                found = np.sort(np.asarray(found, np.int64))
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                found = shingle_set(text, k)
                 cells = counts.value[found & (CELLS - 1)]
                 first = np.lexsort((found, cells))[: len(found) * (100 - percent) // 100 + 1]
                 digest = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
                 rows.append((doc_id, digest, len(found), found[first], cells[first[0]] if len(found) else 0))
             yield pd.DataFrame(rows, columns=["doc_id", "set_id", "n", "prefix", "common"])
 
-    sets = docs.select("doc_id", shingles(F.col("text"), k).alias("shingles"))
-    return sets.mapInPandas(prefixes, "doc_id long, set_id binary, n int, prefix array<long>, common long")
+    return docs.select("doc_id", "text").mapInPandas(prefixes, "doc_id long, set_id binary, n int, prefix array<long>, common long")
 
 
 def may_link(n: Column, before: Column, other_n: Column, other_before: Column, percent: int) -> Column:
@@ -94,14 +106,19 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> Da
     """Those of ``pairs`` (``a``, ``b``) whose whole sets are similar enough."""
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     texts = probably_in(docs, needed).join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = materialize(texts.select("doc_id", shingles(F.col("text"), k).alias("set")), "sets")
+
+    @F.pandas_udf("array<long>")
+    def shingles(texts: pd.Series) -> pd.Series:
+        return pd.Series([shingle_set(text, k) for text in texts], dtype=object)
+
+    sets = materialize(texts.select("doc_id", shingles("text").alias("set")), "sets")
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     counted = both.select("a", "b", F.size("x").alias("n"), F.size("y").alias("m"), F.size(F.array_intersect("x", "y")).alias("shared"))
     return counted.where(100 * F.col("shared") >= percent * (F.col("n") + F.col("m") - F.col("shared"))).select("a", "b")
 
 
-def links_between_classes(classes: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect all similar ``classes``: their members' components are exact."""
+def join_classes(classes: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
+    """``id`` and ``component`` of the ``classes`` that are similar to others."""
     entries = classes.select("id", "n", "common", F.posexplode("prefix").alias("before", "token"))
     repeated = entries.groupBy("token").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1").select("token")
     entries = materialize(entries.join(repeated, "token", "left_semi"), "shared-tokens")
@@ -111,9 +128,7 @@ def links_between_classes(classes: DataFrame, docs: DataFrame, k: int, percent:
     near = may_link(F.col("n"), F.col("before"), F.col("centre.n"), F.col("centre.before"), percent)
     spokes = shared.where(near & (F.col("id") != F.col("centre.id"))).select(F.col("id").alias("a"), F.col("centre.id").alias("b"))
     spokes = materialize(spokes.distinct(), "spokes")
-    links = materialize(similar_pairs(spokes, docs, k, percent), "spoke-links")
-
-    groups = connected_components(links).toDF("id", "group")
+    groups = connected_components(similar_pairs(spokes, docs, k, percent)).toDF("id", "group")
     grouped = entries.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     members = materialize(grouped, "members")
     matrix = members.groupBy("token", "group").agg(F.min("before").alias("least_before"), F.min("n").alias("least"), F.max("n").alias("most"))
@@ -127,7 +142,12 @@ def links_between_classes(classes: DataFrame, docs: DataFrame, k: int, percent:
     opened = queries.select("token", "group", F.col("id").alias("a"), F.col("n").alias("a_n"), F.col("before").alias("a_before"))
     pairs = opened.join(members, ["token", "group"]).where(may_link(F.col("a_n"), F.col("a_before"), F.col("n"), F.col("before"), percent))
     pairs = materialize(pairs.select("a", F.col("id").alias("b")).distinct(), "opened-pairs")
-    return links.union(similar_pairs(pairs, docs, k, percent))
+    found = similar_pairs(pairs, docs, k, percent)
+
+    labelled = found.join(groups.toDF("a", "x"), "a", "left").join(groups.toDF("b", "y"), "b", "left")
+    joined = connected_components(labelled.select(F.coalesce("x", "a").alias("a"), F.coalesce("y", "b").alias("b"))).toDF("group", "component")
+    both = groups.join(joined, "group", "full")
+    return both.select(F.coalesce("id", "group").alias("id"), F.coalesce("component", "group").alias("component"))
 
 
 def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
@@ -142,7 +162,7 @@ def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
     whole = F.min_by(F.struct("n", "prefix", "common"), "doc_id").alias("row")
     classes = sets.where("n > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("id"), whole).select("set_id", "id", "row.*")
     classes = materialize(classes, "classes")
-    joined = connected_components(links_between_classes(classes, docs, k, percent)).toDF("id", "component")
+    joined = join_classes(classes, docs, k, percent)
     labels = classes.select("set_id", "id").join(joined, "id", "left").select("set_id", F.coalesce("component", "id").alias("component_id"))
     linked = sets.where("n > 0 and doc_id is not null").select("doc_id", "set_id", "n").join(labels, "set_id").select("doc_id", "n", "component_id")
     alone = sets.where("n = 0 or doc_id is null").select("doc_id", "n", F.col("doc_id").alias("component_id"))
