@@ -102,6 +102,20 @@ def probably_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return placed.join(bitmap, "word").where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select("doc_id", "text")
 
 
+def promising_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Distinct ``pairs`` (``a`` < ``b``) without those whose prefixes share too little for their sets to be similar.
+
+    Up to the end of the prefix that ends first, all that two sets share is in both prefixes. The rest of
+    that prefix's set is the most that they can share beyond it.
+    """
+    known = classes.select("id", "n", "prefix")
+    ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    both = ordered.join(known.toDF("a", "n", "x"), "a").join(known.toDF("b", "m", "y"), "b")
+    rest = F.greatest(F.col("n") - F.size("x"), F.col("m") - F.size("y"))
+    most = F.size(F.array_intersect("x", "y")) + rest
+    return both.where(most * (100 + percent) >= (F.col("n") + F.col("m")) * percent).select("a", "b")
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose whole sets are similar enough."""
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
@@ -127,8 +141,8 @@ def join_classes(classes: DataFrame, docs: DataFrame, k: int, percent: int) -> D
 
     near = may_link(F.col("n"), F.col("before"), F.col("centre.n"), F.col("centre.before"), percent)
     spokes = shared.where(near & (F.col("id") != F.col("centre.id"))).select(F.col("id").alias("a"), F.col("centre.id").alias("b"))
-    spokes = materialize(spokes.distinct(), "spokes")
-    groups = connected_components(similar_pairs(spokes, docs, k, percent)).toDF("id", "group")
+    compared = materialize(promising_pairs(spokes, classes, percent), "central-pairs")
+    groups = connected_components(similar_pairs(compared, docs, k, percent)).toDF("id", "group")
     grouped = entries.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     members = materialize(grouped, "members")
     matrix = members.groupBy("token", "group").agg(F.min("before").alias("least_before"), F.min("n").alias("least"), F.max("n").alias("most"))
@@ -141,7 +155,8 @@ def join_classes(classes: DataFrame, docs: DataFrame, k: int, percent: int) -> D
     queries = members.withColumnRenamed("group", "own").join(matrix, "token").where((F.col("own") < F.col("group")) & reachable)
     opened = queries.select("token", "group", F.col("id").alias("a"), F.col("n").alias("a_n"), F.col("before").alias("a_before"))
     pairs = opened.join(members, ["token", "group"]).where(may_link(F.col("a_n"), F.col("a_before"), F.col("n"), F.col("before"), percent))
-    pairs = materialize(pairs.select("a", F.col("id").alias("b")).distinct(), "opened-pairs")
+    pairs = promising_pairs(pairs.select("a", F.col("id").alias("b")), classes, percent)
+    pairs = materialize(pairs.join(compared, ["a", "b"], "left_anti"), "opened-pairs")
     found = similar_pairs(pairs, docs, k, percent)
 
     labelled = found.join(groups.toDF("a", "x"), "a", "left").join(groups.toDF("b", "y"), "b", "left")
