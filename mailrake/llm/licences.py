@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailrake.llm.text import ascii_lower, gram_hashes, let, words
+from mailrake.session import materialize
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 K = 2
@@ -73,6 +74,7 @@ def licence_spans(docs: DataFrame, phrases: tuple[Phrase, ...] = NAMES + NOTICES
     votes = rolling.join(runs, same).select("doc_id", "phrase", "label", "exact", "length", "p", "q", (F.col("p") - F.col("q")).alias("diagonal"))
     phrase = ["doc_id", "phrase", "label", "exact", "length"]
     diagonals = votes.groupBy(*phrase, "diagonal").agg(F.collect_set("q").alias("runs"), F.min("p").alias("start"), F.max("p").alias("stop"))
+    diagonals = materialize(diagonals, "diagonals")  # used twice, and small beside the texts
     exact = diagonals.where("exact").where(F.size("runs") == F.col("length") - (K - 1))
     by_diagonal = Window.partitionBy("doc_id", "phrase").orderBy("diagonal")
     new = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > DRIFT, F.lit(True))
