@@ -122,14 +122,15 @@ def cut_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_dir: str |
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"], batch["ids"]):
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                ids = encode(text)
                 n = len(ids) // ID.itemsize
                 starts = [0, *range((n - 1) % capacity + 1, n, capacity)]
                 for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], n])):
                     rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[start * ID.itemsize : stop * ID.itemsize])))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", encode("text").alias("ids")).mapInPandas(cut, PIECE)
+    return docs.select("doc_id", "text").mapInPandas(cut, PIECE)
 
 
 def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer_dir: str | None = None) -> DataFrame:

@@ -77,7 +77,12 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 0, tokenizer_dir
     spark = docs.sparkSession
     encode = text_encoder(spark, tokenizer_dir, end_id)
     kept = scratch_path(spark, "ids")
-    docs.select("doc_id", encode("text").alias("ids")).write.option("compression", "zstd").parquet(kept)
+
+    @F.pandas_udf("binary")
+    def text_ids(texts: pd.Series) -> pd.Series:
+        return pd.Series([encode(text) for text in texts], dtype=object)
+
+    docs.select("doc_id", text_ids("text").alias("ids")).write.option("compression", "zstd").parquet(kept)
     ids = spark.read.parquet(kept)
     counted = ids.select("ids").mapInPandas(count_ids, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
     by_count = Window.orderBy(F.desc("count"), "id")  # one row per entry of the vocabulary

@@ -1,9 +1,8 @@
 """Token ids of whole texts, by the ``tokenizers`` library.
 
-Most words of a corpus occur again and again, so each Python worker keeps the ids of the words it
-has met, up to ``WORDS_KEPT`` of them. A text is cut at single line ends between visible characters and
-before each space that a visible character follows; byte-level tokenizers never join characters
-across such a place.
+Byte-level tokenizers first cut a text into words, numbers, marks and white space, each with the space
+before it, and never join characters across such a cut. Most of these parts occur again and again, so
+each Python worker keeps the ids of the parts it has met, up to ``PARTS_KEPT`` of them.
 """
 
 from __future__ import annotations
@@ -11,22 +10,24 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-WORDS_KEPT = 1_000_000
+PARTS_KEPT = 1_000_000
+LONGEST_KEPT = 60
 ID = np.dtype("<u4")
 
-# A space before a visible character of the Latin to Ethiopic blocks, none of which is white space.
-WORD_START = re.compile(" (?=[!-~¡-ᙿ])")
-LINE_END = re.compile("\n(?<=[!-~¡-ᙿ]\n)(?=[!-~¡-ᙿ])")
-# Latin letters, then ASCII marks but the apostrophe.
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ʯ]+)([!-&(-/:-@\[-`{-~]*)")
+# The parts that GPT-2's tokenizer cuts a text into.
+PART = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+# Characters that Python's \w, \d and \s may class otherwise than the tokenizer: some separators and
+# fractions, and all outside of Latin to Cyrillic, common punctuation, kana and Chinese characters.
+UNSURE = re.compile(r"[\x1c-\x1f²³¹¼-¾\u0530-\u200f\u2028-\u3040\u3100-\u4dff\u9fea-\U0010ffff]")
+# A line end between visible characters is a part of its own.
+LINE_END = re.compile(r"\n(?<=[!-~¡-\u052f]\n)(?=[!-~¡-\u052f])")
 
 
 def tokenizer_json(tokenizer_dir: str | None = None, name: str = TOKENIZER_FILE) -> str:
@@ -35,11 +36,8 @@ def tokenizer_json(tokenizer_dir: str | None = None, name: str = TOKENIZER_FILE)
         return file.read()
 
 
-class WordIds(dict):
-    """Ids, as bytes, of words after a space, computed when first asked for.
-
-    A word that begins a line has the line end, which is not part of its ids, as its first character.
-    """
+class PartIds(dict):
+    """Ids, as little-endian 32-bit integers, of parts of texts, computed when first asked for."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -48,52 +46,47 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.model = self.tokenizer.model
-        self.symbols = functools.cache(lambda char: self.tokenizer.pre_tokenizer.pre_tokenize_str(char)[0][0])
-        self.marks = functools.lru_cache(10_000)(self.encode)
+        self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" ")[0][0]
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        text = word[1:] if word[0] == "\n" else " " + word
-        plain = PLAIN_WORD.fullmatch(text.removeprefix(" "))
-        if plain and plain[2]:  # not kept, as its parts are
-            return self[word.removesuffix(plain[2])] + self.marks(plain[2])
-        if len(self) >= WORDS_KEPT:
-            self.clear()
-        if plain:
-            ids = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize("".join(map(self.symbols, text)))])
+        return self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    @staticmethod
+    def packed(ids: list[int]) -> bytes:
+        return array("I", ids).tobytes()
+
+    def __missing__(self, part: str) -> bytes:
+        if part.isascii() and part.isprintable():  # the model has these characters as they are, but for the space
+            ids = self.packed([token.id for token in self.model.tokenize(part.replace(" ", self.space))])
         else:
-            ids = self.encode(text)
-        self[word] = ids
+            ids = self.encode(part)
+        if len(part) <= LONGEST_KEPT:
+            if len(self) >= PARTS_KEPT:
+                self.clear()
+            self[part] = ids
         return ids
 
-    def line_ids(self, line: str) -> bytes:
-        first, *rest = WORD_START.split(line)
-        return (self["\n" + first] if first else b"") + b"".join(map(self.__getitem__, rest))
-
     def text_ids(self, text: str | None) -> bytes:
-        """Little-endian 32-bit ids of a whole text; none for NULL."""
-        return self.marks("\n").join(map(self.line_ids, LINE_END.split(text))) if text else b""
+        """Ids of a whole text; none for NULL."""
+        if not text:
+            return b""
+        if not UNSURE.search(text):
+            return b"".join(map(self.__getitem__, PART.findall(text)))
+        lines = LINE_END.split(text)
+        return self["\n"].join([self.encode(line) if UNSURE.search(line) else self.text_ids(line) for line in lines])
 
 
 @functools.lru_cache(maxsize=1)
-def word_ids(definition: str) -> WordIds:
+def part_ids(definition: str) -> PartIds:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one thread: Spark runs a task per core
-    return WordIds(definition)
+    return PartIds(definition)
 
 
-def text_encoder(spark: SparkSession, tokenizer_dir: str | None, end_id: int) -> Callable[[Column], Column]:
-    """A function from a text column to a binary column of its ids and ``end_id``, 4 bytes each.
+def text_encoder(spark: SparkSession, tokenizer_dir: str | None, end_id: int) -> Callable[[str | None], bytes]:
+    """A function for use in tasks that gives a text's ids and ``end_id``, 4 bytes each.
 
     The definition is read on the driver and broadcast, so executors need no tokenizer files.
     """
     definition = spark.sparkContext.broadcast(tokenizer_json(tokenizer_dir))
     end = end_id.to_bytes(4, "little")
-
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        encoder = word_ids(definition.value)
-        return pd.Series([encoder.text_ids(text) + end for text in texts], dtype=object)
-
-    return encode
+    return lambda text: part_ids(definition.value).text_ids(text) + end

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from mailrake.llm.packing import pack_documents, plan_places
 from mailrake.llm.token_files import decode_numbers, encode_numbers, read_token_files, write_token_files
-from mailrake.llm.tokens import ID, TOKENIZER_FILE, tokenizer_json, word_ids
+from mailrake.llm.tokens import ID, PART, TOKENIZER_FILE, UNSURE, part_ids, tokenizer_json
 
 
 @pytest.fixture(scope="module")
@@ -32,10 +32,17 @@ PARTS = st.sampled_from([" ", "  ", "\n", "\t", "it's", "'s", "don't", "ÄÖ", "
 @settings(max_examples=300, deadline=None)
 @given(text=st.one_of(st.lists(PARTS, max_size=12).map("".join), st.text(max_size=30)))
 def test_ids_equal_those_of_the_whole_text(text):
-    encoder = word_ids(tokenizer_json())
+    encoder = part_ids(tokenizer_json())
     assert np.frombuffer(encoder.text_ids(text), ID).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_parts_are_those_of_the_tokenizer_for_every_sure_character(tokenizer):
+    for char in map(chr, [*range(0xD800), *range(0xE000, 0x110000)]):
+        if not UNSURE.match(char):
+            text = f"a{char}a 1{char}1 #{char}# {char}\n{char}{char} \t{char}'s"
+            assert [text[slice(*span)] for _, span in tokenizer.pre_tokenizer.pre_tokenize_str(text)] == PART.findall(text)
+
+
 @given(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 300), max_size=50))
 def test_numbers_round_trip(numbers):
     control, data = encode_numbers(np.array(numbers, np.uint32))
