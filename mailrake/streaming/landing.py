@@ -41,6 +41,10 @@ def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return spark.readStream.schema(LANDING_SCHEMA).option("maxFilesPerTrigger", files).parquet(landing)
 
 
+# Conditions under which Spark finds no folder, or no data file in it.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
@@ -50,7 +54,9 @@ def read_batches(spark: SparkSession, root: str, schema: str, before: int | None
     empty frame of ``schema`` plus ``batch_id`` when nothing was written yet."""
     try:
         df = spark.read.parquet(root)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_WRITTEN:
+            raise
         return spark.createDataFrame([], f"{schema}, batch_id INT")
     if before is not None:
         df = df.filter(F.col("batch_id") < before)

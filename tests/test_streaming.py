@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from mailrake.streaming import jobs as S
+from mailrake.streaming.landing import read_batches
 
 
 def stage(src, folder, n_slices, first=0, last=None):
@@ -74,3 +75,13 @@ def test_late_windows_run(spark, data_root, scratch):
     again = rows(S.stream_late_mail_windows(spark, None, out_dir=out, landing=landing, max_files_per_trigger=1))
     assert first == again
     assert all(r[2] > 0 for r in first)
+
+
+def test_only_missing_batches_count_as_none(spark, tmp_path):
+    (tmp_path / "empty").mkdir()
+    for name in ("missing", "empty"):
+        assert read_batches(spark, f"{tmp_path}/{name}", "path STRING").isEmpty()
+    spark.range(1).write.parquet(f"{tmp_path}/mixed/batch_id=1")
+    spark.range(1).write.parquet(f"{tmp_path}/mixed/other=1")
+    with pytest.raises(Exception, match="CONFLICTING_PARTITION_COLUMN_NAMES"):
+        read_batches(spark, f"{tmp_path}/mixed", "path STRING")
