@@ -1,8 +1,10 @@
 """Quality classifier: ordinal regression on graded ratings.
 
-Ratings are ordered grades, so one score per text is learned, from hashed words and coarse features of
-its shape, together with ordered thresholds that cut the score into grades. The model gives an expected
-grade for ranking and the chance of the highest grade for selection.
+Ratings are ordered grades, so for each step between two grades the chance is learned that a text is above
+it. What lifts a text over one step may say nothing of the next, as with poor writing and insults, so each
+step has weights of its own. The features are hashed words, repeated beginnings of words, which show a
+word in all its inflections, and the text's shape in coarse steps. The model gives an expected grade for
+ranking and the chance of the highest grade for selection.
 
 It is fitted on the driver on about ``sample`` rated texts, chosen by a hash of the id.
 """
@@ -11,6 +13,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,10 +23,12 @@ from pyspark.sql import functions as F
 
 from mailrake.llm.linear import Ftrl
 
-BITS = 18
+BITS = 20
 WORD = re.compile(r"\w+")
+BEGINNINGS = (4, 5)  # characters
 SAMPLE = 10_000
 EPOCHS = 15
+SURE = 0.01
 
 
 def shape(text: str, words: list[str]) -> list[str]:
@@ -39,11 +44,20 @@ def shape(text: str, words: list[str]) -> list[str]:
     return [f"<{name} {int(share * 20)}>" for name, share in shares.items()]
 
 
+def repeated_beginnings(words: list[str]) -> list[str]:
+    """Beginnings that two or more longer words share, once for each power of two that their number reaches."""
+    counts = Counter()
+    for n in BEGINNINGS:
+        counts.update([word[:n] for word in words if len(word) > n])
+    return [f"<{start} {power}>" for start, count in counts.items() if count > 1 for power in range(1, count.bit_length())]
+
+
 def features(text: str | None) -> np.ndarray:
-    """Hashes of the distinct words and of the text's shape."""
+    """Hashes of the distinct words, of repeated beginnings and of the text's shape."""
     text = text or ""
     words = WORD.findall(text)
-    names = {word.lower() for word in words} | set(shape(text, words))
+    lower = [word.lower() for word in words]
+    names = {*lower, *repeated_beginnings(lower), *shape(text, words)}
     return np.unique(np.array([zlib.crc32(name.encode("utf-8", "surrogatepass")) for name in names], np.uint32) >> np.uint32(32 - BITS))
 
 
@@ -53,33 +67,41 @@ def logistic(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class GradeModel:
-    """``weights`` by feature; ``thresholds`` ascend, one between each two grades."""
+    """``weights`` by feature and ``thresholds``, with one column and one number for each step between two grades."""
 
     weights: np.ndarray
     thresholds: np.ndarray
 
     def chances(self, text: str | None) -> np.ndarray:
-        """Chance that the grade is above each threshold."""
-        return logistic(self.weights[features(text)].sum() - self.thresholds)
+        """Chance that the grade is above each step, never more than above the step before."""
+        return np.minimum.accumulate(logistic(self.weights[features(text)].sum(axis=0) - self.thresholds))
 
 
 def fit_grades(rated: pd.DataFrame, grades: int) -> GradeModel:
-    """Learn from ``text`` and ``grade`` (0 to ``grades`` - 1)."""
-    model = Ftrl(1 << BITS, 1, rate=1.0, l1=10.0)
-    thresholds = np.linspace(-1.0, 1.0, grades - 1)
+    """Learn from ``text`` and ``grade`` (0 to ``grades`` - 1).
+
+    Features of a single text get no weight, and texts are passed over while their chances are right within ``SURE``.
+    """
     found = [features(text) for text in rated["text"]]
-    truth = rated["grade"].to_numpy(int)
+    shared = np.flatnonzero(np.bincount(np.concatenate([np.empty(0, int), *found]), minlength=1 << BITS) > 1)
+    places = np.full(1 << BITS, -1)
+    places[shared] = np.arange(len(shared))
+    found = [place[place >= 0] for place in (places[rows] for rows in found)]
+    model = Ftrl(len(shared), grades - 1, rate=1.0, l1=10.0)
+    weights, thresholds = model.weights(), np.linspace(-1.0, 1.0, grades - 1)
+    above = rated["grade"].to_numpy(int)[:, None] > np.arange(grades - 1)
     random = np.random.default_rng(0)
     for epoch in range(EPOCHS):
         for i in random.permutation(len(found)):
-            weights = model.weights(found[i])
-            above = np.concatenate([[1.0], logistic(weights.sum() - thresholds), [0.0]])
-            high, low = above[truth[i]], above[truth[i] + 1]
-            model.update(found[i], weights, np.full((len(found[i]), 1), high + low - 1))
-            slopes = np.zeros(grades + 1)
-            slopes[truth[i]], slopes[truth[i] + 1] = high * (1 - high), -low * (1 - low)
-            thresholds = np.maximum.accumulate(thresholds - 0.05 / (1 + epoch) * slopes[1:-1] / max(high - low, 1e-3))
-    return GradeModel(model.weights()[:, 0], thresholds)
+            now = weights.take(found[i], axis=0)
+            error = logistic(now.sum(axis=0) - thresholds) - above[i]
+            if np.abs(error).max() > SURE:
+                model.update(found[i], now, np.tile(error, (len(now), 1)))
+                weights[found[i]] = model.weights(found[i])
+                thresholds = thresholds + 0.05 / (1 + epoch) * error
+    learned = np.zeros((1 << BITS, grades - 1))
+    learned[shared] = weights
+    return GradeModel(learned, thresholds)
 
 
 def grade_documents(docs: DataFrame, ratings: DataFrame, grades: int, sample: int = SAMPLE, least_chance: float = 0.5) -> DataFrame:

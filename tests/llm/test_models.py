@@ -47,7 +47,10 @@ def test_grades_of_unseen_documents(spark, data_root, ratings):
     out = grade_documents(docs, ratings.where("doc_id % 4 != 0"), 3).join(ratings.where("doc_id % 4 = 0"), "doc_id").toPandas()
     assert len(out) > 500
     kept = out.groupby("grade")["kept"].mean()
-    assert kept[2] > 0.97 and kept[0] < 0.06  # about half of the middle grade has no words of its own
+    assert kept[2] > 0.97 and kept[0] < 0.06
+    middle = out[out["grade"] == 1].merge(docs.select("doc_id", "lang").toPandas(), on="doc_id").groupby("lang")["kept"]
+    assert middle.size().sum() > 80 and set(middle.size().index) >= {"de", "en", "es", "fr"}
+    assert (middle.mean() < 0.2).all()
     means = out.groupby("grade")["expected_grade"].mean()
     assert means[0] < means[1] < means[2]
 
