@@ -28,11 +28,15 @@ DRIFT = 3  # words that may be added or left out between parts of a longer phras
 
 @dataclass(frozen=True)
 class Phrase:
-    """Words to look for, lower-case and separated by spaces; ``exact``: word for word."""
+    """Words to look for, lower-case and separated by spaces.
+
+    ``exact``: word for word. ``base``: if exact, its places are counted and reported.
+    """
 
     label: str
     text: str
     exact: bool = True
+    base: bool = True
 
 
 NAMES = (
@@ -40,6 +44,24 @@ NAMES = (
     Phrase("apache", "apache license"),
     Phrase("gpl", "general public license"),
 )
+# Other names in use, as in "CC BY-NC 4.0", "BSD-3-Clause" or "SPDX-License-Identifier: ISC". Bare "CC BY"
+# needs a word beside it that tells it from "sent in CC by mistake".
+OTHER_NAMES = tuple(
+    Phrase(label, text, base=False)
+    for label, texts in {
+        "mit": ("mit licence", "mit licensed", "identifier mit"),
+        "apache": ("apache licence", "apache licensed", "identifier apache"),
+        "gpl": ("general public licence", "gnu gpl", "gpl license", "gpl licence", "gpl v2", "gpl v3", "gpl 2 0", "gpl 3 0", "lgpl 2 1", "lgpl 3 0", "agpl 3 0"),
+        "bsd": ("bsd license", "bsd licence", "bsd licensed", "bsd style license", "bsd 2 clause", "bsd 3 clause", "bsd 4 clause", "2 clause bsd", "3 clause bsd", "identifier 0bsd"),
+        "mpl": ("mozilla public license", "mozilla public licence", "mpl 1 1", "mpl 2 0"),
+        "cc": (
+            *("cc by nc", "cc by nd", "cc by sa", "cc by 1 0", "cc by 2 0", "cc by 2 5", "cc by 3 0", "cc by 4 0", "under cc by", "cc by license", "cc by licence"),
+            *("creative commons attribution", "creative commons license", "creative commons licence", "creative commons zero", "cc0 1 0"),
+        ),
+        "isc": ("isc license", "isc licence", "isc licensed", "identifier isc"),
+    }.items()
+    for text in texts
+)
 # Opening sentences of the licences' own texts and notices.
 NOTICES = (
     Phrase("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", False),
@@ -54,15 +76,15 @@ NOTICES = (
 
 def phrase_runs(spark: SparkSession, phrases: tuple[Phrase, ...]) -> DataFrame:
     """One row per run of two words of each phrase: hash, words and position."""
-    rows = [(i, p.label, p.exact, len(p.text.split()), p.text) for i, p in enumerate(phrases)]
-    table = spark.createDataFrame(rows, "phrase int, label string, exact boolean, length int, text string")
+    rows = [(i, p.label, p.exact, p.exact and p.base, len(p.text.split()), p.text) for i, p in enumerate(phrases)]
+    table = spark.createDataFrame(rows, "phrase int, label string, exact boolean, base boolean, length int, text string")
     split = table.withColumn("parts", F.split("text", " "))
-    runs = split.select("phrase", "label", "exact", "length", "parts", F.posexplode(let(F.col("parts"), lambda w: gram_hashes(w, K))).alias("q", "hash"))
+    runs = split.select("phrase", "label", "exact", "base", "length", "parts", F.posexplode(let(F.col("parts"), lambda w: gram_hashes(w, K))).alias("q", "hash"))
     return runs.withColumn("run", F.slice("parts", F.col("q") + 1, K)).drop("parts")
 
 
-def licence_spans(docs: DataFrame, phrases: tuple[Phrase, ...] = NAMES + NOTICES, min_share: float = 0.8) -> DataFrame:
-    """``doc_id``, ``label``, ``exact``, ``start`` and ``stop`` (words, from 0) and ``share`` of each span found.
+def licence_spans(docs: DataFrame, phrases: tuple[Phrase, ...] = NAMES + OTHER_NAMES + NOTICES, min_share: float = 0.8) -> DataFrame:
+    """``doc_id``, ``label``, ``base``, ``start`` and ``stop`` (words, from 0) and ``share`` of each span found.
 
     ``share`` is the part of the phrase's runs that the span holds. NULL texts have no words,
     rows without an id are left out, and rows that repeat an id count as one document.
@@ -71,8 +93,8 @@ def licence_spans(docs: DataFrame, phrases: tuple[Phrase, ...] = NAMES + NOTICES
     rolling = texts.select("doc_id", "words", F.posexplode(let(F.col("words"), lambda w: gram_hashes(w, K))).alias("p", "hash"))
     runs = F.broadcast(phrase_runs(docs.sparkSession, phrases))
     same = (rolling["hash"] == runs["hash"]) & (F.slice(rolling["words"], rolling["p"] + 1, K) == runs["run"])
-    votes = rolling.join(runs, same).select("doc_id", "phrase", "label", "exact", "length", "p", "q", (F.col("p") - F.col("q")).alias("diagonal"))
-    phrase = ["doc_id", "phrase", "label", "exact", "length"]
+    votes = rolling.join(runs, same).select("doc_id", "phrase", "label", "exact", "base", "length", "p", "q", (F.col("p") - F.col("q")).alias("diagonal"))
+    phrase = ["doc_id", "phrase", "label", "exact", "base", "length"]
     diagonals = votes.groupBy(*phrase, "diagonal").agg(F.collect_set("q").alias("runs"), F.min("p").alias("start"), F.max("p").alias("stop"))
     diagonals = materialize(diagonals, "diagonals")  # used twice, and small beside the texts
     exact = diagonals.where("exact").where(F.size("runs") == F.col("length") - (K - 1))
@@ -84,22 +106,22 @@ def licence_spans(docs: DataFrame, phrases: tuple[Phrase, ...] = NAMES + NOTICES
     )
     near = merged.where(F.col("stop") - F.col("start") < 2 * F.col("length"))
     share = F.size("runs") / (F.col("length") - (K - 1))
-    columns = ["doc_id", "label", "exact", "start", (F.col("stop") + K).alias("stop"), share.alias("share")]
+    columns = ["doc_id", "label", "base", "start", (F.col("stop") + K).alias("stop"), share.alias("share")]
     return exact.select(*columns).unionByName(near.select(*columns).where(F.col("share") >= min_share))
 
 
-def scan_licences(docs: DataFrame, phrases: tuple[Phrase, ...] = NAMES + NOTICES) -> DataFrame:
+def scan_licences(docs: DataFrame, phrases: tuple[Phrase, ...] = NAMES + OTHER_NAMES + NOTICES) -> DataFrame:
     """One row per document: words, places where licences are named, their labels and a score.
 
-    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of names found word for word,
-    ``labels`` of notices too. ``score`` is the largest share of a phrase found, 0 without any.
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of the phrases marked as ``base``,
+    ``labels`` of all. ``score`` is the largest share of a phrase found, 0 without any.
     """
 
     def joined(labels: Column) -> Column:
         return F.coalesce(F.array_join(F.array_sort(labels), ","), F.lit(""))
 
     def named(value: Column) -> Column:
-        return F.when(F.col("exact"), value)
+        return F.when(F.col("base"), value)
 
     found = licence_spans(docs, phrases).groupBy("doc_id").agg(
         F.count(named(F.lit(1))).alias("n_base"),

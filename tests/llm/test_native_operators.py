@@ -78,6 +78,27 @@ def test_licence_names(docs, cluttered):
         assert 0 <= r["score"] <= 1
 
 
+def test_other_licence_names(spark):
+    lines = {
+        "Licensed under CC BY-NC 4.0.": "cc",
+        "Photos: CC BY 4.0": "cc",
+        "This text is available under CC BY.": "cc",
+        "Creative Commons Attribution-ShareAlike 3.0": "cc",
+        "BSD 3-Clause License": "bsd",
+        "SPDX-License-Identifier: BSD-2-Clause": "bsd",
+        "Mozilla Public License": "mpl",
+        "SPDX-License-Identifier: MPL-2.0": "mpl",
+        "Released under the ISC licence.": "isc",
+        "SPDX-License-Identifier: ISC": "isc",
+        "SPDX-License-Identifier: MIT": "mit",
+        "GPL-3.0-or-later": "gpl",
+        "It was sent in CC by mistake.": "",
+    }
+    out = by_id(scan_licences(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")))
+    assert {line: out[i]["labels"] for i, line in enumerate(lines)} == lines
+    assert all((r["n_base"], r["first_word"], r["base_labels"], r["score"]) == (0, None, "", float(r["labels"] != "")) for r in out.values())
+
+
 def test_licence_notice_with_changed_words(spark):
     notice = (
         "Permission is hereby granted, free of charge, to any given person obtaining a copy of this software "
