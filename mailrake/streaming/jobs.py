@@ -231,31 +231,27 @@ def stream_late_mail_windows(
     max_files_per_trigger: int | None = None,
     watermark: str = "1 day",
 ) -> DataFrame:
-    """Messages per hour of sent date, as a watermarked streaming aggregation.
+    """Messages per hour of sent date, without those that arrived late.
 
-    Event time is the sent date; a window is final once the watermark (newest sent date
-    seen minus ``watermark``) passes its end, and messages arriving later than that are
-    dropped. Windows are appended to a Parquet file sink, exactly once via the checkpoint.
+    A message is late when its file arrived more than ``watermark`` after the sent date. This
+    is told from the delivery alone, so the counts do not depend on how deliveries fall into
+    micro-batches. Each path is taken once; messages without a sent date are left out.
     """
     s, out, stream, ck = _setup(spark, tables_dir, out_dir, landing, "late-windows", max_files_per_trigger)
-    recs = keep_rows(delivery_records(stream), F.col("ok"))
-    dated = recs.select(message_sent_at(F.col("message")).alias("sent_at")).filter(F.col("sent_at").isNotNull())
-    counts = (
-        dated.withWatermark("sent_at", watermark)
-        .groupBy(F.window("sent_at", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("n_messages"))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n_messages")
-    )
-    query = (
-        counts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{out}/windows")
-        .option("checkpointLocation", ck)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return s.read.schema("window_start TIMESTAMP, window_end TIMESTAMP, n_messages BIGINT").parquet(f"{out}/windows")
+    last_arrival = F.col("sent_at") + F.lit(watermark).cast("interval")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = _ingest_new(batch, out, batch_id)
+        recs = keep_rows(delivery_records(new), F.col("ok"))
+        dated = recs.select("arrived_at", message_sent_at(F.col("message")).alias("sent_at"))
+        in_time = dated.filter(F.col("arrived_at") <= last_arrival)
+        delta = in_time.groupBy(F.window("sent_at", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("n_messages"))
+        write_batch(delta.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_messages"), f"{out}/deltas", batch_id)
+        new.unpersist()
+
+    run_available(stream, handle, ck)
+    deltas = read_batches(s, f"{out}/deltas", "window_start TIMESTAMP, window_end TIMESTAMP, n_messages BIGINT")
+    return deltas.groupBy("window_start", "window_end").agg(F.sum("n_messages").cast("long").alias("n_messages"))
 
 
 def upsert_message_table(

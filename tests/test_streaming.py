@@ -33,6 +33,7 @@ JOBS = [
     "stream_dedup_redeliveries",
     "stream_dedup_messages",
     "stream_mailbox_arrivals",
+    "stream_late_mail_windows",
     "upsert_message_table",
 ]
 
@@ -77,6 +78,22 @@ def test_late_windows_run(spark, data_root, scratch):
     assert all(r[2] > 0 for r in first)
 
 
+def test_late_mail_is_told_by_its_own_delay(spark, scratch):
+    # Messages made up for the test: sent an hour before arrival, two days before, and delivered again.
+    def delivery(path, arrived, sent):
+        return path, arrived, f'"file","message"\n"doe-j/inbox/1.","Message-ID: <1@example.com>\nDate: {sent}\nFrom: a@example.com\n\nhello"\n'
+
+    deliveries = [
+        delivery("landing/doe-j/1", "2001-05-10 12:00:00", "Thu, 10 May 2001 11:00:00 +0000"),
+        delivery("landing/doe-j/2", "2001-05-10 12:00:00", "Tue, 8 May 2001 11:00:00 +0000"),
+        delivery("landing/doe-j/1", "2001-05-10 13:00:00", "Thu, 10 May 2001 11:00:00 +0000"),
+    ]
+    table = spark.createDataFrame(deliveries, "path string, arrived_at string, content string")
+    table.withColumn("arrived_at", table["arrived_at"].cast("timestamp")).coalesce(1).write.parquet(f"{scratch}/landing")
+    got = S.stream_late_mail_windows(spark, None, out_dir=f"{scratch}/out", landing=f"{scratch}/landing")
+    assert [(str(r["window_start"]), r["n_messages"]) for r in got.collect()] == [("2001-05-10 11:00:00", 1)]
+
+
 def test_only_missing_batches_count_as_none(spark, tmp_path):
     (tmp_path / "empty").mkdir()
     for name in ("missing", "empty"):
