@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailrake.llm import fingerprints, languages, licences, line_dedup, mixing, packing, quality_model, quality_rules, similar_documents, token_files
+from mailrake.llm import fingerprints, languages, licences, line_dedup, mixing, packing, quality_model, quality_rules, ranked_documents, similar_documents, token_files, toxicity
 from mailrake.session import scratch_path, table
 
 
@@ -62,3 +62,13 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in training sequences of 1024 tokens."""
     return packing.pack_documents(table(spark, tables_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of each document, learned from four fifths of the labelled ones."""
+    return toxicity.score_toxicity(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_documents.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), k=10)
