@@ -62,6 +62,39 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+class Scratch:
+    """Tables written for one computation, each removed once it is used up and all at the end of a ``with`` block."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.written: list[tuple[DataFrame, str]] = []
+
+    def table(self, df: DataFrame, name: str) -> DataFrame:
+        """Like :func:`materialize`."""
+        path = scratch_path(self.spark, name)
+        self.written.append((None, path))
+        df.write.parquet(path)
+        self.written[-1] = self.spark.read.parquet(path), path
+        return self.written[-1][0]
+
+    def remove(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`table` returned; what was computed from them must be written by now."""
+        for table, path in [x for x in self.written if any(x[0] is table for table in tables)]:
+            self._delete(path)
+            self.written = [x for x in self.written if x[1] != path]
+
+    def _delete(self, path: str) -> None:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for _, path in self.written:
+            self._delete(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal the rows of a scan out to all cores, if the session asks for it.
 
