@@ -22,7 +22,7 @@ from mailrake.llm.text import indices, let
 TOKEN = r"[^\x20\x09-\x0D぀-ヿ㐀-鿿]{1,8}|[぀-ヿ㐀-鿿]"
 K = 2
 # A run is one long: its hash above, its position in the low 23 bits. Of the mixed hash, the top 6 of
-# 63 bits are the slot.
+# 63 bits are the slot. Tokens beyond the last position count as being there, in no order among themselves.
 POSITION = (1 << 23) - 1
 SLOT_SHIFT = 57
 
@@ -32,7 +32,7 @@ def positioned_runs(tokens: Column) -> Column:
     n = F.greatest(F.size(tokens) - (K - 1), F.least(F.size(tokens), F.lit(1)))
 
     def run(i: Column) -> Column:
-        return F.xxhash64(F.slice(tokens, i + 1, K)).bitwiseAND(F.lit(~POSITION)).bitwiseOR(i)
+        return F.xxhash64(F.slice(tokens, i + 1, K)).bitwiseAND(F.lit(~POSITION)).bitwiseOR(F.least(i, F.lit(POSITION)))
 
     return F.sort_array(F.transform(indices(n), run))
 

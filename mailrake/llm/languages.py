@@ -11,7 +11,6 @@ weights much. Sampling is by a hash of the id, so reruns learn the same model.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +24,6 @@ from mailrake.llm.linear import Ftrl
 UNKNOWN = "und"
 BITS = 16
 FEATURES = 1 << BITS
-LETTER = re.compile(r"[^\W\d_]")
 SAMPLE_PER_LANGUAGE = 1000
 EPOCHS = 3
 
@@ -85,7 +83,7 @@ class LanguageModel:
         return values @ self.weights[found] + self.weights[-1]
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         chances = softmax(self.scores(text) / self.temperature)
         return self.languages[int(chances.argmax())], float(chances.max())

@@ -86,7 +86,8 @@ def phrase_runs(spark: SparkSession, phrases: tuple[Phrase, ...]) -> DataFrame:
 def licence_spans(docs: DataFrame, phrases: tuple[Phrase, ...] = NAMES + OTHER_NAMES + NOTICES, min_share: float = 0.8) -> DataFrame:
     """``doc_id``, ``label``, ``base``, ``start`` and ``stop`` (words, from 0) and ``share`` of each span found.
 
-    ``share`` is the part of the phrase's runs that the span holds. NULL texts have no words,
+    ``share`` is the part of the phrase's runs that the span holds. Of neighbouring diagonals, those around the one
+    with the most runs make up a span. NULL texts have no words,
     rows without an id are left out, and rows that repeat an id count as one document.
     """
     texts = docs.where("doc_id is not null").select("doc_id", words(ascii_lower(F.col("text")), SEPARATORS).alias("words"))
@@ -101,20 +102,23 @@ def licence_spans(docs: DataFrame, phrases: tuple[Phrase, ...] = NAMES + OTHER_N
     by_diagonal = Window.partitionBy("doc_id", "phrase").orderBy("diagonal")
     new = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > DRIFT, F.lit(True))
     numbered = diagonals.where("not exact").withColumn("band", F.sum(new.cast("int")).over(by_diagonal))
-    merged = numbered.groupBy(*phrase, "band").agg(
+    band = Window.partitionBy("doc_id", "phrase", "band")
+    best = F.max(F.struct(F.size("runs"), -F.col("diagonal"))).over(band)["col2"]
+    around = numbered.withColumn("best", -best).where(2 * F.abs(F.col("diagonal") - F.col("best")) <= F.col("length"))
+    merged = around.groupBy(*phrase, "band").agg(
         F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"), F.min("start").alias("start"), F.max("stop").alias("stop")
     )
-    near = merged.where(F.col("stop") - F.col("start") < 2 * F.col("length"))
     share = F.size("runs") / (F.col("length") - (K - 1))
     columns = ["doc_id", "label", "base", "start", (F.col("stop") + K).alias("stop"), share.alias("share")]
-    return exact.select(*columns).unionByName(near.select(*columns).where(F.col("share") >= min_share))
+    return exact.select(*columns).unionByName(merged.select(*columns).where(F.col("share") >= min_share))
 
 
 def scan_licences(docs: DataFrame, phrases: tuple[Phrase, ...] = NAMES + OTHER_NAMES + NOTICES) -> DataFrame:
     """One row per document: words, places where licences are named, their labels and a score.
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of the phrases marked as ``base``,
-    ``labels`` of all. ``score`` is the largest share of a phrase found, 0 without any.
+    ``labels`` of all. ``score`` is the largest share of a phrase found, 0 without any. NULL texts have no words and
+    no licences. Repeated rows are reported one by one. An empty table gives an empty table.
     """
 
     def joined(labels: Column) -> Column:

@@ -1,12 +1,13 @@
 """Quality classifier: ordinal regression on graded ratings.
 
-Ratings are ordered grades, so for each step between two grades the chance is learned that a text is above
-it. What lifts a text over one step may say nothing of the next, as with poor writing and insults, so each
-step has weights of its own. The features are hashed words, repeated beginnings of words, which show a
-word in all its inflections, and the text's shape in coarse steps. The model gives an expected grade for
-ranking and the chance of the highest grade for selection.
-
-It is fitted on the driver on about ``sample`` rated texts, chosen by a hash of the id.
+Ratings are ordered grades, cut from one scale of quality by thresholds. A text's place on the scale is the sum of
+its features' weights, and the chance that its grade is above a step is the logistic function of how far it lies
+beyond the step's threshold. The features are hashed words, repeated beginnings of words, which show a word in all
+its inflections, and the text's shape in coarse steps. The model gives an expected grade for ranking and the chance
+of the highest grade for selection.
+
+Features are computed in tasks. The driver fits the model on those of about ``sample`` rated texts, chosen by a hash
+of the id, with at most ``1 << BITS`` numbers for each.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,8 +29,10 @@ BITS = 20
 WORD = re.compile(r"\w+")
 BEGINNINGS = (4, 5)  # characters
 SAMPLE = 10_000
-EPOCHS = 15
+EPOCHS = 25
 SURE = 0.01
+RATE, L1 = 2.0, 80.0
+FIRST_HIGHEST, FIRST_GAP = -3.0, 5.0  # thresholds to start from: texts without known features have the highest grade
 
 
 def shape(text: str, words: list[str]) -> list[str]:
@@ -67,41 +71,59 @@ def logistic(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class GradeModel:
-    """``weights`` by feature and ``thresholds``, with one column and one number for each step between two grades."""
+    """``weights`` by feature, and ascending ``thresholds`` between the grades."""
 
     weights: np.ndarray
     thresholds: np.ndarray
 
     def chances(self, text: str | None) -> np.ndarray:
-        """Chance that the grade is above each step, never more than above the step before."""
-        return np.minimum.accumulate(logistic(self.weights[features(text)].sum(axis=0) - self.thresholds))
+        """Chance that the grade is above each step."""
+        return logistic(self.weights[features(text)].sum() - self.thresholds)
+
+
+def thresholds(first: float, gaps: np.ndarray) -> np.ndarray:
+    """Ascending whatever the numbers: each lies above the one before by the exponential of a gap."""
+    return first + np.append(0.0, np.exp(gaps).cumsum())
 
 
 def fit_grades(rated: pd.DataFrame, grades: int) -> GradeModel:
-    """Learn from ``text`` and ``grade`` (0 to ``grades`` - 1).
+    """Learn from ``found`` (features) and ``grade`` (0 to ``grades`` - 1) by the likelihood of each grade.
 
-    Features of a single text get no weight, and texts are passed over while their chances are right within ``SURE``.
+    Features of a single text get no weight, and texts are passed over while their grade is likely within ``SURE``.
     """
-    found = [features(text) for text in rated["text"]]
+    found = [np.asarray(rows, int) for rows in rated["found"]]
     shared = np.flatnonzero(np.bincount(np.concatenate([np.empty(0, int), *found]), minlength=1 << BITS) > 1)
     places = np.full(1 << BITS, -1)
     places[shared] = np.arange(len(shared))
     found = [place[place >= 0] for place in (places[rows] for rows in found)]
-    model = Ftrl(len(shared), grades - 1, rate=1.0, l1=10.0)
-    weights, thresholds = model.weights(), np.linspace(-1.0, 1.0, grades - 1)
-    above = rated["grade"].to_numpy(int)[:, None] > np.arange(grades - 1)
+    model = Ftrl(len(shared), 1, rate=RATE, l1=L1)
+    weights = model.weights()
+    first, gaps = FIRST_HIGHEST - FIRST_GAP * (grades - 2), np.full(grades - 2, np.log(FIRST_GAP))
     random = np.random.default_rng(0)
     for epoch in range(EPOCHS):
         for i in random.permutation(len(found)):
-            now = weights.take(found[i], axis=0)
-            error = logistic(now.sum(axis=0) - thresholds) - above[i]
-            if np.abs(error).max() > SURE:
-                model.update(found[i], now, np.tile(error, (len(now), 1)))
-                weights[found[i]] = model.weights(found[i])
-                thresholds = thresholds + 0.05 / (1 + epoch) * error
-    learned = np.zeros((1 << BITS, grades - 1))
-    learned[shared] = weights
-    return GradeModel(learned, thresholds)
+            grade, now = rated["grade"].iloc[i], weights.take(found[i], axis=0)
+            above = np.concatenate([[1.0], logistic(now.sum() - thresholds(first, gaps)), [0.0]])
+            reached, passed = above[grade], above[grade + 1]
+            if reached - passed > 1 - SURE:
+                continue
+            model.update(found[i], now, np.full((len(now), 1), reached + passed - 1))
+            weights[found[i]] = model.weights(found[i])
+            slopes = np.zeros(grades + 1)  # of the loss by each threshold, with one more at either end
+            slopes[grade] += reached * (1 - reached) / max(reached - passed, 1e-9)
+            slopes[grade + 1] -= passed * (1 - passed) / max(reached - passed, 1e-9)
+            later = slopes[1:-1][::-1].cumsum()[::-1]  # a gap moves all thresholds after it
+            step = 0.05 / (1 + epoch)
+            first -= step * np.clip(later[0], -1, 1)
+            gaps = gaps - step * np.clip(later[1:] * np.exp(gaps), -1, 1)
+    learned = np.zeros(1 << BITS)
+    learned[shared] = weights[:, 0]
+    return GradeModel(learned, thresholds(first, gaps))
+
+
+def read_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield batch[["doc_id", "grade"]].assign(found=[features(text) for text in batch["text"]])
 
 
 def grade_documents(docs: DataFrame, ratings: DataFrame, grades: int, sample: int = SAMPLE, least_chance: float = 0.5) -> DataFrame:
@@ -114,8 +136,9 @@ def grade_documents(docs: DataFrame, ratings: DataFrame, grades: int, sample: in
     known = ratings.where("doc_id is not null and grade is not null").select("doc_id", F.col("grade").cast("int").alias("grade"))
     share = min(1.0, sample / max(known.count(), 1))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    rated = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toPandas().sort_values(["doc_id", "grade"])
-    shared = docs.sparkSession.sparkContext.broadcast(fit_grades(rated, grades))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rated = texts.mapInPandas(read_features, "doc_id long, grade int, found array<int>").toPandas()
+    shared = docs.sparkSession.sparkContext.broadcast(fit_grades(rated.sort_values(["doc_id", "grade"]), grades))
 
     @F.pandas_udf("expected_grade double, top_chance double")
     def grade(texts: pd.Series) -> pd.DataFrame:

@@ -7,7 +7,8 @@ inside groups of thousands of near copies:
 1. Documents with equal sets form a class, and one of them stands for it.
 2. Shingles are put into one global order, rare ones first. Linked sets must share a shingle among the
    first few of each, its prefix, so only prefixes are compared. How common a shingle is comes from
-   counts of all shingles in a fixed number of cells; collisions cost time, never a link.
+   counts of all shingles in a fixed number of cells; collisions cost time, never a link. Of twice as many first
+   shingles, linked sets must share more than half a prefix; sets in which fewer occur again are done with.
 3. Classes that share a prefix shingle are compared with the most central of them only. Those that it
    links are a group of similar documents.
 4. The token-group matrix has a row for each prefix shingle of each group, the union over its members,
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from mailrake.llm.components import connected_components
-from mailrake.session import materialize
+from mailrake.session import Scratch, materialize
 
 CELLS = 1 << 17
 ID_BITS = 1 << 22
@@ -67,7 +68,7 @@ def cell_counts(docs: DataFrame, k: int) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, k: int, percent: int) -> DataFrame:
-    """``doc_id``, ``set_id`` (digest), ``n`` (size), ``prefix`` and ``common`` (count of its rarest shingle's cell)."""
+    """``doc_id``, ``set_id`` (digest), ``n`` (size), ``prefix``, ``next`` (as many shingles, less one) and ``common`` (count of its rarest shingle's cell)."""
     counts = docs.sparkSession.sparkContext.broadcast(cell_counts(docs, k))
 
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -76,12 +77,13 @@ def shingle_sets(docs: DataFrame, k: int, percent: int) -> DataFrame:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 found = shingle_set(text, k)
                 cells = counts.value[found & (CELLS - 1)]
-                first = np.lexsort((found, cells))[: len(found) * (100 - percent) // 100 + 1]
+                size = len(found) * (100 - percent) // 100 + 1
+                first = np.lexsort((found, cells))[: 2 * size - 1]
                 digest = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
-                rows.append((doc_id, digest, len(found), found[first], cells[first[0]] if len(found) else 0))
-            yield pd.DataFrame(rows, columns=["doc_id", "set_id", "n", "prefix", "common"])
+                rows.append((doc_id, digest, len(found), found[first[:size]], found[first[size:]], cells[first[0]] if len(found) else 0))
+            yield pd.DataFrame(rows, columns=["doc_id", "set_id", "n", "prefix", "next", "common"])
 
-    return docs.select("doc_id", "text").mapInPandas(prefixes, "doc_id long, set_id binary, n int, prefix array<long>, common long")
+    return docs.select("doc_id", "text").mapInPandas(prefixes, "doc_id long, set_id binary, n int, prefix array<long>, next array<long>, common long")
 
 
 def may_link(n: Column, before: Column, other_n: Column, other_before: Column, percent: int) -> Column:
@@ -116,7 +118,21 @@ def promising_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataF
     return both.where(most * (100 + percent) >= (F.col("n") + F.col("m")) * percent).select("a", "b")
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
+def may_have_links(classes: DataFrame, percent: int) -> DataFrame:
+    """``classes`` without those whose first shingles rarely occur in other sets.
+
+    Let x and y be linked, and the first shingles of x end no later than those of y. All but a few of them, one less
+    than a prefix of x, are in y, and so among its first ones. That leaves a prefix of x, which is least for the smallest
+    set that can be linked with y.
+    """
+    tokens = classes.select("id", F.explode(F.concat("prefix", "next")).alias("token"))
+    repeated = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1").select("token")
+    shared = tokens.join(repeated, "token", "left_semi").groupBy("id").agg(F.count(F.lit(1)).alias("shared"))
+    smallest = F.ceil(F.col("n") * percent / 100 - 1e-6)
+    return classes.join(shared, "id").where(F.col("shared") > F.floor(smallest * (100 - percent) / 100 + 1e-6)).drop("shared", "next")
+
+
+def similar_pairs(pairs: DataFrame, docs: DataFrame, k: int, percent: int, scratch: Scratch) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose whole sets are similar enough."""
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     texts = probably_in(docs, needed).join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -125,29 +141,31 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> Da
     def shingles(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(text, k) for text in texts], dtype=object)
 
-    sets = materialize(texts.select("doc_id", shingles("text").alias("set")), "sets")
+    sets = scratch.table(texts.select("doc_id", shingles("text").alias("set")), "sets")
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     counted = both.select("a", "b", F.size("x").alias("n"), F.size("y").alias("m"), F.size(F.array_intersect("x", "y")).alias("shared"))
     return counted.where(100 * F.col("shared") >= percent * (F.col("n") + F.col("m") - F.col("shared"))).select("a", "b")
 
 
-def join_classes(classes: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
+def join_classes(classes: DataFrame, docs: DataFrame, k: int, percent: int, scratch: Scratch) -> DataFrame:
     """``id`` and ``component`` of the ``classes`` that are similar to others."""
+    classes = scratch.table(may_have_links(classes, percent), "shared-classes")
     entries = classes.select("id", "n", "common", F.posexplode("prefix").alias("before", "token"))
     repeated = entries.groupBy("token").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1").select("token")
-    entries = materialize(entries.join(repeated, "token", "left_semi"), "shared-tokens")
+    entries = scratch.table(entries.join(repeated, "token", "left_semi"), "shared-tokens")
     centre = F.max(F.struct("common", -F.col("id"), "id", "n", "before")).alias("centre")
     shared = entries.join(entries.groupBy("token").agg(centre), "token")
 
     near = may_link(F.col("n"), F.col("before"), F.col("centre.n"), F.col("centre.before"), percent)
     spokes = shared.where(near & (F.col("id") != F.col("centre.id"))).select(F.col("id").alias("a"), F.col("centre.id").alias("b"))
-    compared = materialize(promising_pairs(spokes, classes, percent), "central-pairs")
-    groups = connected_components(similar_pairs(compared, docs, k, percent)).toDF("id", "group")
+    compared = scratch.table(promising_pairs(spokes, classes, percent), "central-pairs")
+    groups = connected_components(similar_pairs(compared, docs, k, percent, scratch)).toDF("id", "group")
     grouped = entries.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    members = materialize(grouped, "members")
+    members = scratch.table(grouped, "members")
+    scratch.remove(entries)
     matrix = members.groupBy("token", "group").agg(F.min("before").alias("least_before"), F.min("n").alias("least"), F.max("n").alias("most"))
     several = matrix.groupBy("token").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1").select("token")
-    matrix = materialize(matrix.join(several, "token", "left_semi"), "matrix")
+    matrix = scratch.table(matrix.join(several, "token", "left_semi"), "matrix")
 
     # The largest overlap that any size in the group allows, against the smallest union.
     most = F.least(F.col("n") - F.col("before"), F.col("most") - F.col("least_before"))
@@ -156,13 +174,14 @@ def join_classes(classes: DataFrame, docs: DataFrame, k: int, percent: int) -> D
     opened = queries.select("token", "group", F.col("id").alias("a"), F.col("n").alias("a_n"), F.col("before").alias("a_before"))
     pairs = opened.join(members, ["token", "group"]).where(may_link(F.col("a_n"), F.col("a_before"), F.col("n"), F.col("before"), percent))
     pairs = promising_pairs(pairs.select("a", F.col("id").alias("b")), classes, percent)
-    pairs = materialize(pairs.join(compared, ["a", "b"], "left_anti"), "opened-pairs")
-    found = similar_pairs(pairs, docs, k, percent)
+    pairs = scratch.table(pairs.join(compared, ["a", "b"], "left_anti"), "opened-pairs")
+    scratch.remove(members, matrix, compared)
+    found = similar_pairs(pairs, docs, k, percent, scratch)
 
     labelled = found.join(groups.toDF("a", "x"), "a", "left").join(groups.toDF("b", "y"), "b", "left")
     joined = connected_components(labelled.select(F.coalesce("x", "a").alias("a"), F.coalesce("y", "b").alias("b"))).toDF("group", "component")
-    both = groups.join(joined, "group", "full")
-    return both.select(F.coalesce("id", "group").alias("id"), F.coalesce("component", "group").alias("component"))
+    grouped = groups.join(joined, "group", "left").select("id", F.coalesce("component", "group").alias("component"))
+    return grouped.union(joined.join(groups, joined["group"] == groups["id"], "left_anti"))  # groups of one
 
 
 def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
@@ -172,12 +191,16 @@ def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
     no links. Rows that repeat an id with the same text get the same result; a NULL id is linked with
     nothing. Other columns are ignored. An empty table gives an empty table.
     """
-    docs = docs.select("doc_id", "text")
-    sets = materialize(shingle_sets(docs, k, percent), "shingle-sets")
-    whole = F.min_by(F.struct("n", "prefix", "common"), "doc_id").alias("row")
+    with Scratch(docs.sparkSession) as scratch:
+        return materialize(label_documents(docs.select("doc_id", "text"), k, percent, scratch), "similar-documents")
+
+
+def label_documents(docs: DataFrame, k: int, percent: int, scratch: Scratch) -> DataFrame:
+    sets = scratch.table(shingle_sets(docs, k, percent), "shingle-sets")
+    whole = F.min_by(F.struct("n", "prefix", "next", "common"), "doc_id").alias("row")
     classes = sets.where("n > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("id"), whole).select("set_id", "id", "row.*")
-    classes = materialize(classes, "classes")
-    joined = join_classes(classes, docs, k, percent)
+    classes = scratch.table(classes, "classes")
+    joined = join_classes(classes, docs, k, percent, scratch)
     labels = classes.select("set_id", "id").join(joined, "id", "left").select("set_id", F.coalesce("component", "id").alias("component_id"))
     linked = sets.where("n > 0 and doc_id is not null").select("doc_id", "set_id", "n").join(labels, "set_id").select("doc_id", "n", "component_id")
     alone = sets.where("n = 0 or doc_id is null").select("doc_id", "n", F.col("doc_id").alias("component_id"))

@@ -6,10 +6,10 @@ codes in each. Without flags inside the data, numpy decodes a whole document wit
 
 A data set is a folder of three Parquet tables:
 
-* ``documents``: files in ascending order of id, each a run of documents; ``shard`` numbers the
-  files, ``start`` counts the ids before the document in its file; ``control`` and ``data`` hold them.
+* ``documents``: rows in shards, runs of documents in ascending order of id; ``shard`` numbers them in order,
+  ``start`` counts the ids before the document in its shard; ``control`` and ``data`` hold its own.
 * ``ranks``: token ``id`` by ``rank``, with its ``count`` in the corpus.
-* ``shards``: ids in each file.
+* ``shards``: ids in each shard.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mailrake.llm.ranges import with_range
 from mailrake.llm.tokens import ID, text_encoder
 from mailrake.session import scratch_path
 
@@ -58,15 +58,6 @@ def count_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"id": found, "count": total[found]})
 
 
-def number_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Adds the number of the file and the ids before each document in it."""
-    before = 0
-    for batch in batches:
-        ends = before + batch["n"].cumsum()
-        yield batch.assign(shard=TaskContext.get().partitionId(), start=ends - batch["n"])
-        before = ends.iloc[-1] if len(ends) else before
-
-
 def write_token_files(docs: DataFrame, path: str, end_id: int = 0, tokenizer_dir: str | None = None) -> None:
     """Write the ids of each text, ``end_id`` behind them, as a data set in the new folder ``path``.
 
@@ -83,7 +74,7 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 0, tokenizer_dir
         return pd.Series([encode(text) for text in texts], dtype=object)
 
     docs.select("doc_id", text_ids("text").alias("ids")).write.option("compression", "zstd").parquet(kept)
-    ids = spark.read.parquet(kept)
+    ids = with_range(spark.read.parquet(kept), "doc_id", "shard")  # by the ids of documents alone
     counted = ids.select("ids").mapInPandas(count_ids, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
     by_count = Window.orderBy(F.desc("count"), "id")  # one row per entry of the vocabulary
     counted.select("id", "count", (F.row_number().over(by_count) - 1).alias("rank")).write.parquet(f"{path}/ranks")
@@ -98,10 +89,10 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 0, tokenizer_dir
         coded = [encode_numbers(shared.value[x]) for x in numbers]
         return pd.DataFrame({"n": [len(x) for x in numbers], "control": [c for c, _ in coded], "data": [d for _, d in coded]})
 
-    coded = ids.select("doc_id", code("ids").alias("coded")).select("doc_id", "coded.*")
-    ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    schema = "doc_id long, n long, control binary, data binary, shard int, start long"
-    ordered.mapInPandas(number_documents, schema).write.option("compression", "zstd").parquet(f"{path}/documents")
+    coded = ids.select("doc_id", F.col("shard").cast("int").alias("shard"), code("ids").alias("coded")).select("doc_id", "shard", "coded.*")
+    before = Window.partitionBy("shard").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = coded.select("*", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    numbered.write.option("compression", "zstd").parquet(f"{path}/documents")
     sizes = spark.read.parquet(f"{path}/documents").groupBy("shard").agg(F.sum("n").alias("n"))
     sizes.write.parquet(f"{path}/shards")
 
@@ -115,7 +106,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def decode(control: pd.Series, data: pd.Series, n: pd.Series) -> pd.Series:
         return pd.Series([shared.value[decode_numbers(*row)].tobytes() for row in zip(control, data, n)], dtype=object)
 
-    by_shard = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    by_shard = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per shard
     shards = spark.read.parquet(f"{path}/shards").select("shard", F.coalesce(F.sum("n").over(by_shard), F.lit(0)).alias("before"))
     rows = spark.read.parquet(f"{path}/documents").join(shards, "shard")
     start = (F.col("before") + F.col("start")).alias("start")

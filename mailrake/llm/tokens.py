@@ -44,7 +44,8 @@ class PartIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or r"(?!)")  # texts with such strings go to the library whole
         self.model = self.tokenizer.model
         self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" ")[0][0]
 
@@ -70,6 +71,8 @@ class PartIds(dict):
         """Ids of a whole text; none for NULL."""
         if not text:
             return b""
+        if self.added.search(text):
+            return self.encode(text)
         if not UNSURE.search(text):
             return b"".join(map(self.__getitem__, PART.findall(text)))
         lines = LINE_END.split(text)

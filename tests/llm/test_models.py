@@ -28,6 +28,12 @@ def test_languages_of_odd_texts(odd_docs, no_docs, cluttered):
     assert {r["lang_pred"] for r in predict_languages(odd_docs.withColumn("lang", F.lit(None).cast("string"))).collect()} == {"und"}
 
 
+def test_numbers_are_no_letters(spark, odd_docs):
+    numbers = spark.createDataFrame([(900 + i, text) for i, text in enumerate(["½ ²", "12 ①", "Ⅷ", "_"])], "doc_id long, text string")
+    docs = odd_docs.select("doc_id", "text", "lang").unionByName(numbers, allowMissingColumns=True)
+    assert {r["lang_pred"] for r in predict_languages(docs).where("doc_id >= 900").collect()} == {"und"}
+
+
 def test_held_out_languages_are_not_learned(spark):
     rows = [(i, f"text number {i}", "en") for i in range(40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")

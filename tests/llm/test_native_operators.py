@@ -4,7 +4,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
-from mailrake.llm.licences import scan_licences
+from mailrake.llm.licences import NOTICES, scan_licences
 from mailrake.llm.line_dedup import drop_shared_lines
 from mailrake.llm.quality_rules import judge_quality
 from tests.llm.conftest import by_id
@@ -109,3 +109,9 @@ def test_licence_notice_with_changed_words(spark):
     assert (out[1]["labels"], out[1]["n_base"], out[1]["base_labels"]) == ("mit", 0, "")
     assert out[1]["score"] >= 0.8
     assert (out[2]["labels"], out[2]["score"]) == ("", 0.0)
+
+
+def test_licence_notice_after_its_own_beginning(spark):
+    notice = next(phrase.text for phrase in NOTICES if phrase.label == "mit")
+    docs = spark.createDataFrame([(1, "permission is not " * 20 + notice), (2, "permission is not " * 20)], "doc_id long, text string")
+    assert [(r["labels"], r["score"]) for r in scan_licences(docs).orderBy("doc_id").collect()] == [("mit", 1.0), ("", 0.0)]

@@ -18,7 +18,6 @@ from mailrake.llm.tokens import ID, PART, TOKENIZER_FILE, UNSURE, part_ids, toke
 @pytest.fixture(scope="module")
 def tokenizer():
     found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    found.encode_special_tokens = True
     return found
 
 
