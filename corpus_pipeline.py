@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the stage before it kept, written as Parquet, and all but the last
-return the columns of ``documents``:
+return the columns of ``documents``. Texts may be NULL or empty and columns may be added; an empty table stays empty:
 
 1. language ID drops texts whose language cannot be told and fills in missing languages,
 2. line dedup takes out lines that other documents have too,
@@ -20,15 +20,22 @@ from mailrake.llm.line_dedup import drop_shared_lines
 from mailrake.llm.mixing import mix_sources
 from mailrake.llm.packing import pack_documents
 from mailrake.llm.similar_documents import similar_documents
+from mailrake.operators.filters import keep_rows
 from mailrake.session import materialize, table
 
 LEAST_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is told with some certainty; NULL languages are filled in."""
-    found = docs.select(F.struct("*").alias("doc"), identify(docs, fit_languages(docs)).alias("found"))
-    sure = found.where((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE))
+    """Documents whose language is told with some certainty; NULL languages are filled in.
+
+    If no document has a language there is nothing to learn from, and all stay.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs
+    found = docs.select(F.struct("*").alias("doc"), identify(docs, model).alias("found"))
+    sure = keep_rows(found, (F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE))
     language = F.coalesce("doc.lang", "found.lang_pred")
     return sure.select(F.col("doc").withField("lang", language).alias("doc")).select("doc.*")
 
@@ -41,15 +48,24 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares 80% of its runs of five words."""
+    """The document with the smallest id of each group that shares 80% of its runs of five words.
+
+    Of rows that repeat an id and text, one stays. Documents without an id are left alone.
+    """
     copies = similar_documents(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each time that the mix takes a document."""
-    copies = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("key"), "copies")
-    taken = docs.select(F.col("doc_id").alias("key"), F.struct("*").alias("doc")).join(copies, "key")
+    """A row for each time that the mix takes a document. Documents without an id go by their text."""
+    key = F.coalesce("doc_id", F.xxhash64("text", "source"))
+    copies = mix_sources(docs.withColumn("doc_id", key)).where("copies > 0").select(F.col("doc_id").alias("key"), "copies")
+    taken = docs.select(key.alias("key"), F.struct("*").alias("doc")).join(copies, "key")
     return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
 
 
