@@ -28,8 +28,8 @@ _ANGLE = r"<[^>]*+>"
 
 # A value whose delimiters are all closed is a sequence of closed atoms and plain characters.
 CLOSED_VALUE = rf"(?s)^(?:{_QUOTED}|{_COMMENT}|{_ANGLE}|[^\"(<]++)*+$"
-# Group labels (team: or "team a":) and group terminators (";") outside atoms; atoms are kept via $1.
-GROUP_SYNTAX = rf"(?s){_QUOTED}\s*+:|({_QUOTED}|{_COMMENT}|{_ANGLE})|[^,\"(<>:;@]*+:|;"
+# Group labels (team: or "team a" (all):) and group terminators (";") outside atoms; atoms are kept via $1.
+GROUP_SYNTAX = rf"(?s)(?:{_QUOTED}|{_COMMENT}|[^,\"(<>:;@]++)++:|({_QUOTED}|{_COMMENT}|{_ANGLE})|;"
 # One list item: a maximal run of atoms and characters other than a comma.
 LIST_ITEM = rf"(?s)(?:{_QUOTED}|{_COMMENT}|{_ANGLE}|[^,\"(<]++)++"
 # Text in the first angle bracket outside quotes and comments, and the display text before it.

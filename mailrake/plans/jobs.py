@@ -8,24 +8,29 @@ returned rows are exactly the persisted ones and nothing is computed twice.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailrake.operators import extract as X
-from mailrake.session import scratch_path, table, zone_session
+from mailrake.session import Scratch, scratch_path, table, zone_session
 from mailrake.sinks.csv import merge_csv_export as merge_csv
-from mailrake.sinks.csv import write_csv_append, write_csv_files
+from mailrake.sinks.csv import append_exact_csv, read_exact_csv, write_csv_append, write_csv_files
 from mailrake.sinks.parquet import write_partitioned
 from mailrake.sources.dumps import (
+    RECORD_MARK,
     TWO_FIELD_ROW,
+    dump_file_records,
     has_dump_header,
     is_two_field_row,
+    read_dump_lines,
     records_from_lines,
     records_from_text,
 )
-from mailrake.sources.exports import SIX, clean_export_lines
+from mailrake.sources.exports import CSV_HEADER, SIX, clean_export_lines
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -104,6 +109,54 @@ def clean_csv_job(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return rows
 
 
+def archive_to_clean_csv(
+    spark: SparkSession,
+    dumps: str,
+    exports: str,
+    out_dir: str,
+    zone: str = "UTC",
+    marker: str | re.Pattern = re.compile(RECORD_MARK),
+) -> DataFrame:
+    """Bring a CSV archive up to date from a folder of text dumps and one of earlier appended exports.
+
+    Each good record of the dumps and each row of the exports, repeats included, becomes a row of ``out_dir/csv``,
+    whose files have one header each. Records that are not a two-field CSV row go to ``out_dir/quarantine`` with their
+    file's path. A further run into the same folder adds its rows. ``marker`` starts a record: a literal
+    text, found while reading and without a shuffle, or a pattern. Returns all rows of the data set, as read back.
+    """
+    s = zone_session(spark, zone)
+    out = out_dir.rstrip("/")
+    with Scratch(s) as scratch:
+        recs = dump_file_records(s, dumps, marker)
+        ok, file, message = unwrap_columns(F.col("record"))
+        split = recs.select("dump_path", ok.alias("ok"), message.alias("message"), F.when(~ok, F.col("record")).alias("record"))
+        parsed = scratch.table(X.extract_emails(split, keep=("dump_path", "ok", "record")), "parsed-dumps")
+        lines = read_dump_lines(s, exports, "export_path")
+        cleaned = scratch.table(clean_export_lines(lines, path="dump_path", order="seq").select(*SIX), "cleaned-exports")
+        bad = parsed.where(~F.col("ok")).select("dump_path", "record")
+        if not bad.isEmpty():
+            bad.write.mode("append").parquet(f"{out}/quarantine")
+        append_exact_csv(parsed.where("ok").select(*SIX).union(cleaned), f"{out}/csv")
+    return read_archive(s, f"{out}/csv")
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a data set of :func:`archive_to_clean_csv`.
+
+    Values rarely hold line breaks. Unless a line is found that isn't a whole row, files are read in splits.
+    """
+    try:
+        lines = spark.read.text(path, lineSep="\n")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ", ".join(f"{name} string" for name in SIX))
+    whole = r'\A(?:"(?:[^"\r]++|"")*+"(?:,|\z)){6}\z|\A' + ",".join(CSV_HEADER) + r"\z"
+    quoted_header = ",".join(f'"{name}"' for name in CSV_HEADER)
+    broken = lines.where(~F.col("value").rlike(whole) & (F.col("value") != quoted_header))
+    return read_exact_csv(spark, path, line_breaks=not broken.isEmpty())
+
+
 def merge_csv_export(
     spark: SparkSession,
     tables_dir: str,

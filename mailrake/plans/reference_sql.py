@@ -495,7 +495,7 @@ FROM kinds GROUP BY ALL
 DEPARTMENT_TRAFFIC_SQL = "WITH " + FACTS_CTE_SQL + OWNERS_CTE_SQL + """
 , pairs AS (
   SELECT DISTINCT r.message_key, s.department AS from_department, d.department AS to_department
-  FROM recips r JOIN owner_of s ON s.address = r.sender JOIN owner_of d ON d.address = r.address
+  FROM recips r JOIN owner_pairs s ON s.address = r.sender JOIN owner_pairs d ON d.address = r.address
 )
 SELECT from_department, to_department, count(*) AS n_messages FROM pairs GROUP BY ALL
 """

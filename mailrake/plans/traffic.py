@@ -197,10 +197,10 @@ def internal_external_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def department_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages flowing between departments of mailbox owners."""
+    """Messages flowing between departments of mailbox owners. An address that several owners share counts for each."""
     s = zone_session(spark)
     msgs = messages(_mail(s, tables_dir), ["sender", "recipients"]).filter(F.col("sender").isNotNull())
-    owner = address_owner(table(s, tables_dir, "mailbox_owners"))
+    owner = owner_addresses(table(s, tables_dir, "mailbox_owners")).select("address", "department").distinct()
     src = owner.select(F.col("address").alias("sender"), F.col("department").alias("from_department"))
     dst = owner.select(F.col("address").alias("_r"), F.col("department").alias("to_department"))
     inside = msgs.join(src, "sender")

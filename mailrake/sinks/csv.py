@@ -62,6 +62,25 @@ def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*[normalize_empty(F.col(h)).alias(c) for c, h in zip(SIX, CSV_HEADER)])
 
 
+# Every value in quotes, inner quotes doubled: any text reads back as it was, backslashes included.
+_EXACT = {"header": "true", "quoteAll": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def append_exact_csv(df: DataFrame, path: str) -> bool:
+    """Append the six columns so that :func:`read_exact_csv` gives the same texts; an empty frame writes nothing."""
+    out = to_csv_columns(df)
+    if out.isEmpty():
+        return False
+    out.write.mode("append").options(**_EXACT).csv(path)
+    return True
+
+
+def read_exact_csv(spark: SparkSession, path: str, line_breaks: bool) -> DataFrame:
+    """Rows that :func:`append_exact_csv` wrote. Only values with ``line_breaks`` need whole files in one task."""
+    raw = spark.read.schema(CSV_SCHEMA).options(**_EXACT, lineSep="\n", multiLine=str(line_breaks).lower()).csv(path)
+    return raw.select(*[normalize_empty(F.col(h)).alias(c) for c, h in zip(SIX, CSV_HEADER)])
+
+
 def merge_csv_export(
     spark: SparkSession, src: str, dst: str, n_files: int = 1, order_by: Sequence[str] = ()
 ) -> DataFrame:

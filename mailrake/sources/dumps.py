@@ -6,7 +6,10 @@ with a double quote, a ``lowercase-lowercase/`` mailbox and a slash opens a reco
 runs to the next such line or to the end of its file. Lines before a file's first record
 (comments, blank lines, the ``"file","message"`` header) are preamble and are dropped.
 
-Two record assemblers are provided:
+Three record assemblers are provided:
+
+* :func:`records_by_marker` for text files whose records start with a literal text. The reader cuts
+  the records itself, at any split of a file, so nothing is shuffled.
 
 * :func:`records_from_lines` for a table of lines (one row per physical line). It never
   sends a whole file to one task: record numbers come from a per-chunk count of start lines,
@@ -18,6 +21,8 @@ Two record assemblers are provided:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +32,9 @@ from mailrake.operators.filters import keep_rows
 RECORD_MARK = r'"[a-z]+-[a-z]+/'
 RECORD_START = "^" + RECORD_MARK
 # A good record is exactly one CSV row of two double-quoted fields with doubled inner quotes.
-TWO_FIELD_ROW = r'(?s)^"((?:[^"]++|"")*+)","((?:[^"]++|"")*+)"$'
+TWO_FIELD_ROW = r'(?s)^"((?:[^"]++|"")*+)","((?:[^"]++|"")*+)"\z'
 # Record text is trimmed of control characters and spaces, U+0000 to U+0020, at both ends.
-_EDGE = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 DUMP_HEADER = '"file","message"'
 
 
@@ -169,6 +174,34 @@ def read_dump_lines(spark: SparkSession, paths: str | list[str], path_column: st
     )
 
 
+# What may stand before a file's first record: comments, empty lines and the header.
+_PREAMBLE = rf"(?:(?:#[^\n]*|[\x00-\x20&&[^\n]]*|{DUMP_HEADER}\s*)(?:\n|\z))*+"
+
+
+def records_by_marker(spark: SparkSession, paths: str | list[str], marker: str) -> DataFrame:
+    """Records that start with the literal ``marker`` at the start of a line: ``(dump_path, record)``.
+
+    The text reader takes a line end and the marker as separator, and finds the records that cross a split as it
+    finds lines. Only a file's first piece can be something else than a record: it is the
+    preamble, or a record that still has its marker.
+    """
+    pieces = spark.read.text(paths, lineSep="\n" + marker)
+    text = F.regexp_replace("value", r"\r(?=\n)|\r\z", "")
+    at_start = F.col("_metadata.file_block_start") == 0
+    found = pieces.select(F.col("_metadata.file_path").alias("dump_path"), text.alias("text"), at_start.alias("at_start"))
+    marked = F.col("at_start") & F.col("text").startswith(marker)
+    preamble = F.col("at_start") & F.col("text").rlike(rf"\A{_PREAMBLE}\z")
+    record = F.when(marked, F.col("text")).otherwise(F.concat(F.lit(marker), "text"))
+    return found.where(~preamble | marked).select("dump_path", trim_record(record).alias("record"))
+
+
+def dump_file_records(spark: SparkSession, paths: str | list[str], marker: str | re.Pattern) -> DataFrame:
+    """``(dump_path, record)`` of text files; records start with a literal text or where a pattern matches a line's start."""
+    if isinstance(marker, str):
+        return records_by_marker(spark, paths, marker)
+    return records_from_files(spark, paths, f"^(?:{marker.pattern})").select("dump_path", "record")
+
+
 def records_from_files(spark: SparkSession, paths: str | list[str], marker: str = RECORD_START) -> DataFrame:
     """Records of dump text files read straight from storage: ``(dump_path, record_no, record)``."""
     lines = read_dump_lines(spark, paths)

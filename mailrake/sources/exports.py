@@ -20,9 +20,9 @@ SIX = ["from_list", "to_list", "cc_list", "bcc_list", "subject", "sent_date"]
 # Header names of the six-column CSV, in column order.
 CSV_HEADER = ["From", "To", "CC", "BCC", "Subject", "Sent-Date"]
 
-_QUOTED_BODY = r'"((?:[^"\\]++|\\.)*+)'
+_QUOTED_BODY = r'"((?:[^"\\]++|\\.|\\\z)*+)'  # a backslash at the line's end stands for itself
 # One field after its comma (the line gets one in front): quoted (with ignored tail) or plain.
-CSV_FIELD = r'(?s),("(?:[^"\\]++|\\.)*+(?:"[^,]*+)?|[^,]*+)'
+CSV_FIELD = r'(?s),("(?:[^"\\]++|\\.|\\\z)*+(?:"[^,]*+)?|[^,]*+)'
 
 
 def normalize_empty(c: Column) -> Column:

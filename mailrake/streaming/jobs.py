@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from mailrake.operators.extract import SIX, keep_rows, message_sent_at, norm_address
 from mailrake.session import scratch_path, zone_session
 from mailrake.sources.dumps import records_from_text
+from mailrake.streaming.keyed import keep_largest
 from mailrake.streaming.landing import (
     delivery_records,
     first_deliveries,
@@ -206,7 +207,7 @@ def stream_mailbox_arrivals(
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = _ingest_new(batch, out, batch_id)
         per_file = new.select(
-            F.split("path", "/")[1].alias("mailbox"),
+            F.get(F.split("path", "/"), 1).alias("mailbox"),
             F.window("arrived_at", "1 hour").start.alias("window_start"),
             F.size(records_from_text(F.col("content"))).alias("n_rec"),
         )
@@ -263,24 +264,11 @@ def upsert_message_table(
 ) -> DataFrame:
     """A table of parsed messages keyed by Message-ID, kept current as deliveries arrive.
 
-    Each micro-batch appends its change set (per key, the row of the latest delivery and the
-    last record in it) to ``out/changes``; the current table merges all change sets on read,
-    keeping per key the row with the greatest (arrived_at, path, record_no). Re-merging a
-    delivery therefore changes nothing, and merge order does not matter.
+    The table is the state of the stream: one row per key, from the latest delivery and the last record in it. Merging a
+    delivery again changes nothing, and each micro-batch touches only the keys that it brings.
     """
     s, out, stream, ck = _setup(spark, tables_dir, out_dir, landing, "upsert", max_files_per_trigger)
-    order = F.struct("arrived_at", "path", "record_no")
-    row = F.struct("message_id", "file", *SIX, "arrived_at", "path", "record_no")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        deliveries = batch.groupBy("path", "arrived_at").agg(F.min("content").alias("content"))
-        good = keep_rows(parsed_records(deliveries), ~F.col("parse_error") & F.col("message_id").isNotNull())
-        changes = good.groupBy("message_id").agg(F.max_by(row, order).alias("r")).select("r.*")
-        write_batch(changes, f"{out}/changes", batch_id)
-
-    run_available(stream, handle, ck)
-    schema = "message_id STRING, file STRING, " + ", ".join(f"{c} STRING" for c in SIX)
-    schema += ", arrived_at TIMESTAMP, path STRING, record_no INT"
-    changes = read_batches(s, f"{out}/changes", schema)
-    current = changes.groupBy("message_id").agg(F.max_by(row, order).alias("r")).select("r.*")
-    return current.select("message_id", "file", *SIX, "arrived_at")
+    good = keep_rows(parsed_records(stream), ~F.col("parse_error") & F.col("message_id").isNotNull())
+    row = F.struct("arrived_at", "path", "record_no", "file", *SIX)
+    current = keep_largest(good, ["message_id"], row, ck)
+    return current.select("message_id", "value.file", *[f"value.{name}" for name in SIX], "value.arrived_at")
