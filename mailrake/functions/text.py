@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ MENTION = r"[A-Za-z0-9._%+\-]+@(?:[A-Za-z0-9\-]+\.)+[A-Za-z]{2,}"
 PHONE = r"(?<!\d)\d{3}-\d{4}(?!\d)"
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, and not again for each element inside another array function."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def body_words(body: Column) -> Column:
     """Lower-cased words of a text, in order; NULL text gives an empty array.
 

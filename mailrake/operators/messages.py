@@ -80,14 +80,19 @@ def parsed_rows(mail: DataFrame) -> DataFrame:
     )
 
 
-def messages(mail: DataFrame, fields: Iterable[str] = (), with_counts: bool = False) -> DataFrame:
+def messages(
+    mail: DataFrame, fields: Iterable[str] = (), with_counts: bool = False, values: dict[str, Column] | None = None
+) -> DataFrame:
     """One row per message: ``message_key``, representative ``file`` and the requested fields.
 
+    ``values`` adds columns by name, computed from fields (``FIELDS["body"]()``) before copies are collapsed, so that
+    only they are shuffled and not what they come from.
     ``with_counts`` adds ``n_rows`` (input rows, repeats included) and ``n_mailboxes``.
     """
-    fields = list(fields)
+    columns = {f: FIELDS[f]() for f in fields} | (values or {})
+    fields = list(columns)
     rows = keep_rows(parsed_rows(mail), ~F.col("parse_error"))
-    rows = rows.select("message_key", "file", "mailbox", *[FIELDS[f]().alias(f) for f in fields])
+    rows = rows.select("message_key", "file", "mailbox", *[column.alias(name) for name, column in columns.items()])
     payload = F.struct(*[F.col(c) for c in ["file", *fields]])
     aggs = [F.min_by(payload, F.col("file")).alias("_rep")]
     if with_counts:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailrake.operators.messages import mailbox_of, messages, recipient_rows
+from mailrake.operators.messages import FIELDS, mailbox_of, messages, recipient_rows
 from mailrake.session import table, zone_session
 
 
-def _messages(spark: SparkSession, tables_dir: str, fields) -> DataFrame:
+def _messages(spark: SparkSession, tables_dir: str, fields=(), values=None) -> DataFrame:
     s = zone_session(spark)
-    return messages(table(s, tables_dir, "mail_messages", parallel=True).select("file", "message"), fields)
+    return messages(table(s, tables_dir, "mail_messages", parallel=True).select("file", "message"), fields, values=values)
 
 
 def approx_distinct_senders(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -26,8 +26,8 @@ def approx_distinct_senders(spark: SparkSession, tables_dir: str, rsd: float = 0
 
 def approx_body_length_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile body length per mailbox (rank error 1/``accuracy``)."""
-    msgs = _messages(spark, tables_dir, ["body"])
-    lengths = msgs.select(mailbox_of(F.col("file")).alias("mailbox"), F.coalesce(F.length("body"), F.lit(0)).alias("n"))
+    length = F.coalesce(F.length(FIELDS["body"]()), F.lit(0))
+    lengths = _messages(spark, tables_dir, values={"n": length}).select(mailbox_of(F.col("file")).alias("mailbox"), "n")
     q = F.percentile_approx("n", [0.5, 0.9, 0.99], accuracy)
     out = lengths.groupBy("mailbox").agg(F.count(F.lit(1)).alias("n_messages"), q.alias("q"))
     return out.select(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailrake.operators.messages import mailbox_of, messages
+from mailrake.operators.messages import FIELDS, mailbox_of, messages
 from mailrake.session import scratch_path, table, zone_session
 from mailrake.sinks.parquet import write_partitioned
 
@@ -42,13 +42,14 @@ def message_table(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     s = zone_session(spark)
     out = out_dir.rstrip("/") if out_dir else scratch_path(s, "message-table")
     mail = table(s, tables_dir, "mail_messages", parallel=True).select("file", "message")
-    msgs = messages(mail, [*MESSAGE_FIELDS, "body"], with_counts=True)
+    length = F.coalesce(F.length(FIELDS["body"]()), F.lit(0))
+    msgs = messages(mail, MESSAGE_FIELDS, with_counts=True, values={"body_length": length})
     rows = msgs.select(
         "message_key",
         "file",
         mailbox_of(F.col("file")).alias("mailbox"),
         *MESSAGE_FIELDS,
-        F.coalesce(F.length("body"), F.lit(0)).alias("body_length"),
+        "body_length",
         "n_rows",
         "n_mailboxes",
         F.coalesce(F.date_format("sent_at", "yyyy-MM"), F.lit("__none__")).alias("month"),
