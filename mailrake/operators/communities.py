@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from mailrake.session import Scratch, materialize
 
-LEAST_GAIN = 1e-4
-PATIENCE = 3  # rounds without a better modularity
+LEAST_GAIN = 1e-3
+PATIENCE = 2  # rounds without a better modularity
 
 
 def _modularity(links: DataFrame, labels: DataFrame, total: float) -> float:
