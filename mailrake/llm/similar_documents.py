@@ -118,18 +118,19 @@ def promising_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataF
     return both.where(most * (100 + percent) >= (F.col("n") + F.col("m")) * percent).select("a", "b")
 
 
-def may_have_links(classes: DataFrame, percent: int) -> DataFrame:
-    """``classes`` without those whose first shingles rarely occur in other sets.
+def may_have_links(sets: DataFrame, percent: int) -> DataFrame:
+    """``sets`` without those whose first shingles rarely occur in other sets.
 
     Let x and y be linked, and the first shingles of x end no later than those of y. All but a few of them, one less
     than a prefix of x, are in y, and so among its first ones. That leaves a prefix of x, which is least for the smallest
-    set that can be linked with y.
+    set that can be linked with y. A shingle that one set alone has is counted for it right where shingles are summed.
     """
-    tokens = classes.select("id", F.explode(F.concat("prefix", "next")).alias("token"))
-    repeated = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1").select("token")
-    shared = tokens.join(repeated, "token", "left_semi").groupBy("id").agg(F.count(F.lit(1)).alias("shared"))
+    tokens = sets.select("doc_id", F.explode(F.concat("prefix", "next")).alias("token"))
+    owners = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets"), F.min("doc_id").alias("doc_id")).where("sets = 1")
+    own = owners.groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
+    shared = F.size("prefix") + F.size("next") - F.coalesce("own", F.lit(0))
     smallest = F.ceil(F.col("n") * percent / 100 - 1e-6)
-    return classes.join(shared, "id").where(F.col("shared") > F.floor(smallest * (100 - percent) / 100 + 1e-6)).drop("shared", "next")
+    return sets.join(own, "doc_id", "left").where(shared > F.floor(smallest * (100 - percent) / 100 + 1e-6)).drop("own", "next")
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, k: int, percent: int, scratch: Scratch) -> DataFrame:
@@ -149,7 +150,6 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, k: int, percent: int, scrat
 
 def join_classes(classes: DataFrame, docs: DataFrame, k: int, percent: int, scratch: Scratch) -> DataFrame:
     """``id`` and ``component`` of the ``classes`` that are similar to others."""
-    classes = scratch.table(may_have_links(classes, percent), "shared-classes")
     entries = classes.select("id", "n", "common", F.posexplode("prefix").alias("before", "token"))
     repeated = entries.groupBy("token").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1").select("token")
     entries = scratch.table(entries.join(repeated, "token", "left_semi"), "shared-tokens")
@@ -196,12 +196,18 @@ def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
 
 
 def label_documents(docs: DataFrame, k: int, percent: int, scratch: Scratch) -> DataFrame:
-    sets = scratch.table(shingle_sets(docs, k, percent), "shingle-sets")
-    whole = F.min_by(F.struct("n", "prefix", "next", "common"), "doc_id").alias("row")
-    classes = sets.where("n > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("id"), whole).select("set_id", "id", "row.*")
+    """The work of :func:`similar_documents`. Only sets that may have links are collapsed to classes and joined."""
+    whole = scratch.table(shingle_sets(docs, k, percent), "shingle-sets")
+    linkable = scratch.table(may_have_links(whole.where("n > 0 and doc_id is not null"), percent), "linkable-sets")
+    sets = scratch.table(whole.select("doc_id", "set_id", "n"), "sets")
+    scratch.remove(whole)
+    row = F.min_by(F.struct("n", "prefix", "common"), "doc_id").alias("row")
+    classes = linkable.groupBy("set_id").agg(F.min("doc_id").alias("id"), row).select("set_id", "id", "row.*")
     classes = scratch.table(classes, "classes")
+    scratch.remove(linkable)
     joined = join_classes(classes, docs, k, percent, scratch)
     labels = classes.select("set_id", "id").join(joined, "id", "left").select("set_id", F.coalesce("component", "id").alias("component_id"))
-    linked = sets.where("n > 0 and doc_id is not null").select("doc_id", "set_id", "n").join(labels, "set_id").select("doc_id", "n", "component_id")
+    found = sets.where("n > 0 and doc_id is not null").join(labels, "set_id", "left")
+    linked = found.select("doc_id", "n", F.coalesce("component_id", "doc_id").alias("component_id"))
     alone = sets.where("n = 0 or doc_id is null").select("doc_id", "n", F.col("doc_id").alias("component_id"))
     return linked.union(alone).select("doc_id", F.col("n").cast("long").alias("n_shingles"), "component_id")
