@@ -136,7 +136,8 @@ def may_have_links(sets: DataFrame, percent: int) -> DataFrame:
 def similar_pairs(pairs: DataFrame, docs: DataFrame, k: int, percent: int, scratch: Scratch) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose whole sets are similar enough."""
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = probably_in(docs, needed).join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # Not a semi join: a large one is moved ahead of the bitmap, and all texts are shuffled for it.
+    texts = probably_in(docs, needed).join(needed, "doc_id").dropDuplicates(["doc_id"])
 
     @F.pandas_udf("array<long>")
     def shingles(texts: pd.Series) -> pd.Series:
