@@ -32,7 +32,7 @@ from mailrake.llm.components import connected_components
 from mailrake.session import Scratch, materialize
 
 CELLS = 1 << 17
-ID_BITS = 1 << 22
+ID_BITS = 1 << 24
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -95,13 +95,13 @@ def may_link(n: Column, before: Column, other_n: Column, other_before: Column, p
 def probably_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without most rows whose ``doc_id`` is not in ``ids``, by a broadcast bitmap of hashed ids.
 
-    No wanted row is lost. Texts that a join would discard are so not shuffled for it.
+    No wanted row is lost. Texts and prefixes that a join would discard are so not shuffled for it.
     """
     cell = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
     word, bit = F.floor(cell / 64), F.call_function("shiftleft", F.lit(1).cast("long"), (cell % 64).cast("int"))
     bitmap = F.broadcast(ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))  # at most ID_BITS / 64 rows
-    placed = docs.select("doc_id", "text", word.alias("word"), bit.alias("bit"))
-    return placed.join(bitmap, "word").where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select("doc_id", "text")
+    placed = docs.select("*", word.alias("word"), bit.alias("bit"))
+    return placed.join(bitmap, "word").where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select(*docs.columns)
 
 
 def promising_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -119,7 +119,7 @@ def promising_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataF
 
 
 def may_have_links(sets: DataFrame, percent: int) -> DataFrame:
-    """``sets`` without those whose first shingles rarely occur in other sets.
+    """``sets`` without most of those whose first shingles rarely occur in other sets.
 
     Let x and y be linked, and the first shingles of x end no later than those of y. All but a few of them, one less
     than a prefix of x, are in y, and so among its first ones. That leaves a prefix of x, which is least for the smallest
@@ -128,16 +128,18 @@ def may_have_links(sets: DataFrame, percent: int) -> DataFrame:
     tokens = sets.select("doc_id", F.explode(F.concat("prefix", "next")).alias("token"))
     owners = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets"), F.min("doc_id").alias("doc_id")).where("sets = 1")
     own = owners.groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
-    shared = F.size("prefix") + F.size("next") - F.coalesce("own", F.lit(0))
+    sizes = sets.select("doc_id", "n", (F.size("prefix") + F.size("next")).alias("first"))
+    shared = F.col("first") - F.coalesce("own", F.lit(0))
     smallest = F.ceil(F.col("n") * percent / 100 - 1e-6)
-    return sets.join(own, "doc_id", "left").where(shared > F.floor(smallest * (100 - percent) / 100 + 1e-6)).drop("own", "next")
+    linkable = sizes.join(own, "doc_id", "left").where(shared > F.floor(smallest * (100 - percent) / 100 + 1e-6))
+    return probably_in(sets, linkable.select("doc_id")).drop("next")
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, k: int, percent: int, scratch: Scratch) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose whole sets are similar enough."""
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     # Not a semi join: a large one is moved ahead of the bitmap, and all texts are shuffled for it.
-    texts = probably_in(docs, needed).join(needed, "doc_id").dropDuplicates(["doc_id"])
+    texts = probably_in(docs.select("doc_id", "text"), needed).join(needed, "doc_id").dropDuplicates(["doc_id"])
 
     @F.pandas_udf("array<long>")
     def shingles(texts: pd.Series) -> pd.Series:
