@@ -32,6 +32,8 @@ CLOSED_VALUE = rf"(?s)^(?:{_QUOTED}|{_COMMENT}|{_ANGLE}|[^\"(<]++)*+$"
 GROUP_SYNTAX = rf"(?s)(?:{_QUOTED}|{_COMMENT}|[^,\"(<>:;@]++)++:|({_QUOTED}|{_COMMENT}|{_ANGLE})|;"
 # One list item: a maximal run of atoms and characters other than a comma.
 LIST_ITEM = rf"(?s)(?:{_QUOTED}|{_COMMENT}|{_ANGLE}|[^,\"(<]++)++"
+# The same for rendered lists, whose items end at semicolons.
+RENDERED_ITEM = rf"(?s)(?:{_QUOTED}|{_COMMENT}|{_ANGLE}|[^;\"(<]++)++"
 # Text in the first angle bracket outside quotes and comments, and the display text before it.
 ANGLE_ADDR = rf"(?s)^(?:{_QUOTED}|{_COMMENT}|[^\"(<]++)*+<([^>]*+)>"
 DISPLAY = rf"(?s)^((?:{_QUOTED}|{_COMMENT}|[^\"(<]++)*+)<"
@@ -79,3 +81,10 @@ def address_items(values: Column) -> Column:
 def render_items(items: Column) -> Column:
     """Join rendered items with ``"; "``; an empty list gives ``""``."""
     return F.coalesce(F.array_join(F.transform(items, lambda a: a["rendered"]), "; "), F.lit(""))
+
+
+def rendered_addresses(value: Column) -> Column:
+    """The addresses of a list that :func:`render_items` wrote; none if it is empty or has an unclosed delimiter."""
+    items = F.filter(F.transform(F.regexp_extract_all(value, F.lit(RENDERED_ITEM), 0), _trim), lambda s: s != F.lit(""))
+    addresses = F.transform(items, lambda item: _item(item)["address"])
+    return F.when(has_unclosed_delimiter(value), F.array().cast("array<string>")).otherwise(addresses)

@@ -81,13 +81,18 @@ def parsed_rows(mail: DataFrame) -> DataFrame:
 
 
 def messages(
-    mail: DataFrame, fields: Iterable[str] = (), with_counts: bool = False, values: dict[str, Column] | None = None
+    mail: DataFrame,
+    fields: Iterable[str] = (),
+    with_counts: bool = False,
+    values: dict[str, Column] | None = None,
+    with_mailboxes: bool = False,
 ) -> DataFrame:
     """One row per message: ``message_key``, representative ``file`` and the requested fields.
 
     ``values`` adds columns by name, computed from fields (``FIELDS["body"]()``) before copies are collapsed, so that
     only they are shuffled and not what they come from.
-    ``with_counts`` adds ``n_rows`` (input rows, repeats included) and ``n_mailboxes``.
+    ``with_counts`` adds ``n_rows`` (input rows, repeats included) and ``n_mailboxes``; ``with_mailboxes`` adds
+    ``mailboxes``, the sorted array of the mailboxes that hold the message.
     """
     columns = {f: FIELDS[f]() for f in fields} | (values or {})
     fields = list(columns)
@@ -97,10 +102,14 @@ def messages(
     aggs = [F.min_by(payload, F.col("file")).alias("_rep")]
     if with_counts:
         aggs += [F.count(F.lit(1)).alias("n_rows"), F.count_distinct("mailbox").alias("n_mailboxes")]
+    if with_mailboxes:
+        aggs.append(F.sort_array(F.collect_set("mailbox")).alias("mailboxes"))
     out = rows.groupBy("message_key").agg(*aggs)
     cols = ["message_key", F.col("_rep.file").alias("file"), *[F.col(f"_rep.{f}").alias(f) for f in fields]]
     if with_counts:
         cols += ["n_rows", "n_mailboxes"]
+    if with_mailboxes:
+        cols.append("mailboxes")
     return out.select(*cols)
 
 

@@ -47,8 +47,16 @@ def _quote(text: Column) -> Column:
     return let(F.split(F.get(header_and_text, 0), BEFORE_LABEL), fields)
 
 
+def _lines(body: Column) -> Column:
+    return F.concat(F.lit("\n"), F.regexp_replace(body, r"\r\n?", "\n"))
+
+
+def own_text(body: Column) -> Column:
+    """A body up to the first message that it quotes, with line ends ``\\n`` and outer white space removed; NULL for a NULL body."""
+    return F.btrim(F.get(F.split(_lines(body), SEPARATOR, 2), 0), F.lit(" \t\r\n"))
+
+
 def quotes(body: Column) -> Column:
     """The quotes of a body in order, as an array of structs; empty without separators, NULL for a NULL body."""
-    lines = F.concat(F.lit("\n"), F.regexp_replace(body, r"\r\n?", "\n"))
-    pieces = F.split(lines, SEPARATOR)
+    pieces = F.split(_lines(body), SEPARATOR)
     return F.transform(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0))), _quote)

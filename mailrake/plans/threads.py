@@ -19,7 +19,7 @@ def _messages(spark: SparkSession, tables_dir: str, fields) -> DataFrame:
     return messages(table(s, tables_dir, "mail_messages", parallel=True).select("file", "message"), fields)
 
 
-def _ids(values: str) -> F.Column:
+def named_ids(values: str) -> F.Column:
     return F.regexp_extract_all(F.concat_ws(" ", F.col(values)), F.lit(MESSAGE_ID), 0)
 
 
@@ -27,31 +27,34 @@ def thread_links(msgs: DataFrame) -> DataFrame:
     """Links ``(src, dst)`` from each message to the messages its In-Reply-To and References name."""
     refs = msgs.select(
         F.col("message_key").alias("src"),
-        F.explode(F.concat(_ids("in_reply_to"), _ids("references"))).alias("dst"),
+        F.explode(F.concat(named_ids("in_reply_to"), named_ids("references"))).alias("dst"),
     )
     keys = msgs.select(F.col("message_key").alias("dst"))
     return refs.join(keys, "dst", "left_semi").filter(F.col("src") != F.col("dst")).distinct()
 
 
-def thread_reconstruction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Threads as connected components of reply links; id is the smallest message key."""
-    msgs = materialize(_messages(spark, tables_dir, ["in_reply_to", "references"]), "threads")
+def thread_ids(msgs: DataFrame) -> DataFrame:
+    """``(message_key, thread_id)``: threads are connected components of reply links, named by their smallest message key."""
     # Only linked messages take part in the iterations; every other message is a thread of one.
     linked = connected_components(thread_links(msgs))
     alone = msgs.select(F.col("message_key").alias("id")).join(linked.select("id"), "id", "left_anti")
-    comp = linked.union(alone.select("id", F.col("id").alias("component")))
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("thread_size"))
-    return comp.join(sizes, "component").select(
-        F.col("id").alias("message_key"), F.col("component").alias("thread_id"), "thread_size"
-    )
+    return linked.union(alone.select("id", F.col("id").alias("component"))).toDF("message_key", "thread_id")
+
+
+def thread_reconstruction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Threads as connected components of reply links; id is the smallest message key."""
+    msgs = materialize(_messages(spark, tables_dir, ["in_reply_to", "references"]), "threads")
+    threads = thread_ids(msgs)
+    sizes = threads.groupBy("thread_id").agg(F.count(F.lit(1)).alias("thread_size"))
+    return threads.join(sizes, "thread_id").select("message_key", "thread_id", "thread_size")
 
 
 def reply_parents(msgs: DataFrame) -> DataFrame:
     """``(message_key, parent_key)``: the first In-Reply-To id that is another message's key,
     else the last such References id, else NULL."""
     keys = msgs.select(F.col("message_key").alias("ref"))
-    irt = msgs.select("message_key", F.posexplode(_ids("in_reply_to")).alias("pos", "ref")).withColumn("src", F.lit(0))
-    refs = msgs.select("message_key", F.posexplode(_ids("references")).alias("pos", "ref")).withColumn("src", F.lit(1))
+    irt = msgs.select("message_key", F.posexplode(named_ids("in_reply_to")).alias("pos", "ref")).withColumn("src", F.lit(0))
+    refs = msgs.select("message_key", F.posexplode(named_ids("references")).alias("pos", "ref")).withColumn("src", F.lit(1))
     cands = irt.union(refs).filter(F.col("ref") != F.col("message_key")).join(keys, "ref", "left_semi")
     # In-Reply-To wins over References; within In-Reply-To the first id, within References the last.
     order = F.struct(F.col("src"), F.when(F.col("src") == 0, F.col("pos")).otherwise(-F.col("pos")))
