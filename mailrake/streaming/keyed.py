@@ -18,7 +18,10 @@ from mailrake.functions.headers import first_value, header_values
 from mailrake.operators.extract import parse_error_col, sent_col, with_headers
 from mailrake.operators.filters import keep_rows
 from mailrake.session import zone_session
-from mailrake.streaming.landing import DEFAULT_FILES_PER_TRIGGER, delivery_records
+from mailrake.streaming.landing import delivery_records
+
+# Text per micro-batch unless the caller chooses a number of files: landed files are small, and each batch has fixed costs.
+DEFAULT_BYTES_PER_TRIGGER = 1 << 30
 
 
 def keep_largest(stream: DataFrame, key: list[str], value: Column, checkpoint: str) -> DataFrame:
@@ -41,8 +44,8 @@ def keep_largest(stream: DataFrame, key: list[str], value: Column, checkpoint: s
 
 def read_text_landing(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landing folder of text files as a stream: ``path`` below the folder, ``arrived_at`` (last change), ``content``."""
-    files = max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER
-    texts = spark.readStream.option("maxFilesPerTrigger", files).text(landing, wholetext=True, recursiveFileLookup=True)
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", DEFAULT_BYTES_PER_TRIGGER)
+    texts = spark.readStream.option(*limit).text(landing, wholetext=True, recursiveFileLookup=True)
     folder = re.sub(r"^\w+:/*", "/", landing).rstrip("/")
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     below = F.regexp_replace(path, rf"^.*?\Q{folder}\E/", "")

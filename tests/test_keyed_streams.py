@@ -57,3 +57,13 @@ def test_order_batches_and_restarts_change_nothing(spark, scratch):
         land(f"{scratch}/two", part, 1_000_000 + 10 * i)
         last = found(track_replies(spark, f"{scratch}/two", f"{scratch}/out-two", 1))
     assert last == EXPECTED
+
+
+def test_many_small_files_share_a_batch(spark, scratch):
+    os.makedirs(f"{scratch}/many")
+    for i in range(1100):
+        with open(f"{scratch}/many/{i}.txt", "w") as file:
+            file.write(text((f"<{i}>", f"<{i - 1}>", 1)))
+    rows = found(track_replies(spark, f"{scratch}/many", f"{scratch}/out"))
+    assert rows == sorted((f"<{i}>", int(i < 1099), "16:01" if i < 1099 else None) for i in range(1100))
+    assert [name for name in os.listdir(f"{scratch}/out/_checkpoint/commits") if name.isdigit()] == ["0"]
