@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mailrake.sources.exports import CSV_HEADER, SIX, normalize_empty
@@ -51,14 +51,20 @@ def write_csv_files(df: DataFrame, path: str, n_files: int = 1, order_by: Sequen
             .sortWithinPartitions(*keys, F.col("_tie"))
             .drop("_tie")
         )
+    elif n_files == 1:
+        out = out.repartition(1)
     else:
         out = out.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(n_files, "_tie").drop("_tie")
     out.write.mode("error").options(**_WRITE_OPTIONS).csv(path)
 
 
-def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read six-column CSV files back, with empty values normalised to ``""``."""
-    raw = spark.read.schema(CSV_SCHEMA).options(header="true", multiLine="true").csv(path)
+def read_csv_export(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """Read six-column CSV files back, with empty values normalised to ``""``.
+
+    Only values with ``line_breaks`` need whole files in one task.
+    """
+    lines = {"multiLine": "true"} if line_breaks else {"lineSep": "\n"}
+    raw = spark.read.schema(CSV_SCHEMA).options(header="true", **lines).csv(path)
     return raw.select(*[normalize_empty(F.col(h)).alias(c) for c, h in zip(SIX, CSV_HEADER)])
 
 
@@ -87,7 +93,10 @@ def merge_csv_export(
     """Compact appended CSV outputs under ``src`` into ``n_files`` files under ``dst``.
 
     Inputs are never deleted and a failed write fails the job. Returns the rows as read back
-    from ``dst``.
+    from ``dst``, in splits of its files unless a value holds a line break.
     """
-    write_csv_files(read_csv_export(spark, src), dst, n_files, order_by)
-    return read_csv_export(spark, dst)
+    rows = read_csv_export(spark, src)
+    observed = Observation()
+    broken = F.bool_or(F.concat(*SIX).contains("\n")).alias("broken")
+    write_csv_files(rows.observe(observed, broken), dst, n_files, order_by)
+    return read_csv_export(spark, dst, line_breaks=bool(observed.get["broken"]))

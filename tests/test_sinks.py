@@ -65,3 +65,17 @@ def test_partitioned_rerun_overwrites_only_its_months(spark, scratch):
     write_partitioned(spark.createDataFrame([("c", "2001-02")], "v string, month string"), out, "month")
     got = sorted(tuple(r) for r in spark.read.parquet(out).select("v", "month").collect())
     assert got == [("a", "2001-01"), ("c", "2001-02")]
+
+
+def test_merged_file_is_read_in_splits(spark, scratch):
+    """Values with quotes, commas, backslashes and lone carriage returns stay whole where a file is split; only line breaks prevent splits."""
+    data = [(f"a{i}@x.example", 'say "hi", b', "c\\d", "mid\rdle", f"{i}" * 9, "end\r") for i in range(400)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    for name, extra, split in (("plain", [], True), ("broken", [("two\nlines", "", "", "", "", "")], False)):
+        src, dst = f"{scratch}/{name}", f"{scratch}/{name}-merged"
+        write_csv_append(rows(spark, data + extra), src)
+        back = merge_csv_export(session, src, dst)
+        assert sorted(tuple(r) for r in back.collect()) == sorted(data + extra)
+        assert (back.rdd.getNumPartitions() > 1) == split
