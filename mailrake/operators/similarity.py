@@ -19,19 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailrake.functions.text import body_words
+from mailrake.operators.filters import keep_rows
 from mailrake.session import materialize
 
 
 def shingle_hashes(words: Column, k: int = 5) -> Column:
     """Distinct 64-bit hashes of the ``k``-word shingles of a word array."""
     n = F.size(words)
-    shifted = [F.slice(words, i + 1, F.greatest(n - i, F.lit(0))) for i in range(k)]
-    zipped = F.arrays_zip(*shifted)
-    full = F.filter(zipped, lambda z: z[str(k - 1)].isNotNull())
-    grams = F.transform(full, lambda z: F.concat_ws(" ", *[z[str(i)] for i in range(k)]))
-    whole = F.array(F.array_join(words, " "))
-    shingles = F.when(n >= k, grams).when(n > 0, whole).otherwise(F.array().cast("array<string>"))
-    return F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s)))
+    runs = F.arrays_zip(*[F.slice(words, i + 1, F.greatest(n - F.lit(k - 1), F.lit(0))) for i in range(k)])
+    hashes = F.transform(runs, lambda run: F.xxhash64(run))
+    whole = F.array(F.xxhash64(words))
+    return F.array_distinct(F.when(n >= k, hashes).when(n > 0, whole).otherwise(F.array().cast("array<bigint>")))
 
 
 def minhash_bands(sets: DataFrame, n_bands: int, rows: int) -> DataFrame:
@@ -63,10 +61,9 @@ def near_duplicates(
     Shingle sets are computed once and written to the shared checkpoint folder, since the
     candidate search, the scoring and the expansion to documents all read them.
     """
-    sets = docs.select(F.col(id_col).alias("id"), shingle_hashes(body_words(F.col(text_col)), k).alias("sh"))
-    sets = sets.filter(F.size("sh") > 0).withColumn(
-        "cls", F.sha2(F.concat_ws(",", F.array_sort("sh").cast("array<string>")), 256)
-    )
+    words = docs.select(F.col(id_col).alias("id"), body_words(F.col(text_col)).alias("words"))
+    sets = keep_rows(words.select("id", shingle_hashes(F.col("words"), k).alias("sh")), F.size("sh") > 0)
+    sets = sets.withColumn("cls", F.sha2(F.concat_ws(",", F.sort_array("sh").cast("array<string>")), 256))
     sets = materialize(sets, "shingles")
     members = sets.select("cls", "id")
     classes = materialize(sets.groupBy("cls").agg(F.first("sh").alias("sh")), "classes")

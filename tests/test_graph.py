@@ -5,7 +5,9 @@ import random
 import numpy as np
 
 from mailrake.operators.graph import connected_components, pagerank, tree_depth
+from mailrake.operators import similarity
 from mailrake.operators.similarity import near_duplicates
+from mailrake.session import materialize
 
 
 def brute_components(edges, nodes):
@@ -126,3 +128,18 @@ def test_near_duplicates_against_all_pairs(spark):
     must = [p for p, j in truth.items() if j >= 0.8]
     assert sum(p in got for p in must) >= 0.95 * len(must)
     assert ("short", "short2") in got and ("copy1", "copy2") in got
+
+
+def test_near_duplicates_split_each_text_once(spark, monkeypatch):
+    """Splitting a text into words is most of the work, so the first table written holds it once in its plan."""
+    plans = []
+
+    def written(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(df, name)
+
+    monkeypatch.setattr(similarity, "materialize", written)
+    docs = spark.createDataFrame([("a", "one two three four five six"), ("b", "One two, three four five six"), ("c", "--")], "id string, body string")
+    docs = docs.repartition(2)
+    assert [tuple(row) for row in near_duplicates(docs, "id", "body").collect()] == [("a", "b", 1.0)]
+    assert plans[0].count("regexp_extract_all") == 1
