@@ -5,7 +5,7 @@ import mailbox
 from urllib.parse import unquote
 
 from mailrake.plans.conversion import export_to_mail_table, mailbox_to_mbox
-from mailrake.plans.word_index import find_phrase, search_index
+from mailrake.plans.word_index import find_phrase, search_index, word_positions
 
 MAIL = [
     ("ann/1", "Message-ID: <1>\nSubject: Gas price\nFrom: Ann <ann@x.example>\nDate: Tue, 1 May 2001 05:09:00 +0000\n\nThe gas price, the GAS price.\r\nFrom here on\r>From there\nFromage"),
@@ -65,3 +65,13 @@ def test_export_table(spark, tmp_path):
     assert first["from_addresses"] == ["Ann@x.example", "bob@x.example", "Bob@x.example"] and first["to_addresses"] == first["cc_addresses"] == []
     assert first["printed"] == "2001-05-14 23:39:00" and first["subject"] == "hi"
     assert rows["odd-end", 13]["printed"] is None
+
+
+def test_word_positions_need_no_aggregation(spark):
+    texts = [("m1", "body", ["b", "a", "b", "é"]), ("m2", "body", []), ("m2", "subject", ["b"]), ("m1", "subject", ["a", "a"])]
+    found = word_positions(spark.createDataFrame(texts, "message_key string, field string, words array<string>").coalesce(1))
+    assert sorted((r["message_key"], r["field"], r["word"], r["positions"]) for r in found.collect()) == [
+        ("m1", "body", "a", [2]), ("m1", "body", "b", [1, 3]), ("m1", "body", "é", [4]), ("m1", "subject", "a", [1, 2]), ("m2", "subject", "b", [1])
+    ]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Sort" not in plan and "Exchange" not in plan
