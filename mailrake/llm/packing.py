@@ -122,8 +122,7 @@ def cut_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_dir: str |
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text)
+            for doc_id, ids in zip(batch["doc_id"], encode(batch["text"])):
                 n = len(ids) // ID.itemsize
                 starts = [0, *range((n - 1) % capacity + 1, n, capacity)]
                 for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], n])):

@@ -71,7 +71,7 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 0, tokenizer_dir
 
     @F.pandas_udf("binary")
     def text_ids(texts: pd.Series) -> pd.Series:
-        return pd.Series([encode(text) for text in texts], dtype=object)
+        return pd.Series(list(encode(texts)), dtype=object)
 
     docs.select("doc_id", text_ids("text").alias("ids")).write.option("compression", "zstd").parquet(kept)
     ids = with_range(spark.read.parquet(kept), "doc_id", "shard")  # by the ids of documents alone

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from mailrake.llm import tokens
 from mailrake.llm.packing import pack_documents, plan_places
 from mailrake.llm.token_files import decode_numbers, encode_numbers, read_token_files, write_token_files
 from mailrake.llm.tokens import ID, PART, TOKENIZER_FILE, UNSURE, part_ids, tokenizer_json
@@ -35,6 +36,28 @@ def test_ids_equal_those_of_the_whole_text(text):
     assert np.frombuffer(encoder.text_ids(text), ID).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.none() | st.lists(PARTS | st.sampled_from(["\0", " \0", "“a", " ก", "\u3000"]), max_size=8).map("".join), max_size=5))
+def test_ids_of_many_texts_equal_those_of_each(texts):
+    encoder = part_ids(tokenizer_json())
+    assert [np.frombuffer(ids, ID).tolist() for ids in encoder.ids_of_texts(texts)] == [ids_of(encoder.tokenizer, text) for text in texts]
+
+
+def test_repeated_words_are_cut_into_parts_once(tokenizer, monkeypatch):
+    cut = []
+
+    class Counted:
+        def findall(self, text):
+            cut.append(text)
+            return PART.findall(text)
+
+    monkeypatch.setattr(tokens, "PART", Counted())
+    text = "Over and over, the same words.\n" + " over and over,  the same words." * 500
+    encoder = tokens.PartIds(tokenizer_json())
+    assert np.frombuffer(encoder.text_ids(text), ID).tolist() == ids_of(tokenizer, text)
+    assert sum(map(len, cut)) < 200
+
+
 def test_parts_are_those_of_the_tokenizer_for_every_sure_character(tokenizer):
     for char in map(chr, [*range(0xD800), *range(0xE000, 0x110000)]):
         if not UNSURE.match(char):
