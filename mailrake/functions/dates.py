Sent dates and landed files: evaluate each text once

Symptom: late_file_report took 7175 CPU seconds per input GB, nearly all of it in one projection.
Evidence: the plan repeated the parse of a message's headers for every part of its date, and the clean-up of a landed file three times.
Fix: match a Date header once and read its parts from the match; cut a landed file into records in one pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1384 -> 226 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 147 -> 22 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 7316 -> 714 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 657 -> 63 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 1283 -> 228 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 138 -> 22 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -14,6 +14,8 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mailrake.functions.text import let
+
 # Named zones and their offsets in minutes east of UTC.
 ZONE_OFFSETS = {
     "UT": 0, "GMT": 0,
@@ -50,35 +52,39 @@ def _zone_minutes() -> Column:
 def parse_date_header(value: Column) -> Column:
     """``STRUCT<sent_at TIMESTAMP, offset_minutes INT>``; both NULL when unparsable."""
     v = F.trim(F.regexp_replace(value, " +", " "))
-    ok = v.rlike(DATE_PATTERN)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(v, DATE_PATTERN, i)
-
-    day = part(1).cast("int")
-    month = _month_numbers()[F.lower(part(2))]
-    y = part(3).cast("int")
-    year = (
-        F.when(F.length(part(3)) == 4, y)
-        .when(y < 50, y + 2000)
-        .otherwise(y + 1900)
-    )
-    sec = F.when(part(6) == "", F.lit("00")).otherwise(part(6))
-    zone = part(7)
+    date = F.get(F.regexp_extract_all(v, F.lit(DATE_PATTERN), F.lit(0)), 0)
+    parts = F.split(F.regexp_replace(date, DATE_PATTERN, "$1,$2,$3,$4,$5,$6,$7"), ",")
+    return let(parts, _instant)
+
+
+def _instant(parts: Column) -> Column:
+    """The result of :func:`parse_date_header` from the groups of ``DATE_PATTERN``; NULL stands for no match."""
+    day, month, year, hour, minute, second, zone = (F.get(parts, i) for i in range(7))
+    y = year.cast("int")
+    full_year = F.when(F.length(year) == 4, y).when(y < 50, y + 2000).otherwise(y + 1900)
     numeric = zone.rlike(r"^[+-]\d{4}$")
     hh = F.substring(zone, 2, 2).cast("int")
     mm = F.substring(zone, 4, 2).cast("int")
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset = F.when(numeric & (mm < 60), sign * (hh * 60 + mm)).when(~numeric, _zone_minutes()[F.upper(zone)])
     local = F.try_to_timestamp(
-        F.format_string("%04d-%02d-%02d %s:%s:%s +0000", year, month, day, part(4), part(5), sec),
+        F.format_string(
+            "%04d-%02d-%02d %s:%s:%s +0000",
+            full_year,
+            _month_numbers()[F.lower(month)],
+            day.cast("int"),
+            hour,
+            minute,
+            F.when(second == "", F.lit("00")).otherwise(second),
+        ),
         F.lit("yyyy-MM-dd HH:mm:ss Z"),
     )
-    sent_at = F.timestamp_seconds(F.unix_seconds(local) - offset.cast("long") * 60)
-    good = ok & sent_at.isNotNull()
-    return F.struct(
-        F.when(good, sent_at).alias("sent_at"),
-        F.when(good, offset).cast("int").alias("offset_minutes"),
+    sent_at = F.when(parts.isNotNull(), F.timestamp_seconds(F.unix_seconds(local) - offset.cast("long") * 60))
+    return let(
+        sent_at,
+        lambda at: F.struct(
+            at.alias("sent_at"), F.when(at.isNotNull(), offset).cast("int").alias("offset_minutes")
+        ),
     )
 
 

@@ -118,13 +118,11 @@ def records_from_text(content: Column, mark: str = RECORD_MARK) -> Column:
     """Records of one whole dump file held in a row: ``ARRAY<STRING>`` in file order.
 
     The text (one trailing ``\\r`` per line removed) is split once, at every line break that
-    is followed by a record mark; the first piece is preamble unless the file starts with a
-    mark. One linear pass, no per-line array indexing.
+    is followed by a record mark; the first piece is preamble unless it starts with a mark.
+    One linear pass, no per-line array indexing.
     """
-    text = F.regexp_replace(content, r"\r(?=\n)|\r\z", "")
-    pieces = F.split(text, r"\n(?=" + mark + ")")
-    first_is_record = text.rlike("^" + mark)
-    records = F.when(first_is_record, pieces).otherwise(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0))))
+    pieces = F.split(F.regexp_replace(content, r"\r(?=\n)|\r\z", ""), r"\n(?=" + mark + ")")
+    records = F.filter(pieces, lambda piece, i: (i > 0) | piece.rlike("^" + mark))
     return F.coalesce(F.transform(records, trim_record), F.array().cast("array<string>"))
 
 

@@ -3,7 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from mailrake.functions.dates import parse_date_header
 from mailrake.operators import extract as X
 from mailrake.session import zone_session
 
@@ -147,6 +149,8 @@ def test_missing_subject_is_null_then_empty(spark):
         ("not a date", None, None),
         ("", None, None),
         ("Mon, 14 May 2001 25:00:00 +0000", None, None),
+        ("14 May 2001 10:00:00 +0075", None, None),
+        ("14,May,2001,10,00,00,+0000", None, None),
     ],
 )
 def test_dates(spark, value, instant, offset):
@@ -158,3 +162,9 @@ def test_first_date_wins_and_missing_date(spark):
     msg = "Date: 1 Jan 2001 00:00:00 +0000\nDate: 2 Jan 2001 00:00:00 +0000\n\nb"
     rows = X.parse_sent_date(frame(spark, msg, "From: a@example.com\n\nb")).orderBy("file").collect()
     assert [r.sent_at for r in rows] == [dt.datetime(2001, 1, 1), None]
+
+
+def test_date_header_is_evaluated_once(spark):
+    df = spark.createDataFrame([("1 Jan 2001 00:00:00 +0000",)], "header string")
+    plan = df.select(parse_date_header(F.col("header"))["sent_at"])._jdf.queryExecution().analyzed().toString()
+    assert plan.splitlines()[0].count("header#") == 1

@@ -67,6 +67,14 @@ def test_empty_and_markerless_files(spark):
     assert [r.n for r in df.select(F.size(records_from_text(F.col("content"))).alias("n")).collect()] == [0, 0]
 
 
+def test_text_is_cut_into_records_once(spark):
+    mark = '"box-a/inbox/'
+    rows = [(f'{mark}1.","a"\r\n{mark}2.","b"\r',), (f'\n{mark}3.","c"',), (None,)]
+    found = spark.createDataFrame(rows, "content string").select(records_from_text(F.col("content")).alias("records"))
+    assert [r.records for r in found.collect()] == [[f'{mark}1.","a"', f'{mark}2.","b"'], [f'{mark}3.","c"'], []]
+    assert found._jdf.queryExecution().analyzed().toString().splitlines()[0].count("content#") == 1
+
+
 def test_marker_mid_line_does_not_split(spark):
     recs = records_from_lines(lines_frame(spark, ['"box-a/i/1.","x', 'see "box-a/i/2." here"']))
     assert recs.count() == 1
