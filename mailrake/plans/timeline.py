@@ -125,13 +125,16 @@ def zone_offset_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reply_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long replies take: each reply paired with the message its In-Reply-To names."""
     msgs = _dated(spark, tables_dir, "in_reply_to")
+    # Conditions are written so that none implies a key that isn't NULL. Such a filter would move below the collapse of
+    # copies on one side of the join, and each side would parse all mail for itself.
+    answers_another = F.coalesce(F.col("parent_key") != F.col("message_key"), F.lit(False))
     replies = msgs.select(
         "message_key", F.trim(F.get("in_reply_to", 0)).alias("parent_key"), "sender", "sent_at"
-    ).filter(F.col("parent_key").isNotNull() & (F.col("parent_key") != F.col("message_key")))
+    ).filter(answers_another)
     parents = msgs.select(
-        F.col("message_key").alias("parent_key"), F.col("sender").alias("parent_sender"), F.col("sent_at").alias("_ps")
+        F.col("message_key").alias("answered_key"), F.col("sender").alias("parent_sender"), F.col("sent_at").alias("_ps")
     )
-    joined = replies.join(parents, "parent_key")
+    joined = replies.join(parents, F.col("parent_key").eqNullSafe(F.col("answered_key")))
     return joined.select(
         "message_key",
         "parent_key",

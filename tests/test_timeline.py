@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from mailrake.plans.timeline import sessions
+from mailrake.plans.timeline import reply_latency, sessions
 
 
 def brute(rows, gap):
@@ -39,3 +39,30 @@ def test_sessions_cross_midnight_and_ties(spark):
     df = spark.createDataFrame(rows, "sender string, sent_at timestamp")
     got = sorted(tuple(r) for r in sessions(df, 30).select("sender", "session_start", "session_end", "n_messages").collect())
     assert got == brute(rows, 30)
+
+
+def test_reply_latency_parses_mail_once(spark, scratch):
+    def mail(key, minute, parent=None):
+        # Invented messages; addresses use the reserved example domain.
+        ids = (f"Message-ID: {key}\n" if key else "") + (f"In-Reply-To: {parent}\n" if parent else "")
+        return f"{ids}Date: 1 Jan 2001 00:{minute:02d}:00 +0000\nFrom: {minute}@example.com\n\nbody"
+
+    rows = [
+        ("a/1", mail("<1>", 0)),
+        ("b/1", mail("<1>", 0)),
+        ("a/2", mail("<2>", 5, "<1>")),
+        ("a/2", mail("<2>", 5, "<1>")),
+        ("a/3", mail("<3>", 7, "<3>")),
+        ("a/4", mail("<4>", 9, "<gone>")),
+        (None, mail(None, 10, "<1>")),
+        ("a/5", mail(None, 11, "<2>")),
+        ("a/6", None),
+    ]
+    spark.createDataFrame(rows, "file string, message string").write.parquet(f"{scratch}/mail_messages.parquet")
+    found = reply_latency(spark, scratch)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("<2>", "<1>", 300, "5@example.com", "0@example.com"),
+        ("file:a/5", "<2>", 360, "11@example.com", "5@example.com"),
+    ]
+    final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final
