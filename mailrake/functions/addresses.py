Address lists: find each display name once for its rendering

Symptom: export_partitioned_by_month spends its time on parsing, much of it on the four rendered address lists of each message.
Evidence: the expression for one address held the search for its comment ten times, and the author list was parsed again to test whether it was empty.
Fix: compute a display name and the author list once where several conditions read them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 935 -> 700 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 77 -> 56 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4352 -> 2928 s, shuffle 0.90 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 2.95 GB, longest task 135 -> 90 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 903 -> 652 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 71 -> 53 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mailrake.functions.text import let
+
 ITEM_TYPE = "array<struct<name:string,address:string,rendered:string>>"
 
 # Atoms that may contain commas, colons or semicolons without ending an item.
@@ -58,18 +60,28 @@ def _item(item: Column) -> Column:
         _trim(F.regexp_replace(item, _COMMENT, ""))
     )
     display = _trim(F.when(has_angle, F.regexp_extract(item, DISPLAY, 1)).otherwise(F.lit("")))
-    unquoted = F.when(
-        display.rlike(r'(?s)^".*"$'),
-        F.regexp_replace(F.regexp_extract(display, r'(?s)^"(.*)"$', 1), r"\\(.)", "$1"),
-    ).otherwise(display)
     comment = _trim(F.regexp_extract(item, FIRST_COMMENT, 1))
-    name = F.coalesce(F.nullif(_trim(unquoted), F.lit("")), F.nullif(comment, F.lit("")))
-    quoted_name = F.concat(F.lit('"'), F.regexp_replace(name, r'(["\\])', r"\\$1"), F.lit('"'))
-    shown = F.when(name.rlike(NAME_SPECIALS), quoted_name).otherwise(name)
-    rendered = F.when(name.isNull(), address).otherwise(F.concat(shown, F.lit(" <"), address, F.lit(">")))
+    name = F.coalesce(let(let(display, _unquoted), _filled), let(comment, _filled))
+    rendered = let(name, lambda n: F.when(n.isNull(), address).otherwise(F.concat(_shown(n), F.lit(" <"), address, F.lit(">"))))
     return F.struct(name.alias("name"), address.alias("address"), rendered.alias("rendered"))
 
 
+def _unquoted(display: Column) -> Column:
+    """Display text without outer quotes and backslash escapes, trimmed."""
+    inner = F.regexp_replace(F.regexp_extract(display, r'(?s)^"(.*)"$', 1), r"\\(.)", "$1")
+    return _trim(F.when(display.rlike(r'(?s)^".*"$'), inner).otherwise(display))
+
+
+def _filled(text: Column) -> Column:
+    return F.when(text != "", text)
+
+
+def _shown(name: Column) -> Column:
+    """A display name as rendered: in quotes if it has special characters."""
+    quoted = F.concat(F.lit('"'), F.regexp_replace(name, r'(["\\])', r"\\$1"), F.lit('"'))
+    return F.when(name.rlike(NAME_SPECIALS), quoted).otherwise(name)
+
+
 def address_items(values: Column) -> Column:
     """Parse an array of header values (one kind, header order) into address items."""
     joined = F.array_join(values, ",")

@@ -15,6 +15,7 @@ from mailrake.functions.addresses import address_items, has_unclosed_delimiter,
 from mailrake.functions.dates import format_sent_date, parse_date_header
 from mailrake.functions.headers import first_value, header_fields, header_values
 from mailrake.functions.subjects import decode_encoded_words
+from mailrake.functions.text import let
 from mailrake.operators.filters import keep_rows
 
 ADDRESS_HEADERS = ["from", "sender", "to", "cc", "bcc"]
@@ -50,8 +51,7 @@ def items_of(*names: str) -> Column:
 
 def author_items() -> Column:
     """From addresses, or Sender addresses when no From value yields one."""
-    from_items = items_of("from")
-    return F.when(F.size(from_items) > 0, from_items).otherwise(items_of("sender"))
+    return let(items_of("from"), lambda items: F.when(F.size(items) > 0, items).otherwise(items_of("sender")))
 
 
 def author_source() -> Column:

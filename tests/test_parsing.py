@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from mailrake.functions.addresses import FIRST_COMMENT, address_items
 from mailrake.functions.dates import parse_date_header
 from mailrake.operators import extract as X
 from mailrake.session import zone_session
@@ -65,6 +66,8 @@ def test_sent_date_default_zone(spark):
         ('To: "Sam Doe" <s@example.com>', "Sam Doe <s@example.com>"),
         ("To: <s@example.com>", "s@example.com"),
         ("To: b@example.com (Bo)", "Bo <b@example.com>"),
+        ('To: "" <b@example.com> (Bo)', "Bo <b@example.com>"),
+        (r'To: "Bo \"B\" Doe" <b@example.com>', r'"Bo \"B\" Doe" <b@example.com>'),
         ("To: a@example.com\ncc: x@example.com\nTo: c@example.com", "a@example.com; c@example.com"),
         ("To:", ""),
     ],
@@ -168,3 +171,9 @@ def test_date_header_is_evaluated_once(spark):
     df = spark.createDataFrame([("1 Jan 2001 00:00:00 +0000",)], "header string")
     plan = df.select(parse_date_header(F.col("header"))["sent_at"])._jdf.queryExecution().analyzed().toString()
     assert plan.splitlines()[0].count("header#") == 1
+
+
+def test_display_name_is_not_parsed_again_for_each_part_of_its_rendering(spark):
+    df = spark.createDataFrame([(["Bo <b@example.com>"],)], "lists array<string>")
+    plan = df.select(address_items(F.col("lists")))._jdf.queryExecution().analyzed().toString()
+    assert plan.count(FIRST_COMMENT) <= 4
